@@ -235,12 +235,14 @@ def standardize(images: DataFrame, mode: str = "dataset", std: bool = False) ->
         raise ValueError("mode is 'dataset' or 'sample'")
     with_moments = pixel_moments(images)
     if mode == "dataset":
-        stats = with_moments.agg(F.sum("n").alias("N"), F.sum("s1").alias("S1"), F.sum("s2").alias("S2"))
+        stats = with_moments.agg(F.sum("n").alias("all_n"), F.sum("s1").alias("all_s1"), F.sum("s2").alias("all_s2"))
         joined = with_moments.crossJoin(F.broadcast(stats))
     else:
-        joined = with_moments.withColumn("N", F.col("n")).withColumn("S1", F.col("s1")).withColumn("S2", F.col("s2"))
-    joined = joined.withColumn("mu", F.col("S1").cast("double") / F.col("N") / 255.0)
-    var = (F.col("S2").cast("double") / F.col("N") - F.pow(F.col("S1").cast("double") / F.col("N"), 2)) / (255.0 * 255.0)
+        joined = with_moments.withColumn("all_n", F.col("n")).withColumn("all_s1", F.col("s1")) \
+            .withColumn("all_s2", F.col("s2"))
+    joined = joined.withColumn("mu", F.col("all_s1").cast("double") / F.col("all_n") / 255.0)
+    var = (F.col("all_s2").cast("double") / F.col("all_n")
+           - F.pow(F.col("all_s1").cast("double") / F.col("all_n"), 2)) / (255.0 * 255.0)
     joined = joined.withColumn("sigma", F.sqrt(F.greatest(var, F.lit(0.0))) if std else F.lit(1.0))
 
     def fn(stack, extras):
@@ -253,4 +255,4 @@ def standardize(images: DataFrame, mode: str = "dataset", std: bool = False) ->
 
     out = map_image_values(joined, fn, [T.StructField("standardized", T.ArrayType(T.FloatType()), True)],
                            extra_inputs=("mu", "sigma"))
-    return out.drop("n", "s1", "s2", "N", "S1", "S2", "mu", "sigma").withColumnRenamed("standardized", "pixels")
+    return out.drop("n", "s1", "s2", "all_n", "all_s1", "all_s2", "mu", "sigma").withColumnRenamed("standardized", "pixels")

@@ -100,9 +100,11 @@ def one_hot(labels: DataFrame, heads=HEADS, max_broadcast_rows: int = 1_000_000)
     widths = labels.agg(*[F.count_distinct(h).alias(f"_n_{h}") for h in heads])
     out = coded.crossJoin(F.broadcast(widths))
     cols = [F.col("image_id")]
+    def indicator(h):
+        return lambda i: F.when(i == F.col(h), F.lit(1.0)).otherwise(F.lit(0.0))
+
     for h in heads:
-        vec = F.transform(F.sequence(F.lit(0), F.col(f"_n_{h}") - 1),
-                          lambda i, h=h: F.when(i == F.col(h), F.lit(1.0)).otherwise(F.lit(0.0)))
+        vec = F.transform(F.sequence(F.lit(0), F.col(f"_n_{h}") - 1), indicator(h))
         cols.append(F.when(F.col(h).isNotNull() & (F.col(f"_n_{h}") > 0), vec.cast("array<float>")).alias(h))
     return out.select(*cols)
 

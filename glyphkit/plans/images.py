@@ -1,4 +1,11 @@
-"""Image jobs: packing, per-step transforms, profiles, augmentation and the ink summary."""
+"""Image jobs: packing, single transform steps, the standard preparation, per-image facts,
+augmentation, standardisation, ingest with quarantine, PNG export and the ink summary.
+
+Every job reads the image shards through the packed source (one task per file row group, each row
+packed into ``height``, ``width``, ``pixels`` inside the task) and runs its image work as one fused
+NumPy kernel over Arrow batches, with no shuffle.  Grouping (repeats, labels, per-class sums) happens
+after the images were reduced to small values wherever the job allows it.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +15,8 @@ from pyspark.sql import functions as F
 from glyphkit.operators import image as I
 from glyphkit.operators.labels import resolved_labels
 from glyphkit.plans import tables as TB
+from glyphkit.session import fresh_dir
+from glyphkit.sources.export import export_images as write_pngs
 
 
 def distinct_images(images: DataFrame) -> DataFrame:
@@ -15,6 +24,88 @@ def distinct_images(images: DataFrame) -> DataFrame:
     return images.dropDuplicates(["image_id", "fingerprint"])
 
 
+def _image_rows(spark: SparkSession, root: str, steps: list, tables=TB.IMAGE_TABLES) -> DataFrame:
+    images = TB.packed(spark, root, tables).select("image_id", "height", "width", "pixels")
+    return I.apply_steps(images, steps).select("image_id", "height", "width", "pixels")
+
+
+# ----------------------------------------------------------------------------- packing and steps
+
+def pack_pixels(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored image row of the five tables as one packed 37 x 64 image with its split.
+
+    A row with any null pixel keeps its shape and gets null pixels."""
+    return TB.packed(spark, root).select("split", "image_id", "height", "width", "pixels")
+
+
+def invert(spark: SparkSession, root: str) -> DataFrame:
+    """255 - p for every stored image row."""
+    return _image_rows(spark, root, [I.invert()])
+
+
+def block_reduce(spark: SparkSession, root: str, k: int = 2, how: str = "max") -> DataFrame:
+    """k x k pooling (max, min, mean or median) of the inverted images, padded with 0."""
+    return _image_rows(spark, root, [I.invert(), I.block_reduce(k, how)])
+
+
+def rescale(spark: SparkSession, root: str) -> DataFrame:
+    """Inverted images stretched so each maximum is 255 (blank images stay blank)."""
+    return _image_rows(spark, root, [I.invert(), I.rescale()])
+
+
+def denoise(spark: SparkSession, root: str, threshold: int = 42) -> DataFrame:
+    """Inverted images with pixels below ``threshold`` set to 0."""
+    return _image_rows(spark, root, [I.invert(), I.denoise(threshold)])
+
+
+def adaptive_denoise(spark: SparkSession, root: str) -> DataFrame:
+    """Inverted images lifted to a maximum of 255, keeping pixels at least twice the lifted mean."""
+    return _image_rows(spark, root, [I.invert(), I.adaptive_denoise()])
+
+
+def crop_border(spark: SparkSession, root: str, px: int = 1) -> DataFrame:
+    """Inverted images without ``px`` pixels on every edge."""
+    return _image_rows(spark, root, [I.invert(), I.crop_border(px)])
+
+
+def crop_background(spark: SparkSession, root: str, tol: int = 0) -> DataFrame:
+    """Inverted images trimmed by one pixel, then without rows and columns whose maximum is <= tol."""
+    return _image_rows(spark, root, [I.invert(), I.crop_background(tol)])
+
+
+def center(spark: SparkSession, root: str, tol: int = 42) -> DataFrame:
+    """Inverted images with their ink moved to the centre at the original size."""
+    return _image_rows(spark, root, [I.invert(), I.center(tol)])
+
+
+def normalize(spark: SparkSession, root: str) -> DataFrame:
+    """Inverted images as floats p / 255."""
+    return _image_rows(spark, root, [I.invert(), I.normalize()])
+
+
+def preprocess(spark: SparkSession, root: str) -> DataFrame:
+    """The standard preparation of every stored image row: 19 x 32 floats in [0, 1]."""
+    return _image_rows(spark, root, I.standard_steps())
+
+
+# ----------------------------------------------------------------------------- per-image facts
+
+def bounding_box(spark: SparkSession, root: str) -> DataFrame:
+    """First and last row and column with ink (pixel > 0 after inversion) per stored image row."""
+    images = TB.packed(spark, root).select("image_id", "height", "width", "pixels")
+    return I.bounding_box(images, [I.invert()]).select("image_id", "row_min", "row_max", "col_min", "col_max")
+
+
+def brightness_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per split ('train' shards, 'test'), the extremes of per-image brightness of the inverted
+    images: largest mean, smallest maximum, largest minimum.  Images are reduced to three numbers
+    on the executors that read them; only those are aggregated."""
+    images = TB.packed(spark, root).select("split", "image_id", "height", "width", "pixels")
+    per_image = I.brightness(images, [I.invert()])
+    return I.brightness_profile(per_image, "split").select(
+        "split", F.col("images").cast("bigint"), "max_mean", "min_max", "max_min")
+
+
 def class_ink_summary(spark: SparkSession, root: str) -> DataFrame:
     """After standard preprocessing (bytes, no normalisation), images and ink per grapheme root.
 
@@ -31,3 +122,85 @@ def class_ink_summary(spark: SparkSession, root: str) -> DataFrame:
     return joined.groupBy("grapheme_root").agg(
         F.count(F.lit(1)).alias("images"), F.sum("ink_sum").cast("bigint").alias("ink_sum"),
         F.sum("ink_pixels").cast("bigint").alias("ink_pixels"))
+
+
+# ----------------------------------------------------------------------------- augmentation
+
+def augment_brightness(spark: SparkSession, root: str, copies: int = 2, seed: int = 0) -> DataFrame:
+    """``copies`` seeded brightness-changed copies of every stored training image row."""
+    images = TB.packed(spark, root, TB.TRAIN_SHARDS).select("image_id", "height", "width", "pixels")
+    out = I.augment_brightness(images, copies, seed)
+    return out.select("image_id", F.col("copy").cast("int"), F.col("factor").cast("double"), "pixels")
+
+
+def standardize(spark: SparkSession, root: str, mode: str = "dataset", std: bool = False) -> DataFrame:
+    """Distinct training images without null pixels as p / 255 minus the dataset (or per-image)
+    mean, optionally over the standard deviation."""
+    images = distinct_images(TB.packed(spark, root, TB.TRAIN_SHARDS).where(F.col("pixels").isNotNull()))
+    out = I.standardize(images.select("image_id", "height", "width", "pixels"), mode, std)
+    return out.select("image_id", "pixels")
+
+
+# ----------------------------------------------------------------------------- ingest and export
+
+def image_status(images: DataFrame, keep_pixels: bool = True, keys=("split", "image_id")) -> DataFrame:
+    """One row per ``keys`` (default (split, image_id)): ``copies`` stored, ``status`` ('null_pixels' if any copy has a
+    null pixel, else 'conflict' if copies differ, else 'ok') and, when ok, the pixels.
+
+    Copies are compared by fingerprint (min = max); every aggregate is partial, so repeats are
+    combined in the task that read them before anything is shuffled.
+    """
+    aggs = [F.count(F.lit(1)).cast("int").alias("copies"),
+            F.max(F.col("pixels").isNull().cast("int")).alias("_nulls"),
+            F.min("fingerprint").alias("_lo"), F.max("fingerprint").alias("_hi")]
+    if keep_pixels:
+        aggs += [F.first("pixels", ignorenulls=True).alias("_pixels"), F.first("height").alias("height"),
+                 F.first("width").alias("width")]
+    g = images.groupBy(*keys).agg(*aggs)
+    status = F.when(F.col("_nulls") == 1, "null_pixels").when(F.col("_lo") != F.col("_hi"), "conflict").otherwise("ok")
+    g = g.withColumn("status", status)
+    if keep_pixels:
+        g = g.withColumn("pixels", F.when(F.col("status") == "ok", F.col("_pixels")))
+    return g.drop("_nulls", "_lo", "_hi", "_pixels")
+
+
+def image_ingest_with_quarantine(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Load every image row into a packed image table keyed by (split, image_id).
+
+    Re-exported exact repeats collapse into one row; ids with a damaged (null-pixel) copy or with
+    differing copies go to a quarantine table with their status.  Both tables are written under
+    ``out_dir`` (a fresh folder below the shared folder by default) and the union is returned.
+    """
+    out_dir = out_dir or fresh_dir(spark, "image_ingest")
+    status = image_status(TB.packed(spark, root))
+    status = status.select("split", "image_id", "status", "copies", "height", "width", "pixels")
+    status.write.mode("errorifexists").partitionBy("status").parquet(f"{out_dir}/_all")
+    written = spark.read.parquet(f"{out_dir}/_all")
+    written.where(F.col("status") == "ok").drop("status").write.mode("errorifexists").parquet(f"{out_dir}/images")
+    written.where(F.col("status") != "ok").select("split", "image_id", "status", "copies").write \
+        .mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    images = spark.read.parquet(f"{out_dir}/images").select(
+        "split", "image_id", F.lit("ok").alias("status"), "copies", "pixels")
+    quarantine = spark.read.parquet(f"{out_dir}/quarantine").select(
+        "split", "image_id", "status", "copies", F.lit(None).cast("binary").alias("pixels"))
+    return images.unionByName(quarantine)
+
+
+def export_images(spark: SparkSession, root: str, out_dir: str | None = None, force: bool = False) -> DataFrame:
+    """Write every distinct train and test image, after the standard preparation (bytes), as
+    ``<out_dir>/<split>/<image_id>.png`` and return the manifest (also written as a table).
+
+    Images are prepared first (a narrow pass), so only the 19 x 32 results are shuffled to collapse
+    repeats.  Ids with a null-pixel copy or with differing copies are 'bad'; files already present
+    are 'skipped' unless ``force``.  Rerunning after a stop writes only what is missing.
+    """
+    out_dir = out_dir or fresh_dir(spark, "export_images")
+    images = TB.packed(spark, root)
+    prepared = I.apply_steps(images.select("split", "image_id", "fingerprint", "height", "width", "pixels"),
+                             I.standard_steps(normalize_out=False))
+    grouped = image_status(prepared).withColumn("ok", F.col("status") == "ok")
+    manifest = write_pngs(spark, grouped.select("split", "image_id", "ok", "height", "width", "pixels"),
+                          f"{out_dir}/png", force=force)
+    manifest.write.mode("errorifexists").parquet(f"{out_dir}/manifest")
+    return spark.read.parquet(f"{out_dir}/manifest").select(
+        "split", "image_id", "path", "status", "height", "width", "pixel_sum")

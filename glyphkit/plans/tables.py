@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphkit.schema import LABEL_SCHEMA, SCORE_SCHEMA
-from glyphkit.session import table_path
-from glyphkit.sources.shards import read_image_ids, read_packed_images
+from glyphkit.session import ship_package, table_path
+from glyphkit.sources.shards import is_test_file, read_image_ids, read_packed_images, shard_number
 
 TRAIN_SHARDS = tuple(f"train_image_data_{k}" for k in range(4))
 TEST_TABLES = ("test_image_data",)
@@ -21,6 +21,7 @@ def paths(root: str, tables) -> list[str]:
 def packed(spark: SparkSession, root: str, tables=IMAGE_TABLES) -> DataFrame:
     """Packed image rows of ``tables`` with ``split`` ('train' or 'test') and ``shard`` (k of
     train_image_data_k, 0 for test files)."""
+    ship_package(spark)
     df = read_packed_images(spark, paths(root, tables))
     name = F.regexp_extract(F.col("file"), r"([^/]*)$", 1)
     num = F.regexp_extract(name, r"_(\d+)\.parquet$", 1)
@@ -30,16 +31,23 @@ def packed(spark: SparkSession, root: str, tables=IMAGE_TABLES) -> DataFrame:
 
 
 def image_ids(spark: SparkSession, root: str, tables=IMAGE_TABLES) -> DataFrame:
-    return read_image_ids(spark, paths(root, tables))
+    """``(file, row_index, image_id, split, shard)`` of every stored row; pixel columns stay unread."""
+    ship_package(spark)
+    df = read_image_ids(spark, paths(root, tables))
+    return df.withColumn("split", F.when(is_test_file("file"), "test").otherwise("train")) \
+        .withColumn("shard", F.when(is_test_file("file"), F.lit(0)).otherwise(shard_number("file")))
 
 
 def labels(spark: SparkSession, root: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.schema(LABEL_SCHEMA).parquet(table_path(root, "train_labels"))
 
 
 def scores(spark: SparkSession, root: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.schema(SCORE_SCHEMA).parquet(table_path(root, "head_scores")).select(*SCORE_SCHEMA.names)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(table_path(root, name))

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+SHIPPED_KEY = "spark.glyphkit.shipped"
 
 
 def build_session(app: str = "glyphkit", master: str | None = None, shuffle_partitions: int = 8,
@@ -67,6 +69,28 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make ``glyphkit`` importable in every Python worker: the package is zipped once into the
+    shared folder and added with ``addPyFile``, so executors started anywhere can run its kernels."""
+    if spark.conf.get(SHIPPED_KEY, "false") == "true":
+        return
+    import glyphkit
+    package_dir = os.path.dirname(os.path.abspath(glyphkit.__file__))
+    target = f"{shared_dir(spark)}/glyphkit-{uuid.uuid4().hex[:12]}.zip"
+    if "://" in target and not target.startswith("file:"):
+        local = os.path.join(tempfile.mkdtemp(prefix="glyphkit-zip-"), "glyphkit.zip")
+    else:
+        local = target.replace("file:", "", 1) if target.startswith("file:") else target
+    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(local)
+    spark.conf.set(SHIPPED_KEY, "true")
+
+
 def table_path(root: str, name: str) -> str:
     """Path of a Parquet table stored as ``<root>/<name>.parquet``."""
     return os.path.join(root, f"{name}.parquet") if "://" not in root else f"{root.rstrip('/')}/{name}.parquet"

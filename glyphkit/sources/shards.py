@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from glyphkit.functions.arrowimg import stack_to_binary
@@ -153,6 +154,28 @@ def read_packed_images(spark: SparkSession, paths: list[str] | str, height: int
             .option("batchRows", batch_rows).load(",".join(files)))
 
 
+def pack_wide(df: DataFrame, height: int = IMAGE_HEIGHT, width: int = IMAGE_WIDTH) -> DataFrame:
+    """Pack wide rows (``image_id`` and the pixel columns, plus any other columns, which pass
+    through) into ``height``, ``width``, ``pixels`` and ``fingerprint`` inside each task.
+
+    Works on batch and streaming DataFrames alike; pixel columns are taken by number."""
+    cols = pixel_columns(height, width)
+    others = [c for c in df.columns if c not in cols and c != "image_id"]
+    kept = [f for f in df.schema.fields if f.name in others]
+    schema = T.StructType(kept + [f for f in PACKED_IMAGE_SCHEMA.fields if f.name in
+                                  ("image_id", "height", "width", "pixels", "fingerprint")])
+
+    def run(batches):
+        for rb in batches:
+            wide = rb.select(["image_id"] + cols)
+            packed = pack_batch(wide, "", 0, height, width)
+            arrays = [rb.column(c) for c in others]
+            arrays += [packed.column(n) for n in ("image_id", "height", "width", "pixels", "fingerprint")]
+            yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
+
+    return df.select(*others, "image_id", *cols).mapInArrow(run, schema)
+
+
 def shard_number(file_col: str = "file"):
     """The number k of a ``..._k.parquet`` file name, or 0 when the name has none."""
     num = F.regexp_extract(F.col(file_col), r"_(\d+)\.parquet$", 1)
