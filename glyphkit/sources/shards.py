@@ -4,9 +4,9 @@ Image shards are wide Parquet files: ``image_id`` then one unsigned byte column
 
 * ``scan_shards`` - Spark's own Parquet reader with a declared schema, returning the wide rows as
   stored plus the shard number and the row's position in its file.
-* ``read_packed_images`` - the ``glyph_shards`` data source, which reads each file inside a task with
-  PyArrow and packs every row into ``(height, width, pixels)`` at once.  Wide rows never pass through
-  Spark's row format, which at thousands of columns costs far more than the image work itself.
+* ``read_packed_images`` - lists the files with Spark, spreads their row groups over tasks, and reads
+  and packs every row into ``(height, width, pixels)`` inside the task with PyArrow.  Wide rows never
+  pass through Spark's row format, which at thousands of columns costs far more than the image work.
 
 Each packed row also carries a SHA-256 ``fingerprint`` of its bytes and null positions, so exact
 repeats (same id, same pixels) can be found by a small key instead of shuffling whole images.
@@ -14,83 +14,87 @@ repeats (same id, same pixels) can be found by a small key instead of shuffling
 
 from __future__ import annotations
 
-import fnmatch
-import glob
 import hashlib
 import os
-import re
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from glyphkit.functions.arrowimg import stack_to_binary
 from glyphkit.schema import IMAGE_HEIGHT, IMAGE_WIDTH, PACKED_IMAGE_SCHEMA, pixel_columns, wide_image_schema
 
-SOURCE_NAME = "glyph_shards"
-
 
 def _filesystem(path: str):
+    """PyArrow filesystem and path for a local path, a ``file:`` URI or a remote URI."""
+    from urllib.parse import urlparse
+
     from pyarrow import fs
-    if "://" in path or path.startswith("file:"):
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), urlparse(path).path
+    if "://" in path:
         return fs.FileSystem.from_uri(path)
     return fs.LocalFileSystem(), os.path.abspath(path)
 
 
-def expand_paths(patterns: list[str] | str) -> list[str]:
-    """Files matching one or more glob patterns, sorted; an unmatched pattern is an error."""
-    if isinstance(patterns, str):
-        patterns = [p for p in patterns.split(",") if p]
-    found: list[str] = []
-    for pattern in patterns:
-        if "://" in pattern:
-            from pyarrow import fs
-            filesystem, base = fs.FileSystem.from_uri(pattern.rsplit("/", 1)[0])
-            scheme = pattern.split("://", 1)[0]
-            infos = filesystem.get_file_info(fs.FileSelector(base))
-            hits = sorted(f"{scheme}://{i.path}" for i in infos
-                          if i.type == fs.FileType.File and fnmatch.fnmatch(i.path.rsplit("/", 1)[-1], pattern.rsplit("/", 1)[-1]))
-        else:
-            hits = sorted(glob.glob(pattern))
-        if not hits:
-            raise FileNotFoundError(f"no file matches {pattern!r}")
-        found += hits
-    return sorted(dict.fromkeys(found))
-
-
-class ShardFile(InputPartition):
-    def __init__(self, path: str):
-        self.path = path
-
-
-class ShardReader(DataSourceReader):
-    def __init__(self, paths: list[str], height: int, width: int, batch_rows: int):
-        self.paths = paths
-        self.height = height
-        self.width = width
-        self.batch_rows = batch_rows
-
-    def partitions(self):
-        return [ShardFile(p) for p in self.paths]
-
-    def read(self, partition):
-        import pyarrow.parquet as pq
-        filesystem, local = _filesystem(partition.path)
-        cols = pixel_columns(self.height, self.width)
-        name = partition.path
-        with filesystem.open_input_file(local) as handle:
-            pf = pq.ParquetFile(handle)
-            position = 0
-            for rb in pf.iter_batches(batch_size=self.batch_rows, columns=["image_id"] + cols):
-                yield pack_batch(rb, name, position, self.height, self.width)
-                position += rb.num_rows
+PART_SCHEMA = T.StructType([
+    T.StructField("file", T.StringType(), False), T.StructField("row_group", T.IntegerType(), False),
+    T.StructField("first_row", T.LongType(), False), T.StructField("num_rows", T.LongType(), False),
+])
+
+
+def _row_groups(batches):
+    """(file, row group, first row, rows) of every row group of the files named in ``path``; only
+    the Parquet footers are read."""
+    import pyarrow.parquet as pq
+    for rb in batches:
+        out: dict[str, list] = {name: [] for name in PART_SCHEMA.names}
+        for path in rb.column(rb.schema.get_field_index("path")).to_pylist():
+            filesystem, local = _filesystem(path)
+            with filesystem.open_input_file(local) as handle:
+                meta = pq.ParquetFile(handle).metadata
+            first = 0
+            for g in range(meta.num_row_groups):
+                rows = meta.row_group(g).num_rows
+                for name, value in zip(PART_SCHEMA.names, (path, g, first, rows)):
+                    out[name].append(value)
+                first += rows
+        yield pa.RecordBatch.from_arrays([pa.array(out["file"], pa.string()), pa.array(out["row_group"], pa.int32()),
+                                          pa.array(out["first_row"], pa.int64()), pa.array(out["num_rows"], pa.int64())],
+                                         names=PART_SCHEMA.names)
+
+
+def row_group_parts(files: DataFrame, partitions: int) -> DataFrame:
+    """One row per Parquet row group of the files listed in ``path``, spread over ``partitions``
+    tasks.  The explicit number keeps adaptive execution from merging these tiny rows into one task,
+    so row groups are read in parallel whatever the number of files."""
+    return files.select("path").mapInArrow(_row_groups, PART_SCHEMA).repartition(partitions)
+
+
+def _read_parts(batches, height: int, width: int, batch_rows: int):
+    import pyarrow.parquet as pq
+    cols = ["image_id"] + pixel_columns(height, width)
+    for rb in batches:
+        for part in rb.to_pylist():
+            filesystem, local = _filesystem(part["file"])
+            with filesystem.open_input_file(local) as handle:
+                position = part["first_row"]
+                for wide in pq.ParquetFile(handle).iter_batches(batch_size=batch_rows, row_groups=[part["row_group"]],
+                                                               columns=cols):
+                    yield pack_batch(wide, part["file"], position, height, width)
+                    position += wide.num_rows
+
+
+def read_parts(parts: DataFrame, height: int = IMAGE_HEIGHT, width: int = IMAGE_WIDTH, batch_rows: int = 512) -> DataFrame:
+    """Packed image rows of the row groups in ``parts``; each task streams its row groups in Arrow
+    batches of ``batch_rows`` rows, so memory stays bounded whatever the file size."""
+    return parts.mapInArrow(lambda it: _read_parts(it, height, width, batch_rows), PACKED_IMAGE_SCHEMA)
 
 
 def pack_batch(rb: pa.RecordBatch, file: str, first_row: int, height: int, width: int) -> pa.RecordBatch:
-    """Pack one Arrow batch of wide rows into the packed image layout."""
+    """Pack one Arrow batch of wide rows (``image_id`` first, then the pixels by number)."""
     n = rb.num_rows
     size = height * width
     stack = np.empty((n, size), dtype=np.uint8)
@@ -115,43 +119,34 @@ def pack_batch(rb: pa.RecordBatch, file: str, first_row: int, height: int, width
     ], names=PACKED_IMAGE_SCHEMA.names)
 
 
-class ShardSource(DataSource):
-    """``spark.read.format("glyph_shards").option("height", 37).option("width", 64).load(glob)``.
-
-    One input partition per file; each task streams its file in Arrow batches of ``batchRows`` rows,
-    so memory stays bounded whatever the file size.
-    """
-
-    @classmethod
-    def name(cls):
-        return SOURCE_NAME
-
-    def schema(self):
-        return PACKED_IMAGE_SCHEMA
-
-    def reader(self, schema):
-        paths = expand_paths(self.options.get("path", ""))
-        return ShardReader(paths, int(self.options.get("height", IMAGE_HEIGHT)),
-                           int(self.options.get("width", IMAGE_WIDTH)), int(self.options.get("batchRows", 512)))
+def list_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """``(path, length)`` of the files matching ``paths`` (globs allowed), listed by Spark without
+    reading their content; a path that matches nothing is an error."""
+    if isinstance(paths, str):
+        paths = [paths]
+    return spark.read.format("binaryFile").load(list(paths)).select("path", "length")
 
 
-def register(spark: SparkSession) -> None:
-    spark.dataSource.register(ShardSource)
+def part_count(spark: SparkSession, files: DataFrame) -> int:
+    """Tasks for reading ``files``: enough for ``spark.sql.files.maxPartitionBytes`` per task, at
+    least one per file and at least the default parallelism.  One small aggregate over the listing."""
+    row = files.agg(F.sum("length").alias("bytes"), F.count(F.lit(1)).alias("files")).collect()[0]
+    setting = str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728"))
+    target = int(setting) if setting.isdigit() else 128 * 1024 * 1024
+    by_bytes = -(-int(row["bytes"] or 0) // max(1, target))
+    return max(1, by_bytes, int(row["files"]), spark.sparkContext.defaultParallelism)
 
 
 def read_packed_images(spark: SparkSession, paths: list[str] | str, height: int = IMAGE_HEIGHT,
                        width: int = IMAGE_WIDTH, batch_rows: int = 512) -> DataFrame:
     """Packed images of every row of the matching shard files, repeats and nulls kept.
 
-    Columns: file, row_index (0-based position in the file), image_id, height, width, pixels (null when
-    any pixel is null), fingerprint.
+    Columns: file, row_index (0-based position in the file), image_id, height, width, pixels (null
+    when any pixel is null), fingerprint.  Files are listed by Spark, footers are read in tasks, and
+    each row group is read and packed by one task with PyArrow.
     """
-    register(spark)
-    if isinstance(paths, str):
-        paths = [paths]
-    files = expand_paths(paths)
-    return (spark.read.format(SOURCE_NAME).option("height", height).option("width", width)
-            .option("batchRows", batch_rows).load(",".join(files)))
+    files = list_files(spark, paths)
+    return read_parts(row_group_parts(files, part_count(spark, files)), height, width, batch_rows)
 
 
 def pack_wide(df: DataFrame, height: int = IMAGE_HEIGHT, width: int = IMAGE_WIDTH) -> DataFrame:
@@ -210,6 +205,3 @@ def read_image_ids(spark: SparkSession, paths: list[str]) -> DataFrame:
     df = spark.read.parquet(*paths)
     return df.select(F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row_index"),
                      F.col("image_id"))
-
-
-SHARD_FILE = re.compile(r"_(\d+)\.parquet$")

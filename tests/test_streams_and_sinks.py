@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from glyphkit.functions.png import decode_grey
 from glyphkit.plans import images, scores
-from glyphkit.schema import LABEL_SCHEMA, wide_image_schema
-from glyphkit.sources.shards import shard_number_expr
+from glyphkit.schema import LABEL_SCHEMA
+from glyphkit.sources.shards import read_packed_images, shard_number_expr
 from glyphkit.streaming.shards import prepared_labelled, run_shard_stream
 from glyphkit.streaming.submissions import run_submission_stream
 
@@ -37,8 +37,8 @@ def test_shard_stream_restart_reads_only_new_files(spark, small, tmp_path):
     run_shard_stream(spark, str(source), labels, str(out / "table"), str(out / "cp"))
     run_shard_stream(spark, str(source), labels, str(out / "table"), str(out / "cp"))
     streamed = spark.read.parquet(str(out / "table"))
-    wide = spark.read.schema(wide_image_schema()).parquet(*[os.path.join(small, n) for n in SHARDS])
-    batch = prepared_labelled(wide.withColumn("shard", shard_number_expr(F.col("_metadata.file_name"))),
+    packed = read_packed_images(spark, [os.path.join(small, n) for n in SHARDS])
+    batch = prepared_labelled(packed.withColumn("shard", shard_number_expr(F.col("file"))),
                               spark.read.schema(LABEL_SCHEMA).parquet(labels))
     assert rows_of(streamed.select(*batch.columns)) == rows_of(batch)
     stored = sum(pq.read_metadata(os.path.join(small, n)).num_rows for n in SHARDS)
