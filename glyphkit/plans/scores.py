@@ -165,7 +165,7 @@ def write_submission(spark: SparkSession, root: str, out_dir: str | None = None,
     return back.select("rank", "row_id", "target")
 
 
-def fit_heads(spark: SparkSession, root: str, out_dir: str | None = None, max_iter: int = 100,
+def fit_heads(spark: SparkSession, root: str, out_dir: str | None = None, max_iter: int = 30,
               reg: float = 1e-3) -> DataFrame:
     """Fit one multinomial logistic regression per head on standard-prepared training images of
     shards 1-3, validate on shard 0, save the models under ``<out_dir>/<head>`` and check that the
