@@ -190,7 +190,7 @@ def map_image_values(df: DataFrame, fn: Callable, fields: list[T.StructField], p
                     col = got[f.name]
                     for j, r in enumerate(rows):
                         v = col[j]
-                        values[f.name][r] = None if v is None else v.item() if hasattr(v, "item") else v
+                        values[f.name][r] = None if v is None else v.item() if isinstance(v, np.generic) else v
             arrays = [batch.column(column_index(batch, f.name)) for f in kept]
             for f in fields:
                 arrays.append(pa.array(values[f.name], type=arrow_type(f.dataType)))

@@ -178,3 +178,58 @@ def scale_brightness(stack: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """min(255, floor(p * factor)) with one factor per image."""
     scaled = np.floor(stack.astype(np.float64) * factors.astype(np.float64)[:, None, None])
     return np.minimum(scaled, 255).astype(np.uint8)
+
+
+def affine(stack: np.ndarray, zoom_r: np.ndarray, zoom_c: np.ndarray, shift_r: np.ndarray, shift_c: np.ndarray,
+           rotation: np.ndarray, shear: np.ndarray) -> np.ndarray:
+    """Affine copies of a stack, one parameter set per image, by inverse mapping with bilinear
+    interpolation and 0 outside the image.
+
+    Each output pixel (r, c), taken relative to the image centre, reads the input at
+    ``R(rotation) . H(shear) . Z(zoom_r, zoom_c) . (r, c) + (shift_r, shift_c)`` (angles in radians,
+    shifts in pixels).  Zoom 1, shift 0 and angles 0 return the input unchanged; results are rounded
+    to the nearest byte.
+    """
+    n, h, w = stack.shape
+    rr, cc = np.meshgrid(np.arange(h, dtype=np.float64), np.arange(w, dtype=np.float64), indexing="ij")
+    cy, cx = (h - 1) / 2.0, (w - 1) / 2.0
+    dr, dc = rr - cy, cc - cx
+    cos_t, sin_t = np.cos(rotation)[:, None, None], np.sin(rotation)[:, None, None]
+    zr, zc = zoom_r[:, None, None], zoom_c[:, None, None]
+    tan_s = np.tan(shear)[:, None, None]
+    # zoom, then shear along columns, then rotate
+    zr_dr, zc_dc = zr * dr, zc * dc
+    sh_r, sh_c = zr_dr, zc_dc + tan_s * zr_dr
+    y = cos_t * sh_r - sin_t * sh_c + cy + shift_r[:, None, None]
+    x = sin_t * sh_r + cos_t * sh_c + cx + shift_c[:, None, None]
+    y0, x0 = np.floor(y), np.floor(x)
+    fy, fx = y - y0, x - x0
+    y0, x0 = y0.astype(np.int64), x0.astype(np.int64)
+    src = stack.astype(np.float64)
+    index = np.arange(n)[:, None, None]
+
+    def sample(yi, xi):
+        inside = (yi >= 0) & (yi < h) & (xi >= 0) & (xi < w)
+        return np.where(inside, src[index, np.clip(yi, 0, h - 1), np.clip(xi, 0, w - 1)], 0.0)
+
+    out = ((1 - fy) * (1 - fx) * sample(y0, x0) + (1 - fy) * fx * sample(y0, x0 + 1)
+           + fy * (1 - fx) * sample(y0 + 1, x0) + fy * fx * sample(y0 + 1, x0 + 1))
+    return np.clip(np.rint(out), 0, 255).astype(np.uint8)
+
+
+def gram_sums(flat: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """Row count, column sums and X^T X of a float matrix, as the mergeable statistics of a
+    covariance."""
+    x = flat.astype(np.float64)
+    return x.shape[0], x.sum(axis=0), x.T @ x
+
+
+def zca_matrix(n: int, sums: np.ndarray, gram: np.ndarray, eps: float = 1e-6) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and ZCA whitening matrix ``U diag(1 / sqrt(s + eps)) U^T`` of the population covariance
+    given by merged ``gram_sums``."""
+    mean = sums / n
+    cov = gram / n - np.outer(mean, mean)
+    cov = (cov + cov.T) / 2
+    s, u = np.linalg.eigh(cov)
+    s = np.clip(s, 0.0, None)
+    return mean, (u * (1.0 / np.sqrt(s + eps))) @ u.T

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from typing import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -256,3 +257,98 @@ def standardize(images: DataFrame, mode: str = "dataset", std: bool = False) ->
     out = map_image_values(joined, fn, [T.StructField("standardized", T.ArrayType(T.FloatType()), True)],
                            extra_inputs=("mu", "sigma"))
     return out.drop("n", "s1", "s2", "all_n", "all_s1", "all_s2", "mu", "sigma").withColumnRenamed("standardized", "pixels")
+
+
+def augment_affine(df: DataFrame, copies: int = 2, seed: int = 0, zoom: float = 0.2, shift: float = 0.1,
+                   rotation: float = 22.5, shear: float = 22.5) -> DataFrame:
+    """``copies`` seeded affine copies of each image: zoom per axis in [1 - zoom, 1 + zoom], shift up
+    to ``shift`` of the height and width, rotation and shear up to the given degrees, fill 0.
+
+    Every parameter is a hash of (seed, image_id, copy, parameter), so reruns and repeated rows get
+    the same copies; the parameters are kept as columns and the images are warped in one executor
+    pass."""
+    expanded = df.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+
+    def draw(k: int, scale: F.Column) -> F.Column:
+        return (uniform_hash(F.lit(seed), F.col("image_id"), F.col("copy"), F.lit(k)) * 2 - 1) * scale
+
+    expanded = (expanded
+                .withColumn("zoom_row", 1 + draw(0, F.lit(zoom)))
+                .withColumn("zoom_col", 1 + draw(1, F.lit(zoom)))
+                .withColumn("shift_row", draw(2, F.lit(shift) * F.col("height")))
+                .withColumn("shift_col", draw(3, F.lit(shift) * F.col("width")))
+                .withColumn("rotation", draw(4, F.lit(rotation)))
+                .withColumn("shear", draw(5, F.lit(shear))))
+    names = ("zoom_row", "zoom_col", "shift_row", "shift_col", "rotation", "shear")
+
+    def fn(stack, extras):
+        p = {k: extras[k].astype(np.float64) for k in names}
+        out = K.affine(stack, p["zoom_row"], p["zoom_col"], p["shift_row"], p["shift_col"],
+                       np.radians(p["rotation"]), np.radians(p["shear"]))
+        return {"warped": list(out.reshape(out.shape[0], -1))}
+
+    warped = map_image_values(expanded, _bytes_fn(fn), [T.StructField("warped", T.BinaryType(), True)],
+                              drop_image=False, extra_inputs=names)
+    return warped.drop("pixels").withColumnRenamed("warped", "pixels")
+
+
+GRAM_SCHEMA = T.StructType([T.StructField("i", T.IntegerType()), T.StructField("gram", T.ArrayType(T.DoubleType())),
+                            T.StructField("total", T.DoubleType()), T.StructField("n", T.LongType())])
+
+
+def zca_fit(images: DataFrame, eps: float = 1e-6, max_dim: int = 4096) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and ZCA whitening matrix of images (bytes, all of one shape) scaled to [0, 1].
+
+    Each task merges its Arrow batches into one count, sum vector and Gram matrix and emits the
+    Gram matrix as d rows; rows are summed per index across tasks by a grouped aggregate, so no task
+    holds more than one partial matrix and the driver receives only the d x d result.  ``max_dim``
+    bounds d (pool or crop images first to stay below it).
+    """
+    first = images.select("height", "width").where(F.col("height").isNotNull()).first()
+    if first is None:
+        raise ValueError("no image to fit on")
+    d = int(first["height"]) * int(first["width"])
+    if d > max_dim:
+        raise ValueError(f"{d} pixels per image exceed max_dim={max_dim}; reduce the images first")
+
+    def partials(batches):
+        from glyphkit.functions.arrowimg import binary_values
+        n, sums, gram = 0, np.zeros(d), np.zeros((d, d))
+        for batch in batches:
+            offsets, data, valid = binary_values(batch.column(batch.schema.get_field_index("pixels")))
+            lengths = np.diff(offsets)
+            rows = np.nonzero(valid & (lengths == d))[0]
+            if not len(rows):
+                continue
+            index = offsets[rows].astype(np.int64)[:, None] + np.arange(d)[None, :]
+            k, s, g = K.gram_sums(data[index] / 255.0)
+            n, sums, gram = n + k, sums + s, gram + g
+        if n:
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.arange(d, dtype=np.int32)), pa.array(list(gram), pa.list_(pa.float64())),
+                pa.array(sums), pa.array(np.full(d, n, dtype=np.int64))], names=GRAM_SCHEMA.names)
+
+    def merge(pdf):
+        import pandas as pd
+        return pd.DataFrame({"i": [int(pdf["i"].iloc[0])], "gram": [np.sum(np.stack(pdf["gram"].to_numpy()), axis=0)],
+                             "total": [float(pdf["total"].sum())], "n": [int(pdf["n"].sum())]})
+
+    merged = images.select("pixels").mapInArrow(partials, GRAM_SCHEMA).groupBy("i").applyInPandas(merge, GRAM_SCHEMA)
+    rows = sorted(merged.collect(), key=lambda r: r["i"])
+    n = rows[0]["n"]
+    gram = np.array([r["gram"] for r in rows])
+    sums = np.array([r["total"] for r in rows])
+    return K.zca_matrix(n, sums, gram, eps)
+
+
+def zca_apply(images: DataFrame, mean: np.ndarray, matrix: np.ndarray) -> DataFrame:
+    """Whitened images ``W (p / 255 - mean)`` as float arrays; the matrix travels once per executor
+    with the task closure."""
+
+    def fn(stack, _):
+        flat = stack.reshape(stack.shape[0], -1).astype(np.float64) / 255.0
+        out = (flat - mean) @ matrix.T
+        return {"whitened": [row.astype(np.float32) for row in out]}
+
+    out = map_image_values(images, fn, [T.StructField("whitened", T.ArrayType(T.FloatType()), True)])
+    return out.withColumnRenamed("whitened", "pixels")

@@ -141,6 +141,34 @@ def standardize(spark: SparkSession, root: str, mode: str = "dataset", std: bool
     return out.select("image_id", "pixels")
 
 
+def augment_affine(spark: SparkSession, root: str, copies: int = 2, seed: int = 0) -> DataFrame:
+    """``copies`` seeded affine copies (zoom, shift, rotation, shear, fill 0) of every stored training
+    image row after the standard preparation (19 x 32 bytes), with the parameters drawn for each."""
+    images = TB.packed(spark, root, TB.TRAIN_SHARDS).select("image_id", "height", "width", "pixels")
+    prepared = I.apply_steps(images, I.standard_steps(normalize_out=False))
+    out = I.augment_affine(prepared, copies, seed)
+    return out.select("image_id", F.col("copy").cast("int"), "zoom_row", "zoom_col", "shift_row", "shift_col",
+                      "rotation", "shear", "height", "width", "pixels")
+
+
+def zca_whiten(spark: SparkSession, root: str, eps: float = 1e-6, out_dir: str | None = None) -> DataFrame:
+    """Distinct training images without null pixels, prepared by the standard steps (19 x 32), scaled
+    to [0, 1] and ZCA-whitened with the mean and matrix fitted on all of them.
+
+    The prepared images are written once below the shared folder, so the fitting pass and the
+    applying pass read the same rows."""
+    out_dir = out_dir or fresh_dir(spark, "zca")
+    images = distinct_images(TB.packed(spark, root, TB.TRAIN_SHARDS).where(F.col("pixels").isNotNull()))
+    prepared = I.apply_steps(images.select("image_id", "height", "width", "pixels"),
+                             I.standard_steps(normalize_out=False))
+    prepared.write.mode("errorifexists").parquet(f"{out_dir}/prepared")
+    stored = spark.read.parquet(f"{out_dir}/prepared")
+    if stored.where(F.col("pixels").isNotNull()).limit(1).count() == 0:
+        return stored.select("image_id", F.lit(None).cast("array<float>").alias("pixels")).limit(0)
+    mean, matrix = I.zca_fit(stored, eps)
+    return I.zca_apply(stored, mean, matrix).select("image_id", "pixels")
+
+
 # ----------------------------------------------------------------------------- ingest and export
 
 def image_status(images: DataFrame, keep_pixels: bool = True, keys=("split", "image_id")) -> DataFrame:

@@ -174,3 +174,14 @@ def fit_heads(spark: SparkSession, root: str, out_dir: str | None = None, max_it
 
     out_dir = out_dir or fresh_dir(spark, "head_models")
     return fit(spark, root, out_dir, max_iter=max_iter, reg=reg)
+
+
+def score_batches(spark: SparkSession, root: str, out_dir: str | None = None, max_iter: int = 30) -> DataFrame:
+    """Probabilities per head for every distinct test image from softmax classifiers fitted on all
+    labelled training images (saved under ``<out_dir>/models``), written as a score table in the
+    layout of ``head_scores`` and returned from it."""
+    from glyphkit.operators.models import score_images
+
+    out_dir = out_dir or fresh_dir(spark, "scores")
+    score_images(spark, root, out_dir, max_iter=max_iter).write.mode("errorifexists").parquet(f"{out_dir}/scores")
+    return spark.read.parquet(f"{out_dir}/scores")

@@ -187,3 +187,33 @@ def test_standardize_subtracts_the_dataset_mean(spark, tables, rows):
     for r in got[:50]:
         candidates = [im for (i, _), im in distinct.items() if i == r["image_id"]]
         assert any(np.allclose(np.array(r["pixels"]), im.ravel() / 255.0 - mean, atol=1e-5) for im in candidates)
+
+
+def test_augment_affine_copies_are_seeded_and_in_range(spark, small):
+    first = images.augment_affine(spark, small).collect()
+    again = {(r["image_id"], r["copy"], r["pixels"]) for r in images.augment_affine(spark, small).collect()}
+    assert {(r["image_id"], r["copy"], r["pixels"]) for r in first} == again
+    stored = sum(1 for t, _, _ in raw_rows(small, TABLES[:4]))
+    assert len(first) == 2 * stored
+    for r in first:
+        assert 0.8 <= r["zoom_row"] <= 1.2 and 0.8 <= r["zoom_col"] <= 1.2
+        assert abs(r["shift_row"]) <= 0.1 * 19 and abs(r["shift_col"]) <= 0.1 * 32
+        assert abs(r["rotation"]) <= 22.5 and abs(r["shear"]) <= 22.5
+        assert r["pixels"] is None or (r["height"], r["width"], len(r["pixels"])) == (19, 32, 608)
+
+
+def test_zca_whiten_matches_numpy(spark, tables, rows):
+    got = {r["image_id"]: np.array(r["pixels"]) for r in images.zca_whiten(spark, tables).collect()}
+    distinct = {(i, im.tobytes()): im for t, i, im in rows if im is not None and not t.startswith("test")}
+    if not distinct:
+        assert got == {}
+        return
+    x = np.stack([K.preprocess(im[None], normalize_out=False)[0].ravel() / 255.0 for im in distinct.values()])
+    mean = x.mean(axis=0)
+    cov = (x - mean).T @ (x - mean) / len(x)
+    s, u = np.linalg.eigh(cov)
+    w = (u * (1 / np.sqrt(np.clip(s, 0, None) + 1e-6))) @ u.T
+    want = (x - mean) @ w.T
+    assert len(got) == len(distinct)
+    for k, (image_id, _) in enumerate(distinct):
+        assert np.allclose(got[image_id], want[k], rtol=1e-3, atol=1e-2)

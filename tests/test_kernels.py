@@ -100,3 +100,52 @@ def test_center_keeps_the_shape_and_the_ink_above_tolerance(img):
 @given(arrays(np.uint8, st.tuples(st.integers(1, 20), st.integers(1, 20))))
 def test_png_round_trip_is_lossless(img):
     assert np.array_equal(decode_grey(encode_grey(img)), img)
+
+
+@settings(max_examples=30, deadline=None)
+@given(images)
+def test_identity_affine_changes_nothing(img):
+    n = img.shape[0]
+    one, zero = np.ones(n), np.zeros(n)
+    assert np.array_equal(K.affine(img, one, one, zero, zero, zero, zero), img)
+
+
+def naive_affine(img, zr, zc, tr, tc, rot, sh):
+    h, w = img.shape
+    out = np.zeros((h, w))
+    cy, cx = (h - 1) / 2, (w - 1) / 2
+    for r in range(h):
+        for c in range(w):
+            a, b = zr * (r - cy), zc * (c - cx)
+            b = b + np.tan(sh) * a
+            y = np.cos(rot) * a - np.sin(rot) * b + cy + tr
+            x = np.sin(rot) * a + np.cos(rot) * b + cx + tc
+            y0, x0 = int(np.floor(y)), int(np.floor(x))
+            total = 0.0
+            for dy, dx in ((0, 0), (0, 1), (1, 0), (1, 1)):
+                yy, xx = y0 + dy, x0 + dx
+                weight = (y - y0 if dy else 1 - (y - y0)) * (x - x0 if dx else 1 - (x - x0))
+                if 0 <= yy < h and 0 <= xx < w:
+                    total += weight * img[yy, xx]
+            out[r, c] = total
+    return np.clip(np.rint(out), 0, 255).astype(np.uint8)
+
+
+@settings(max_examples=20, deadline=None)
+@given(arrays(np.uint8, st.tuples(st.integers(1, 9), st.integers(1, 9))),
+       st.floats(0.8, 1.2), st.floats(0.8, 1.2), st.floats(-2, 2), st.floats(-2, 2), st.floats(-0.4, 0.4),
+       st.floats(-0.4, 0.4))
+def test_affine_matches_a_pixel_by_pixel_warp(img, zr, zc, tr, tc, rot, sh):
+    got = K.affine(img[None], *[np.array([v]) for v in (zr, zc, tr, tc, rot, sh)])[0]
+    assert np.abs(got.astype(int) - naive_affine(img, zr, zc, tr, tc, rot, sh).astype(int)).max() <= 1
+
+
+def test_zca_whitens_to_unit_covariance():
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(500, 6)) @ rng.normal(size=(6, 6)) + 3.0
+    parts = [K.gram_sums(x[:200]), K.gram_sums(x[200:])]
+    n = sum(p[0] for p in parts)
+    mean, w = K.zca_matrix(n, parts[0][1] + parts[1][1], parts[0][2] + parts[1][2], eps=1e-9)
+    y = (x - mean) @ w.T
+    assert np.allclose(np.cov(y, rowvar=False, bias=True), np.eye(6), atol=1e-5)
+    assert np.allclose(w, w.T)

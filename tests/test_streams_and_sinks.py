@@ -104,3 +104,13 @@ def test_fitted_heads_beat_the_majority_class(spark, small, tmp_path):
         majority = max(counts.values()) / sum(counts.values())
         assert r["valid_rows"] > 0 and r["train_rows"] > r["valid_rows"]
         assert r["valid_accuracy"] > majority, (head, r["valid_accuracy"], majority)
+
+
+def test_scored_test_images_have_probabilities_per_head(spark, small, tmp_path):
+    got = scores.score_batches(spark, small, out_dir=str(tmp_path / "scores")).collect()
+    test = pq.read_table(os.path.join(small, "test_image_data.parquet"), columns=["image_id"]).column("image_id")
+    assert sorted({r["image_id"] for r in got}) == sorted(set(test.to_pylist()))
+    for r in got:
+        for head in ("grapheme_root", "vowel_diacritic", "consonant_diacritic"):
+            if r[head] is not None:
+                assert abs(sum(r[head]) - 1.0) < 1e-4 and min(r[head]) >= 0
