@@ -174,14 +174,10 @@ def _wide_params(spark: SparkSession, root: str) -> DataFrame:
 def autocast(spark: SparkSession, root: str) -> DataFrame:
     """Per parameter name: the type chosen from all its non-empty values, and how many there were.
 
-    Type choice is an aggregate over the long form, so it needs no wide table; ``autocast_table``
+    Type choice is a partial aggregate over the long form; the cells a row lacks are '' in the wide
+    view and take no part in the decision, so they are never materialised.  ``autocast_table``
     applies the types to the wide view."""
-    long = H.params_from_names(_results(spark, root))
-    rows = long.select("source", "line_no").distinct()
-    names = long.select("name").distinct()
-    filled = rows.crossJoin(F.broadcast(names)).join(long, ["source", "line_no", "name"], "left") \
-        .select("name", F.coalesce("value", F.lit("")).alias("value"))
-    return H.autocast_types(filled)
+    return H.autocast_types(H.params_from_names(_results(spark, root)))
 
 
 def autocast_table(spark: SparkSession, root: str) -> DataFrame:
