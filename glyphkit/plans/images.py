@@ -1,6 +1,9 @@
 """Image jobs: packing, single transform steps, the standard preparation, per-image facts,
 augmentation, standardisation, ingest with quarantine, PNG export and the ink summary.
 
+The ``*_SQL`` constants state some results in plain SQL over the input tables (registered as views
+under their names), working on a long (image, pixel) table; the tests compare the jobs with them.
+
 Every job reads the image shards through the packed source (one task per file row group, each row
 packed into ``height``, ``width``, ``pixels`` inside the task) and runs its image work as one fused
 NumPy kernel over Arrow batches, with no shuffle.  Grouping (repeats, labels, per-class sums) happens
@@ -124,6 +127,60 @@ def class_ink_summary(spark: SparkSession, root: str) -> DataFrame:
         F.sum("ink_pixels").cast("bigint").alias("ink_pixels"))
 
 
+def _union_sql(tables) -> str:
+    return " UNION ALL ".join(f"SELECT '{t}' AS source, * FROM {t}" for t in tables)
+
+
+def _long_sql(tables, distinct: bool) -> str:
+    """Numbered image rows (``rows_``) and their pixels inverted as (rid, r, c, p) (``pix``)."""
+    body = f"SELECT DISTINCT * EXCLUDE (source) FROM ({_union_sql(tables)})" if distinct else _union_sql(tables)
+    return f"""
+rows_ AS (SELECT row_number() OVER () AS rid, * FROM ({body})),
+long_ AS (SELECT rid, name, v FROM (SELECT rid, COLUMNS('^pixel_') FROM rows_)
+          UNPIVOT INCLUDE NULLS (v FOR name IN (COLUMNS('^pixel_')))),
+pix AS (SELECT rid, CAST(substr(name, 7) AS INTEGER) // 64 AS r, CAST(substr(name, 7) AS INTEGER) % 64 AS c,
+               255 - CAST(v AS INTEGER) AS p FROM long_)"""
+
+
+CLASS_INK_SUMMARY_SQL = f"""
+WITH {_long_sql(TB.TRAIN_SHARDS, True)},
+complete AS (SELECT rid FROM pix GROUP BY rid HAVING count(p) = 2368),
+pooled AS (SELECT rid, r // 2 AS r, c // 2 AS c, max(p) AS p FROM pix WHERE rid IN (SELECT rid FROM complete)
+           GROUP BY rid, r // 2, c // 2),
+scaled AS (SELECT rid, r, c, CASE WHEN max(p) OVER (PARTITION BY rid) = 0 THEN 0
+                                  ELSE p * 255 // max(p) OVER (PARTITION BY rid) END AS p FROM pooled),
+trimmed AS (SELECT rid, r, c, CASE WHEN p >= 42 THEN p ELSE 0 END AS p FROM scaled
+            WHERE r BETWEEN 2 AND 16 AND c BETWEEN 2 AND 29),
+lines AS (SELECT *, max(p) OVER (PARTITION BY rid, r) AS row_max, max(p) OVER (PARTITION BY rid, c) AS col_max FROM trimmed),
+ink AS (SELECT rid, sum(CASE WHEN row_max > 42 AND col_max > 42 THEN p ELSE 0 END) AS ink_sum,
+               count(*) FILTER (WHERE row_max > 42 AND col_max > 42 AND p > 0) AS ink_pixels FROM lines GROUP BY rid),
+agreed AS (SELECT image_id, min(grapheme_root) AS grapheme_root FROM train_labels GROUP BY image_id
+           HAVING min(grapheme_root) = max(grapheme_root) AND min(vowel_diacritic) = max(vowel_diacritic)
+              AND min(consonant_diacritic) = max(consonant_diacritic) AND count(grapheme_root) = count(*)
+              AND count(vowel_diacritic) = count(*) AND count(consonant_diacritic) = count(*))
+SELECT a.grapheme_root, count(*)::BIGINT AS images, sum(i.ink_sum)::BIGINT AS ink_sum, sum(i.ink_pixels)::BIGINT AS ink_pixels
+FROM ink i JOIN rows_ w ON i.rid = w.rid JOIN agreed a ON w.image_id = a.image_id
+GROUP BY a.grapheme_root
+"""
+
+BOUNDING_BOX_SQL = f"""
+WITH {_long_sql(TB.IMAGE_TABLES, False)},
+box AS (SELECT rid, count(p) = 2368 AS complete, min(r) FILTER (WHERE p > 0) AS row_min, max(r) FILTER (WHERE p > 0) AS row_max,
+               min(c) FILTER (WHERE p > 0) AS col_min, max(c) FILTER (WHERE p > 0) AS col_max FROM pix GROUP BY rid)
+SELECT w.image_id, CASE WHEN complete THEN row_min END::INT AS row_min, CASE WHEN complete THEN row_max END::INT AS row_max,
+       CASE WHEN complete THEN col_min END::INT AS col_min, CASE WHEN complete THEN col_max END::INT AS col_max
+FROM box b JOIN rows_ w ON b.rid = w.rid
+"""
+
+BRIGHTNESS_PROFILE_SQL = f"""
+WITH {_long_sql(TB.IMAGE_TABLES, False)},
+per_image AS (SELECT rid, avg(p) AS mean, min(p) AS lo, max(p) AS hi FROM pix GROUP BY rid HAVING count(p) = 2368)
+SELECT CASE WHEN w.source LIKE 'test%' THEN 'test' ELSE 'train' END AS split, count(*)::BIGINT AS images,
+       max(mean) AS max_mean, min(hi)::INT AS min_max, max(lo)::INT AS max_min
+FROM per_image i JOIN rows_ w ON i.rid = w.rid GROUP BY 1
+"""
+
+
 # ----------------------------------------------------------------------------- augmentation
 
 def augment_brightness(spark: SparkSession, root: str, copies: int = 2, seed: int = 0) -> DataFrame:
