@@ -162,3 +162,37 @@ def test_merge_history_upserts_by_latest_time(spark, tmp_path):
     upsert_history(spark, table, first, ["run_id", "epoch"], "logged_at")
     merged = upsert_history(spark, table, later, ["run_id", "epoch"], "logged_at")
     assert sorted((r["epoch"], r["loss"]) for r in merged.collect()) == [(0, 1.0), (1, 3.0)]
+
+
+def test_grid_search_runs_pending_trials_and_survives_failures(spark, tmp_path):
+    from glyphkit.operators.search import grid_search
+    # Made-up trials for the test: a tiny grid whose 'fail' option raises.
+    trials = spark.createDataFrame(
+        [("s", f"k={k}", {"k": str(k)}) for k in (1, 2, 3)] + [("s", "k=fail", {"k": "fail"})],
+        "search string, key string, params map<string,string>")
+    calls = []
+
+    def run(params):
+        calls.append(params["k"])
+        return {"value": float(params["k"]) * 2}
+
+    folder = str(tmp_path / "results")
+    first = {r["key"]: r for r in grid_search(spark, trials, run, folder).collect()}
+    assert first["k=2"]["metrics"] == {"value": 4.0} and first["k=fail"]["error"]
+    calls.clear()
+    grid_search(spark, trials, run, folder)
+    assert calls == ["fail"]
+
+
+def test_logs_are_collected_from_a_folder_tree(spark, small, tmp_path):
+    from glyphkit.sources.logs import read_log_files
+    stored = experiments.TB.table(spark, small, "run_logs").collect()
+    for k, r in enumerate(stored):
+        folder = tmp_path / "logs" / f"run{k % 3}"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / r["path"].rsplit("/", 1)[-1]).write_text(r["value"])
+    (tmp_path / "logs" / "notes.txt").write_text("not a log")
+    from_files = {r["file"].rsplit("/", 1)[-1]: tuple(r)[:-1]
+                  for r in parse_run_logs(read_log_files(spark, str(tmp_path / "logs"))).collect()}
+    from_table = {r["file"].rsplit("/", 1)[-1]: tuple(r)[:-1] for r in experiments.collect_run_logs(spark, small).collect()}
+    assert from_files == from_table
