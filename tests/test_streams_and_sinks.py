@@ -15,7 +15,7 @@ from glyphkit.functions.png import decode_grey
 from glyphkit.plans import images, scores
 from glyphkit.schema import LABEL_SCHEMA
 from glyphkit.sources.shards import read_packed_images, shard_number_expr
-from glyphkit.streaming.shards import prepared_labelled, run_shard_stream
+from glyphkit.streaming.shards import prepared_labelled, resolve, run_shard_stream
 from glyphkit.streaming.submissions import run_submission_stream
 
 SHARDS = [f"train_image_data_{k}.parquet" for k in range(4)]
@@ -39,7 +39,7 @@ def test_shard_stream_restart_reads_only_new_files(spark, small, tmp_path):
     streamed = spark.read.parquet(str(out / "table"))
     packed = read_packed_images(spark, [os.path.join(small, n) for n in SHARDS])
     batch = prepared_labelled(packed.withColumn("shard", shard_number_expr(F.col("file"))),
-                              spark.read.schema(LABEL_SCHEMA).parquet(labels))
+                              resolve(spark.read.schema(LABEL_SCHEMA).parquet(labels)))
     assert rows_of(streamed.select(*batch.columns)) == rows_of(batch)
     stored = sum(pq.read_metadata(os.path.join(small, n)).num_rows for n in SHARDS)
     assert streamed.count() == stored
