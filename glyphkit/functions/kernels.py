@@ -60,8 +60,11 @@ def rescale(stack: np.ndarray) -> np.ndarray:
     return out.astype(np.uint8)
 
 
-def denoise(stack: np.ndarray, threshold: int = DENOISE_THRESHOLD) -> np.ndarray:
-    """Keep p >= threshold, else 0."""
+def denoise(stack: np.ndarray, threshold: int = DENOISE_THRESHOLD, saturate: int | None = None) -> np.ndarray:
+    """Keep p >= threshold, else 0.  With ``saturate`` (for scans that are not inverted) pixels at
+    or above it become 255 instead, and nothing is set to 0."""
+    if saturate is not None:
+        return np.where(stack >= saturate, 255, stack).astype(np.uint8)
     return np.where(stack >= threshold, stack, 0).astype(np.uint8)
 
 

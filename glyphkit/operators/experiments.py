@@ -204,15 +204,21 @@ def derived_metrics(results: DataFrame) -> DataFrame:
         .withColumn("val_accuracy", mean)
 
 
-def leaderboard(results: DataFrame, k: int | None = 10, by: str | None = "source") -> DataFrame:
-    """Top ``k`` rows by numeric ``val_loss`` (ties by line number) per ``by``; rows without a loss
-    are left out.  A row-number filter lets Spark keep only k rows per group in each task before
-    the shuffle, so a large group never reaches one task whole."""
-    ranked = results.where(F.col("val_loss").isNotNull())
-    order = [F.col("val_loss"), F.col("line_no")]
-    w = Window.partitionBy(by).orderBy(*order) if by else Window.orderBy(*order)
+def leaderboard(results: DataFrame, k: int | None = 10, by: str | None = "source", order: str = "val_loss",
+                descending: bool = False, fields: list[str] | None = None) -> DataFrame:
+    """Top ``k`` rows by the numeric value of ``order`` (default the validation loss; any metric or
+    parameter column) per ``by`` group, ties by line number, projected to ``fields`` when given;
+    rows without a value are left out.  A row-number filter lets Spark keep only k rows per group in
+    each task before the shuffle, so a large group never reaches one task whole."""
+    ranked = results.where(F.col(order).isNotNull())
+    key = F.col(order).desc() if descending else F.col(order).asc()
+    w = Window.partitionBy(by).orderBy(key, F.col("line_no")) if by else Window.orderBy(key, F.col("line_no"))
     ranked = ranked.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("rank") <= k) if k else ranked
+    ranked = ranked.where(F.col("rank") <= k) if k else ranked
+    if fields:
+        keep = ([by] if by else []) + ["rank"] + [f for f in fields if f not in (by, "rank")]
+        ranked = ranked.select(*keep)
+    return ranked
 
 
 # ----------------------------------------------------------------------------- parameter grids

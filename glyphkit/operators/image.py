@@ -45,8 +45,8 @@ def rescale() -> Step:
     return Step(K.rescale, _same)
 
 
-def denoise(threshold: int = K.DENOISE_THRESHOLD) -> Step:
-    return Step(lambda s: K.denoise(s, threshold), _same)
+def denoise(threshold: int = K.DENOISE_THRESHOLD, saturate: int | None = None) -> Step:
+    return Step(lambda s: K.denoise(s, threshold, saturate), _same)
 
 
 def adaptive_denoise() -> Step:

@@ -64,10 +64,12 @@ def natural_order(rows: DataFrame, by: list[str] | None = None, name: str = "ran
     return ranked.withColumn(name, (F.col("_pos") + 1).cast("int")).drop("_num", "_pos")
 
 
-def evaluate_heads(scores: DataFrame, labels: DataFrame, heads=HEADS, floor: float = PROBABILITY_FLOOR) -> DataFrame:
+def evaluate_heads(scores: DataFrame, labels: DataFrame, heads=HEADS, floor: float = PROBABILITY_FLOOR,
+                   weights: dict[str, float] | None = None) -> DataFrame:
     """Per (model, head): rows, accuracy of the first-max class and mean cross-entropy
     -ln(max(p[label], floor)) over labelled scored images; plus a 'total' row per model whose loss
-    is the sum of the heads' losses."""
+    is the sum of the heads' losses, each multiplied by its weight when ``weights`` is given (for
+    example the head weights of the label table)."""
     all_present = None
     for h in heads:
         cond = F.col(h).isNotNull()
@@ -83,9 +85,12 @@ def evaluate_heads(scores: DataFrame, labels: DataFrame, heads=HEADS, floor: flo
         F.count(F.lit(1)).alias("rows"),
         F.avg((argmax("p") == F.col("y")).cast("double")).alias("accuracy"),
         F.avg(-F.log(F.greatest(F.coalesce(p_true, F.lit(0.0)), F.lit(floor)))).alias("loss"))
+    weight = F.lit(1.0)
+    for h, w in (weights or {}).items():
+        weight = F.when(F.col("head") == h, F.lit(float(w))).otherwise(weight)
     total = per_head.groupBy("model").agg(
         F.max(F.when(F.col("head") == heads[0], F.col("rows"))).alias("rows"),
-        F.sum("loss").alias("loss")).select("model", F.lit("total").alias("head"), "rows",
+        F.sum(F.col("loss") * weight).alias("loss")).select("model", F.lit("total").alias("head"), "rows",
                                            F.lit(None).cast("double").alias("accuracy"), "loss")
     return per_head.select("model", "head", F.col("rows").cast("bigint"), "accuracy", "loss").unionByName(
         total.select("model", "head", F.col("rows").cast("bigint"), "accuracy", "loss"))

@@ -271,16 +271,22 @@ def image_ingest_with_quarantine(spark: SparkSession, root: str, out_dir: str |
     return images.unionByName(quarantine)
 
 
-def export_images(spark: SparkSession, root: str, out_dir: str | None = None, force: bool = False) -> DataFrame:
+def export_images(spark: SparkSession, root: str, out_dir: str | None = None, force: bool = False,
+                  only: tuple[str, ...] | None = None) -> DataFrame:
     """Write every distinct train and test image, after the standard preparation (bytes), as
     ``<out_dir>/<split>/<image_id>.png`` and return the manifest (also written as a table).
 
     Images are prepared first (a narrow pass), so only the 19 x 32 results are shuffled to collapse
     repeats.  Ids with a null-pixel copy or with differing copies are 'bad'; files already present
-    are 'skipped' unless ``force``.  Rerunning after a stop writes only what is missing.
+    are 'skipped' unless ``force``.  Rerunning after a stop writes only what is missing.  ``only``
+    restricts the export to the named splits ('train', 'test'); whole files of other splits are not
+    read.
     """
     out_dir = out_dir or fresh_dir(spark, "export_images")
-    images = TB.packed(spark, root)
+    tables = TB.IMAGE_TABLES
+    if only is not None:
+        tables = tuple(t for t in tables if ("test" if t.startswith("test") else "train") in only)
+    images = TB.packed(spark, root, tables)
     prepared = I.apply_steps(images.select("split", "image_id", "fingerprint", "height", "width", "pixels"),
                              I.standard_steps(normalize_out=False))
     grouped = image_status(prepared).withColumn("ok", F.col("status") == "ok")

@@ -121,3 +121,14 @@ def test_build_image_dataset_is_split_labelled_and_distinct(spark, small, ids):
         expected = next(iter(agreed)) if agreed and len(agreed) == 1 else (None, None, None)
         assert (r["grapheme_root"], r["vowel_diacritic"], r["consonant_diacritic"]) == expected
         assert r["pixels"] is None or (r["height"], r["width"], len(r["pixels"])) == (19, 32, 608)
+
+
+def test_unshuffled_sample_takes_the_first_ids_in_file_order(spark, small, ids):
+    from glyphkit.operators import dataset as D
+    from glyphkit.plans import tables as TB
+    rows = TB.image_ids(spark, small, TB.TRAIN_SHARDS).select("shard", "row_index", "image_id")
+    got = D.sample_fraction(D.distinct_ids(rows, first_position=True), 0.5, shuffle=False).collect()
+    for k, stored in ids.items():
+        first_seen = list(dict.fromkeys(stored))
+        want = set(first_seen[:math.floor(0.5 * len(first_seen))])
+        assert {r["image_id"] for r in got if r["shard"] == k} == want

@@ -196,3 +196,22 @@ def test_logs_are_collected_from_a_folder_tree(spark, small, tmp_path):
                   for r in parse_run_logs(read_log_files(spark, str(tmp_path / "logs"))).collect()}
     from_table = {r["file"].rsplit("/", 1)[-1]: tuple(r)[:-1] for r in experiments.collect_run_logs(spark, small).collect()}
     assert from_files == from_table
+
+
+def test_leaderboard_by_another_field_with_projection(spark, small):
+    rows = H.leaderboard(experiments.scan_results(spark, small), k=3, by=None, order="time", descending=True,
+                         fields=["time", "file"]).collect()
+    assert [r["rank"] for r in rows] == [1, 2, 3] and rows[0].__fields__ == ["rank", "time", "file"]
+    assert [r["time"] for r in rows] == sorted((r["time"] for r in rows), reverse=True)
+
+
+def test_weighted_total_loss(spark, small):
+    from glyphkit.operators import scoring as S
+    scores = S.clean_scores(experiments.TB.scores(spark, small)).where(F.col("image_id").startswith("Train_"))
+    labels = experiments.TB.labels(spark, small)
+    plain = {(r["model"], r["head"]): r["loss"] for r in S.evaluate_heads(scores, labels).collect()}
+    weights = {"grapheme_root": 0.5, "vowel_diacritic": 0.25, "consonant_diacritic": 0.25}
+    weighted = {(r["model"], r["head"]): r["loss"] for r in S.evaluate_heads(scores, labels, weights=weights).collect()}
+    for (model, head), loss in weighted.items():
+        if head == "total":
+            assert abs(loss - sum(w * plain[(model, h)] for h, w in weights.items())) < 1e-9

@@ -149,3 +149,7 @@ def test_zca_whitens_to_unit_covariance():
     y = (x - mean) @ w.T
     assert np.allclose(np.cov(y, rowvar=False, bias=True), np.eye(6), atol=1e-5)
     assert np.allclose(w, w.T)
+
+
+def test_saturating_denoise_variant():
+    assert K.denoise(stack([[229, 230, 10]]), saturate=230)[0].tolist() == [[229, 255, 10]]
