@@ -109,15 +109,21 @@ def one_hot(labels: DataFrame, heads=HEADS, max_broadcast_rows: int = 1_000_000)
     return out.select(*cols)
 
 
-def validate_labels(labels: DataFrame) -> DataFrame:
+def validate_labels(labels: DataFrame, row_id: list[str] | None = None) -> DataFrame:
     """Every label row with ``reason``: null when valid, else the first failing rule of 'null' (a
     null field), 'range' (a head outside its class range), 'conflict' (another row of the id differs
     in a head) and 'duplicate' (a further exact copy of a valid row).
 
-    Exact copies are counted by a grouped aggregate and expanded back, so no window or group ever
-    holds a hot key's rows.
+    ``row_id`` names columns that identify each stored row (for example its file and position); of
+    a set of exact copies the row with the least id keeps the verdict.  Per-id agreement and the
+    keeper of each set of copies are partial aggregates, joined back to the rows: no group is ever
+    gathered or re-expanded in one task, and a hot key in the join is split by adaptive execution.
     """
-    cols = list(labels.columns)
+    cols = [c for c in labels.columns if c not in (row_id or [])]
+    if row_id is None:
+        labels = labels.withColumn("_rid", F.monotonically_increasing_id())
+        row_id = ["_rid"]
+    ident = F.struct(*[F.col(c) for c in row_id])
     any_null = None
     for c in cols:
         cond = F.col(c).isNull()
@@ -131,10 +137,15 @@ def validate_labels(labels: DataFrame) -> DataFrame:
         cond = F.min(h) == F.max(h)
         agree = cond if agree is None else agree & cond
     heads = labels.groupBy("image_id").agg(F.coalesce(agree, F.lit(True)).alias("_agree"))
-    copies = labels.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    tagged = copies.join(heads, "image_id", "left")
-    reason = (F.when(any_null, "null").when(out_of_range, "range").when(~F.coalesce(F.col("_agree"), F.lit(True)), "conflict"))
-    tagged = tagged.withColumn("_first", reason)
-    expanded = tagged.withColumn("_i", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
-    final = F.when(F.col("_first").isNotNull(), F.col("_first")).when(F.col("_i") > 0, F.lit("duplicate"))
-    return expanded.select(*cols, final.alias("reason"))
+    keepers = labels.groupBy(*cols).agg(F.min(ident).alias("_keeper"))
+    keepers = keepers.select(*[F.col(c).alias(f"_k_{c}") for c in cols], "_keeper")
+    on = None
+    for c in cols:
+        cond = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
+        on = cond if on is None else on & cond
+    tagged = labels.join(keepers, on, "inner").select(*cols, ident.alias("_self"), "_keeper")
+    tagged = tagged.join(heads, "image_id", "left")
+    reason = (F.when(any_null, "null").when(out_of_range, "range")
+              .when(~F.coalesce(F.col("_agree"), F.lit(True)), "conflict")
+              .when(F.col("_self") != F.col("_keeper"), "duplicate"))
+    return tagged.select(*cols, reason.alias("reason"))
