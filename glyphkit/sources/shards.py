@@ -8,7 +8,7 @@ Image shards are wide Parquet files: ``image_id`` then one unsigned byte column
   and packs every row into ``(height, width, pixels)`` inside the task with PyArrow.  Wide rows never
   pass through Spark's row format, which at thousands of columns costs far more than the image work.
 
-Each packed row also carries a SHA-256 ``fingerprint`` of its bytes and null positions, so exact
+Each packed row also carries a 128-bit BLAKE2 ``fingerprint`` of its bytes and null positions, so exact
 repeats (same id, same pixels) can be found by a small key instead of shuffling whole images.
 """
 
@@ -87,7 +87,8 @@ def _read_parts(batches, height: int, width: int, batch_rows: int):
                     position += wide.num_rows
 
 
-def read_parts(parts: DataFrame, height: int = IMAGE_HEIGHT, width: int = IMAGE_WIDTH, batch_rows: int = 512) -> DataFrame:
+def read_parts(parts: DataFrame, height: int = IMAGE_HEIGHT, width: int = IMAGE_WIDTH,
+               batch_rows: int = 2048) -> DataFrame:
     """Packed image rows of the row groups in ``parts``; each task streams its row groups in Arrow
     batches of ``batch_rows`` rows, so memory stays bounded whatever the file size."""
     return parts.mapInArrow(lambda it: _read_parts(it, height, width, batch_rows), PACKED_IMAGE_SCHEMA)
@@ -107,7 +108,7 @@ def pack_batch(rb: pa.RecordBatch, file: str, first_row: int, height: int, width
         stack[:, j] = col.to_numpy(zero_copy_only=False)
     has_null = nullmask.any(axis=1)
     packed_mask = np.packbits(nullmask, axis=1)
-    prints = [hashlib.sha256(stack[i].tobytes() + packed_mask[i].tobytes()).digest() for i in range(n)]
+    prints = [hashlib.blake2b(stack[i].tobytes() + packed_mask[i].tobytes(), digest_size=16).digest() for i in range(n)]
     return pa.RecordBatch.from_arrays([
         pa.array([file] * n, pa.string()),
         pa.array(np.arange(first_row, first_row + n, dtype=np.int64)),
@@ -138,7 +139,7 @@ def part_count(spark: SparkSession, files: DataFrame) -> int:
 
 
 def read_packed_images(spark: SparkSession, paths: list[str] | str, height: int = IMAGE_HEIGHT,
-                       width: int = IMAGE_WIDTH, batch_rows: int = 512) -> DataFrame:
+                       width: int = IMAGE_WIDTH, batch_rows: int = 2048) -> DataFrame:
     """Packed images of every row of the matching shard files, repeats and nulls kept.
 
     Columns: file, row_index (0-based position in the file), image_id, height, width, pixels (null
