@@ -352,3 +352,25 @@ def zca_apply(images: DataFrame, mean: np.ndarray, matrix: np.ndarray) -> DataFr
 
     out = map_image_values(images, fn, [T.StructField("whitened", T.ArrayType(T.FloatType()), True)])
     return out.withColumnRenamed("whitened", "pixels")
+
+
+def image_status(images: DataFrame, keep_pixels: bool = True, keys=("split", "image_id")) -> DataFrame:
+    """One row per ``keys`` (default (split, image_id)): ``copies`` stored, ``status``
+    ('null_pixels' if any copy has a null pixel, else 'conflict' if copies differ, else 'ok') and,
+    when ok, the pixels.
+
+    Copies are compared by fingerprint (min = max); every aggregate is partial, so repeats are
+    combined in the task that read them before anything is shuffled.
+    """
+    aggs = [F.count(F.lit(1)).cast("int").alias("copies"),
+            F.max(F.col("pixels").isNull().cast("int")).alias("_nulls"),
+            F.min("fingerprint").alias("_lo"), F.max("fingerprint").alias("_hi")]
+    if keep_pixels:
+        aggs += [F.first("pixels", ignorenulls=True).alias("_pixels"), F.first("height").alias("height"),
+                 F.first("width").alias("width")]
+    g = images.groupBy(*keys).agg(*aggs)
+    status = F.when(F.col("_nulls") == 1, "null_pixels").when(F.col("_lo") != F.col("_hi"), "conflict").otherwise("ok")
+    g = g.withColumn("status", status)
+    if keep_pixels:
+        g = g.withColumn("pixels", F.when(F.col("status") == "ok", F.col("_pixels")))
+    return g.drop("_nulls", "_lo", "_hi", "_pixels")

@@ -113,8 +113,6 @@ def build_image_dataset(spark: SparkSession, root: str, fraction: float = 1.0, s
     written under ``<out_dir>/dataset`` partitioned by split, with a report of rows per split and
     shard in ``<out_dir>/report``; the written table is returned.
     """
-    from glyphkit.plans.images import image_status
-
     out_dir = out_dir or fresh_dir(spark, "image_dataset")
     ids = _train_ids(spark, root)
     if fraction < 1:
@@ -124,7 +122,7 @@ def build_image_dataset(spark: SparkSession, root: str, fraction: float = 1.0, s
     keyed = marked.join(labels, "image_id", "left")
     images = TB.packed(spark, root, TB.TRAIN_SHARDS).select("shard", "image_id", "fingerprint", "height", "width", "pixels")
     prepared = I.apply_steps(images, I.standard_steps(normalize_out=False))
-    per_image = image_status(prepared, keys=("shard", "image_id"))
+    per_image = I.image_status(prepared, keys=("shard", "image_id"))
     dataset = (per_image.join(keyed, ["shard", "image_id"], "inner")
                .select("image_id", F.col("shard").cast("int"), "split", "height", "width", "pixels", *HEADS))
     dataset.write.mode("errorifexists").partitionBy("split").parquet(f"{out_dir}/dataset")

@@ -228,27 +228,6 @@ def zca_whiten(spark: SparkSession, root: str, eps: float = 1e-6, out_dir: str |
 
 # ----------------------------------------------------------------------------- ingest and export
 
-def image_status(images: DataFrame, keep_pixels: bool = True, keys=("split", "image_id")) -> DataFrame:
-    """One row per ``keys`` (default (split, image_id)): ``copies`` stored, ``status`` ('null_pixels' if any copy has a
-    null pixel, else 'conflict' if copies differ, else 'ok') and, when ok, the pixels.
-
-    Copies are compared by fingerprint (min = max); every aggregate is partial, so repeats are
-    combined in the task that read them before anything is shuffled.
-    """
-    aggs = [F.count(F.lit(1)).cast("int").alias("copies"),
-            F.max(F.col("pixels").isNull().cast("int")).alias("_nulls"),
-            F.min("fingerprint").alias("_lo"), F.max("fingerprint").alias("_hi")]
-    if keep_pixels:
-        aggs += [F.first("pixels", ignorenulls=True).alias("_pixels"), F.first("height").alias("height"),
-                 F.first("width").alias("width")]
-    g = images.groupBy(*keys).agg(*aggs)
-    status = F.when(F.col("_nulls") == 1, "null_pixels").when(F.col("_lo") != F.col("_hi"), "conflict").otherwise("ok")
-    g = g.withColumn("status", status)
-    if keep_pixels:
-        g = g.withColumn("pixels", F.when(F.col("status") == "ok", F.col("_pixels")))
-    return g.drop("_nulls", "_lo", "_hi", "_pixels")
-
-
 def image_ingest_with_quarantine(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Load every image row into a packed image table keyed by (split, image_id).
 
@@ -257,7 +236,7 @@ def image_ingest_with_quarantine(spark: SparkSession, root: str, out_dir: str |
     ``out_dir`` (a fresh folder below the shared folder by default) and the union is returned.
     """
     out_dir = out_dir or fresh_dir(spark, "image_ingest")
-    status = image_status(TB.packed(spark, root))
+    status = I.image_status(TB.packed(spark, root))
     status = status.select("split", "image_id", "status", "copies", "height", "width", "pixels")
     status.write.mode("errorifexists").partitionBy("status").parquet(f"{out_dir}/_all")
     written = spark.read.parquet(f"{out_dir}/_all")
@@ -289,7 +268,7 @@ def export_images(spark: SparkSession, root: str, out_dir: str | None = None, fo
     images = TB.packed(spark, root, tables)
     prepared = I.apply_steps(images.select("split", "image_id", "fingerprint", "height", "width", "pixels"),
                              I.standard_steps(normalize_out=False))
-    grouped = image_status(prepared).withColumn("ok", F.col("status") == "ok")
+    grouped = I.image_status(prepared).withColumn("ok", F.col("status") == "ok")
     manifest = write_pngs(spark, grouped.select("split", "image_id", "ok", "height", "width", "pixels"),
                           f"{out_dir}/png", force=force)
     manifest.write.mode("errorifexists").parquet(f"{out_dir}/manifest")

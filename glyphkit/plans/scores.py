@@ -168,20 +168,27 @@ def write_submission(spark: SparkSession, root: str, out_dir: str | None = None,
 def fit_heads(spark: SparkSession, root: str, out_dir: str | None = None, max_iter: int = 30,
               reg: float = 1e-3) -> DataFrame:
     """Fit one multinomial logistic regression per head on standard-prepared training images of
-    shards 1-3, validate on shard 0, save the models under ``<out_dir>/<head>`` and check that the
-    reloaded models predict the same classes."""
-    from glyphkit.operators.models import fit_heads as fit
+    shards 1-3, validate on shard 0, save the models under ``<out_dir>/models/<head>`` and check that
+    the reloaded models predict the same classes.  The labelled features are written once to
+    ``<out_dir>/features`` so every head's iterations read the same stored rows."""
+    from glyphkit.operators import models as M
 
     out_dir = out_dir or fresh_dir(spark, "head_models")
-    return fit(spark, root, out_dir, max_iter=max_iter, reg=reg)
+    images = TB.packed(spark, root, TB.TRAIN_SHARDS)
+    M.labelled_features(images, TB.labels(spark, root)).write.mode("errorifexists").parquet(f"{out_dir}/features")
+    return M.fit_heads(spark, spark.read.parquet(f"{out_dir}/features"), out_dir, max_iter=max_iter, reg=reg)
 
 
 def score_batches(spark: SparkSession, root: str, out_dir: str | None = None, max_iter: int = 30) -> DataFrame:
     """Probabilities per head for every distinct test image from softmax classifiers fitted on all
     labelled training images (saved under ``<out_dir>/models``), written as a score table in the
     layout of ``head_scores`` and returned from it."""
-    from glyphkit.operators.models import score_images
+    from glyphkit.operators import models as M
 
     out_dir = out_dir or fresh_dir(spark, "scores")
-    score_images(spark, root, out_dir, max_iter=max_iter).write.mode("errorifexists").parquet(f"{out_dir}/scores")
+    train = M.labelled_features(TB.packed(spark, root, TB.TRAIN_SHARDS), TB.labels(spark, root), valid_shards=())
+    train.write.mode("errorifexists").parquet(f"{out_dir}/features")
+    test = M.prepared_features(TB.packed(spark, root, TB.TEST_TABLES))
+    scored = M.score_images(spark, spark.read.parquet(f"{out_dir}/features"), test, out_dir, max_iter=max_iter)
+    scored.write.mode("errorifexists").parquet(f"{out_dir}/scores")
     return spark.read.parquet(f"{out_dir}/scores")
