@@ -215,3 +215,95 @@ def test_weighted_total_loss(spark, small):
     for (model, head), loss in weighted.items():
         if head == "total":
             assert abs(loss - sum(w * plain[(model, h)] for h, w in weights.items())) < 1e-9
+
+
+def brute_force_trials(rows):
+    """Trials of each search by plain Python: options parsed with their text kept as written."""
+    import itertools
+    by_search: dict[str, dict] = {}
+    for r in rows:
+        value = json.loads(r["value"], parse_float=str, parse_int=str)
+        by_search.setdefault(r["search"], {})[r["name"]] = value
+    trials = set()
+    multi = {}
+    for search, params in by_search.items():
+        names = sorted(params)
+        choices, presets = [], {}
+        for n in names:
+            v = params[n]
+            if isinstance(v, dict):
+                presets[n] = {k: {pk: str(pv) for pk, pv in p.items()} for k, p in v.items()}
+                choices.append(list(dict.fromkeys(v)))
+            elif isinstance(v, list):
+                choices.append(list(dict.fromkeys(str(x) for x in v)))
+            else:
+                choices.append([str(v)])
+        multi[search] = sorted(n for n, c in zip(names, choices) if len(c) >= 2)
+        for combo in itertools.product(*choices):
+            trial = dict(zip(names, combo))
+            for n, table in presets.items():
+                for k, v in table[trial[n]].items():
+                    trial.setdefault(k, v)
+            trials.add((search, frozenset(trial.items())))
+    return trials, multi
+
+
+def test_grids_match_a_plain_python_expansion(spark, small):
+    rows = experiments.TB.table(spark, small, "search_options").collect()
+    want, multi = brute_force_trials(rows)
+    got = {(r["search"], frozenset(r["params"].items())) for r in experiments.expand_grid(spark, small).collect()}
+    assert got == want
+    keys = {(r["search"], r["key"]): (r["name"], r["dir"]) for r in experiments.run_keys(spark, small).collect()}
+    for search, params in want:
+        d = dict(params)
+        key = "-".join(f"{k}={v}".replace(" ", "") for k, v in sorted(d.items()))
+        name = "_".join(f"{k}={d[k]}".replace(" ", "") for k in multi[search])
+        group = "-".join(n for n in multi[search] if not n.startswith("~"))
+        assert keys[(search, key)] == (name, f"logs/{search}/{group}/{name}")
+
+
+def brute_force_pairs(file_field: str) -> dict[str, str]:
+    stem = file_field.rsplit("/", 1)[-1]
+    stem = stem[:-len("-submission.log")] if stem.endswith("-submission.log") else stem
+    pairs: dict[str, str] = {}
+    last = None
+    for token in stem.split("-"):
+        if "=" in token:
+            name, value = token.split("=", 1)
+            pairs.setdefault(name, value)
+            last = name
+        elif last is not None:
+            pairs[last] = pairs[last] + "-" + token
+    return pairs
+
+
+def test_parameters_match_a_plain_python_split(spark, small):
+    lines = experiments.TB.table(spark, small, "result_lines").collect()
+    want = {}
+    for r in lines:
+        fields = r["line"].split(",")
+        if r["line_no"] > 1 and len(fields) >= 7 and fields[6].strip():
+            for name, value in brute_force_pairs(fields[6].strip()).items():
+                want[(r["file"], r["line_no"], name)] = value
+    got = {(r["source"], r["line_no"], r["name"]): r["value"] for r in experiments.params_from_names(spark, small).collect()}
+    assert got == want
+    report = {(r["source"], r["line_no"]): dict(r["params"]) for r in experiments.search_results_report(spark, small).collect()}
+    for (source, line_no, name), value in want.items():
+        assert report[(source, line_no)][name] == value
+
+
+def test_collected_logs_match_a_plain_python_reading(spark, small):
+    import re
+    want = {}
+    for r in experiments.TB.table(spark, small, "run_logs").collect():
+        found = re.search(r'\{\s*"[^{}]*\}', r["value"], re.S)
+        if found:
+            m = {k: v.strip() for k, v in json.loads(found.group(0)).items()}
+            want[r["path"]] = (int(float(m["time"])), int(float(m["epochs"])), float(m["val_loss"]),
+                               *[float(m[f"val_{h}_accuracy"]) for h in ("grapheme_root", "vowel_diacritic",
+                                                                          "consonant_diacritic")])
+        elif "Completed " not in r["value"]:
+            want[r["path"]] = (None,) * 6
+    got = {r["file"]: tuple(r)[:6] for r in experiments.collect_run_logs(spark, small).collect()}
+    for path, values in want.items():
+        assert got[path] == values

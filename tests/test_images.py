@@ -217,3 +217,58 @@ def test_zca_whiten_matches_numpy(spark, tables, rows):
     assert len(got) == len(distinct)
     for k, (image_id, _) in enumerate(distinct):
         assert np.allclose(got[image_id], want[k], rtol=1e-3, atol=1e-2)
+
+
+def naive_prepare(raw: np.ndarray) -> np.ndarray:
+    """The standard preparation written out pixel by pixel, independently of the kernels."""
+    img = 255 - raw.astype(np.int64)
+    h, w = img.shape
+    ph, pw = (h + 1) // 2, (w + 1) // 2
+    pooled = np.zeros((ph, pw), dtype=np.int64)
+    for i in range(ph):
+        for j in range(pw):
+            pooled[i, j] = max(int(img[r, c]) for r in range(2 * i, min(2 * i + 2, h)) for c in range(2 * j, min(2 * j + 2, w)))
+    top = pooled.max()
+    scaled = pooled * 255 // top if top else pooled
+    den = np.where(scaled >= 42, scaled, 0)
+    inner = den[2:ph - 2, 2:pw - 2]
+    rows = [r for r in range(inner.shape[0]) if inner[r].max() > 42]
+    cols = [c for c in range(inner.shape[1]) if inner[:, c].max() > 42]
+    out = np.zeros((ph, pw), dtype=np.int64)
+    if rows and cols:
+        crop = inner[np.ix_(rows, cols)]
+        t, l = (ph - len(rows)) // 2, (pw - len(cols)) // 2
+        out[t:t + len(rows), l:l + len(cols)] = crop
+    return out.astype(np.uint8)
+
+
+def test_preprocess_matches_a_pixel_by_pixel_preparation(spark, tables, rows):
+    got = {}
+    for r in images.preprocess(spark, tables).collect():
+        got.setdefault(r["image_id"], []).append(None if r["pixels"] is None else np.array(r["pixels"]))
+    checked = 0
+    for _, image_id, img in rows[:120]:
+        want = None if img is None else naive_prepare(img).ravel() / 255.0
+        if want is None:
+            assert None in got[image_id]
+        else:
+            assert any(g is not None and np.allclose(g, want, atol=1e-6) for g in got[image_id])
+            checked += 1
+    assert checked > 0 or all(im is None for _, _, im in rows)
+
+
+def test_ingest_collapses_repeats_and_quarantines(spark, tables, rows):
+    got = {(r["split"], r["image_id"]): r for r in images.image_ingest_with_quarantine(spark, tables).collect()}
+    groups: dict[tuple, list] = {}
+    for t, image_id, img in rows:
+        groups.setdefault(("test" if t.startswith("test") else "train", image_id), []).append(img)
+    assert got.keys() == groups.keys()
+    for key, copies in groups.items():
+        r = got[key]
+        assert r["copies"] == len(copies)
+        if any(c is None for c in copies):
+            assert r["status"] == "null_pixels" and r["pixels"] is None
+        elif len({c.tobytes() for c in copies}) > 1:
+            assert r["status"] == "conflict" and r["pixels"] is None
+        else:
+            assert r["status"] == "ok" and bytes(r["pixels"]) == copies[0].tobytes()
