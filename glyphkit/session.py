@@ -27,6 +27,9 @@ def build_session(app: str = "glyphkit", master: str | None = None, shuffle_part
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
+        # Image shards have thousands of columns; smaller columnar batches keep the reader's
+        # per-column buffers small when a job reads them with Spark's own Parquet reader.
+        "spark.sql.parquet.columnarReaderBatchSize": "1024",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
