@@ -132,3 +132,29 @@ def test_unshuffled_sample_takes_the_first_ids_in_file_order(spark, small, ids):
         first_seen = list(dict.fromkeys(stored))
         want = set(first_seen[:math.floor(0.5 * len(first_seen))])
         assert {r["image_id"] for r in got if r["shard"] == k} == want
+
+
+def test_batches_of_the_worked_example(spark):
+    from glyphkit.operators import dataset as D
+    rows = spark.createDataFrame([(0, i, f"id{i}") for i in range(11)], "shard int, row_index long, image_id string")
+    got = D.assign_batches(rows, batch_size=4, reads_per_file=2).groupBy("batch_id").count().orderBy("batch_id").collect()
+    assert [r["count"] for r in got] == [4, 2, 4, 1]
+    whole = D.assign_batches(rows, batch_size=4, reads_per_file=2, whole_batches=True)
+    got = whole.groupBy("batch_id").count().orderBy("batch_id").collect()
+    assert [r["count"] for r in got] == [4, 4, 3]
+
+
+def test_result_files_read_back_to_their_lines(spark, small, tmp_path):
+    from glyphkit.sources.results import read_result_lines
+    stored: dict[str, dict[int, str]] = {}
+    for r in spark.read.parquet(os.path.join(small, "result_lines.parquet")).collect():
+        stored.setdefault(r["file"], {})[r["line_no"]] = r["line"]
+    for k, (name, lines) in enumerate(sorted(stored.items())):
+        folder = tmp_path / f"search{k}"
+        folder.mkdir()
+        (folder / "results.csv").write_text("\n".join(lines[i] for i in sorted(lines)) + "\n")
+    got = read_result_lines(spark, str(tmp_path / "search*" / "results.csv")).collect()
+    by_file = {}
+    for r in got:
+        by_file.setdefault(r["file"].split("/")[-2], {})[r["line_no"]] = r["line"]
+    assert sorted(by_file.values(), key=repr) == sorted(stored.values(), key=repr)
