@@ -114,3 +114,10 @@ def test_scored_test_images_have_probabilities_per_head(spark, small, tmp_path):
         for head in ("grapheme_root", "vowel_diacritic", "consonant_diacritic"):
             if r[head] is not None:
                 assert abs(sum(r[head]) - 1.0) < 1e-4 and min(r[head]) >= 0
+
+
+def test_heads_without_usable_training_images_report_no_accuracy(spark, odd, tmp_path):
+    got = scores.fit_heads(spark, odd, out_dir=str(tmp_path / "models")).collect()
+    assert len(got) == 3 and all(r["train_rows"] == 0 and r["valid_accuracy"] is None for r in got)
+    scored = scores.score_batches(spark, odd, out_dir=str(tmp_path / "scores")).collect()
+    assert scored and all(r["grapheme_root"] is None for r in scored)
