@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from glyphkit import HEADS
+from glyphkit.operators.joins import broadcast_if_small
 
 VAL_ACCURACIES = tuple(f"val_{h}_accuracy" for h in HEADS)
 
@@ -281,7 +282,7 @@ def run_keys(trials: DataFrame, options: DataFrame) -> DataFrame:
     where ``group`` joins those parameter names by '-', leaving out names starting with '~'."""
     multi = (option_counts(options).where(F.col("n_options") >= 2).groupBy("search")
              .agg(F.array_sort(F.collect_list("name")).alias("_multi")))
-    with_multi = trials.join(F.broadcast(multi), "search", "left").withColumn(
+    with_multi = trials.join(broadcast_if_small(multi, 100_000), "search", "left").withColumn(
         "_multi", F.coalesce("_multi", F.array().cast("array<string>")))
     entries = F.array_sort(F.map_entries(F.col("params")))
     pair_text = lambda e: F.regexp_replace(F.concat(e["key"], F.lit("="), e["value"]), " ", "")
