@@ -104,6 +104,37 @@ def run_durations(spark: SparkSession, root: str) -> DataFrame:
     return H.run_durations(TB.table(spark, root, "run_logs"))
 
 
+RUN_DURATIONS_SQL = """
+WITH t AS (
+  SELECT path,
+         regexp_matches(value, '(?:^|[{,\\s])[''"]timeout[''"]\\s*:') AS has_timeout,
+         trim(regexp_extract(value, '(?:^|[{,\\s])[''"]timeout[''"]\\s*:\\s*[''"]?([^''",}]*)', 1)) AS timeout_text,
+         nullif(regexp_extract(value, 'script started:\\s*([0-9-]+ [0-9:]+)', 1), '') AS started,
+         nullif(regexp_extract(value, 'script ended:\\s*([0-9-]+ [0-9:]+)', 1), '') AS ended
+  FROM run_logs),
+p AS (
+  SELECT path, has_timeout,
+         regexp_extract_all(timeout_text, '([0-9]*\\.?[0-9]+)\\s*([dhms]?)', 1) AS nums,
+         regexp_extract_all(timeout_text, '([0-9]*\\.?[0-9]+)\\s*([dhms]?)', 2) AS units,
+         TRY_CAST(started AS TIMESTAMP) AS start_at, TRY_CAST(ended AS TIMESTAMP) AS end_at
+  FROM t),
+s AS (
+  SELECT path, start_at, end_at,
+         CASE WHEN has_timeout AND len(nums) > 0 THEN round(list_sum(list_transform(list_zip(nums, units),
+              lambda x: CAST(x[1] AS DOUBLE) * CASE x[2] WHEN 'd' THEN 86400 WHEN 'h' THEN 3600 WHEN 'm' THEN 60
+                                                             ELSE 1 END)))::BIGINT END AS timeout_s,
+         (epoch(end_at) - epoch(start_at))::BIGINT AS wall_s
+  FROM p)
+SELECT path, timeout_s, start_at AS "start", end_at AS "end", wall_s,
+       CASE WHEN wall_s IS NULL THEN NULL WHEN wall_s = 0 THEN '0s' ELSE concat_ws(' ',
+         CASE WHEN wall_s // 86400 > 0 THEN (wall_s // 86400) || 'd' END,
+         CASE WHEN wall_s % 86400 // 3600 > 0 THEN (wall_s % 86400 // 3600) || 'h' END,
+         CASE WHEN wall_s % 3600 // 60 > 0 THEN (wall_s % 3600 // 60) || 'm' END,
+         CASE WHEN wall_s % 60 > 0 THEN (wall_s % 60) || 's' END) END AS runtime
+FROM s
+"""
+
+
 def collect_run_logs(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """One results row per run log (both dialects), written to ``<out_dir>/results`` and returned
     from the written table."""
