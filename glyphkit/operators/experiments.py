@@ -145,9 +145,11 @@ def name_pairs(stem: F.Column) -> F.Column:
 
 
 def params_from_names(rows: DataFrame, file_col: str = "file", keys=("source", "line_no")) -> DataFrame:
-    """Long form: one row per (row, parameter name) found in the row's file name."""
-    pairs = rows.select(*keys, F.explode(name_pairs(file_stem(F.col(file_col)))).alias("_p"))
-    return pairs.select(*keys, F.col("_p.name").alias("name"), F.col("_p.value").alias("value"))
+    """Long form: one row per (row, parameter name) found in the row's file name; a name written
+    twice keeps its first value.  Each row's pairs are exploded where the row is, and the first-value
+    rule is a per-row array step, so nothing is shuffled."""
+    return rows.select(*keys, F.explode(F.map_entries(params_map(file_col))).alias("_p")).select(
+        *keys, F.col("_p.key").alias("name"), F.col("_p.value").alias("value"))
 
 
 def params_map(file_col: str = "file") -> F.Column:

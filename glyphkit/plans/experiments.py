@@ -198,6 +198,35 @@ def params_from_names(spark: SparkSession, root: str) -> DataFrame:
     return H.params_from_names(_results(spark, root))
 
 
+# Pairs of a file name found by splitting it on '-': a part holding '=' after a non-empty name starts
+# a pair, other parts continue the previous value (so '1e-09' stays whole).
+_PAIRS_SQL = f"""
+WITH rows_ AS (SELECT source, line_no, file FROM ({SCAN_RESULTS_SQL}) WHERE file IS NOT NULL),
+stems AS (SELECT source, line_no, string_split(regexp_replace(regexp_replace(regexp_extract(file, '([^/]*)$', 1),
+                 '-submission\\.log$', ''), '\\.log$', ''), '-') AS parts FROM rows_),
+tokens AS (SELECT source, line_no, unnest(parts) AS token, generate_subscripts(parts, 1) AS pos FROM stems),
+grouped AS (SELECT *, sum(CASE WHEN regexp_matches(token, '^[^=]+=') THEN 1 ELSE 0 END)
+                      OVER (PARTITION BY source, line_no ORDER BY pos) AS grp FROM tokens),
+pairs AS (SELECT source, line_no, grp, string_agg(token, '-' ORDER BY pos) AS pair FROM grouped WHERE grp > 0
+          GROUP BY source, line_no, grp),
+named AS (SELECT source, line_no, grp, split_part(pair, '=', 1) AS name, substr(pair, strpos(pair, '=') + 1) AS value
+          FROM pairs)
+SELECT source, line_no, name, arg_min(value, grp) AS value, min(grp) AS grp FROM named GROUP BY source, line_no, name
+"""
+
+PARAMS_FROM_NAMES_SQL = f"SELECT source, line_no, name, value FROM ({_PAIRS_SQL})"
+
+AUTOCAST_SQL = f"""
+SELECT name,
+       CASE WHEN (bool_and(regexp_matches(value, '^-?[0-9]+$')) FILTER (WHERE value <> '')) IS NOT FALSE THEN 'bigint'
+            WHEN (bool_and(regexp_matches(value, '^-?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][-+]?[0-9]+)?$'))
+                  FILTER (WHERE value <> '')) IS NOT FALSE THEN 'double'
+            ELSE 'string' END AS type,
+       count(*) FILTER (WHERE value <> '')::BIGINT AS "values"
+FROM ({PARAMS_FROM_NAMES_SQL}) GROUP BY name
+"""
+
+
 def _wide_params(spark: SparkSession, root: str) -> DataFrame:
     return H.wide_params(H.params_from_names(_results(spark, root)))
 
@@ -246,6 +275,21 @@ WHERE rank <= 10
 """
 
 
+SEARCH_RESULTS_REPORT_SQL = f"""
+WITH r AS ({SCAN_RESULTS_SQL}),
+p AS (SELECT source, line_no, map_from_entries(list(struct_pack(k := name, v := value) ORDER BY grp)) AS params
+      FROM ({_PAIRS_SQL}) GROUP BY source, line_no)
+SELECT r.source, r.line_no,
+       row_number() OVER (ORDER BY r.val_loss NULLS LAST, r.file NULLS LAST, r.source, r.line_no)::INT AS rank,
+       r.time, round_even(r.time / 60.0, 0)::BIGINT AS time_min, r.epochs, r.val_loss,
+       list_avg(list_filter([r.val_grapheme_root_accuracy, r.val_vowel_diacritic_accuracy,
+                             r.val_consonant_diacritic_accuracy], lambda x: x IS NOT NULL)) AS val_accuracy,
+       r.file,
+       CASE WHEN r.file IS NULL THEN NULL ELSE coalesce(p.params, MAP {{}}::MAP(VARCHAR, VARCHAR)) END AS params
+FROM r LEFT JOIN p ON r.source = p.source AND r.line_no = p.line_no
+"""
+
+
 def search_results_report(spark: SparkSession, root: str) -> DataFrame:
     """Every result row typed, with its parameters as a map, derived metrics, and a rank over all
     rows by numeric validation loss (nulls last, ties by file and line)."""
