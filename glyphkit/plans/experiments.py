@@ -168,6 +168,13 @@ def write_run_logs(spark: SparkSession, root: str, out_dir: str | None = None) -
     return parsed.select("file", "epochs", "val_loss", *[f"val_{h}_accuracy" for h in HEADS])
 
 
+WRITE_RUN_LOGS_SQL = f"""
+SELECT run_id AS file, epochs, val_loss, val_grapheme_root_accuracy, val_vowel_diacritic_accuracy,
+       val_consonant_diacritic_accuracy
+FROM ({_best_epoch_sql(False)})
+"""
+
+
 # ----------------------------------------------------------------------------- result lines
 
 def _results(spark: SparkSession, root: str) -> DataFrame:

@@ -165,6 +165,22 @@ def write_submission(spark: SparkSession, root: str, out_dir: str | None = None,
     return back.select("rank", "row_id", "target")
 
 
+WRITE_SUBMISSION_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM head_scores
+           WHERE model = '{SUBMISSION_MODEL}' AND image_id LIKE 'Test\\_%' ESCAPE '\\'
+             AND grapheme_root IS NOT NULL AND vowel_diacritic IS NOT NULL AND consonant_diacritic IS NOT NULL),
+d AS (SELECT image_id, {_argmax_sql("grapheme_root")} AS grapheme_root, {_argmax_sql("vowel_diacritic")} AS vowel_diacritic,
+             {_argmax_sql("consonant_diacritic")} AS consonant_diacritic FROM s),
+r AS (SELECT DISTINCT * FROM (
+        SELECT image_id || '_consonant_diacritic' AS row_id, consonant_diacritic AS target FROM d
+        UNION ALL SELECT image_id || '_grapheme_root', grapheme_root FROM d
+        UNION ALL SELECT image_id || '_vowel_diacritic', vowel_diacritic FROM d))
+SELECT row_number() OVER (ORDER BY CAST(nullif(regexp_extract(row_id, '^[^0-9]*([0-9]+)', 1), '') AS DECIMAL(38, 0))
+                          NULLS LAST, row_id, target)::INT AS rank, row_id, target
+FROM r
+"""
+
+
 def fit_heads(spark: SparkSession, root: str, out_dir: str | None = None, max_iter: int = 30,
               reg: float = 1e-3) -> DataFrame:
     """Fit one multinomial logistic regression per head on standard-prepared training images of
