@@ -135,6 +135,55 @@ FROM s
 """
 
 
+def _json_number(field: str, kind: str) -> str:
+    value = f"TRY_CAST(trim(json_extract_string(obj, '$.{field}')) AS DOUBLE)"
+    return f"TRY_CAST(trunc({value}) AS {kind})" if kind != "DOUBLE" else value
+
+
+def _dict_number(field: str) -> str:
+    return f"TRY_CAST(trim(json_extract_string(dj, '$.{field}')) AS DOUBLE)"
+
+
+def _head_accuracy(head: str) -> str:
+    value = f"coalesce({_dict_number(f'val_{head}_accuracy')}, {_dict_number('val_accuracy')})"
+    return f"max(CASE WHEN head = '{head}' THEN {value} END) AS acc_{head}"
+
+
+def _pick(head: str) -> str:
+    json_value = _json_number(f"val_{head}_accuracy", "DOUBLE")
+    return f"CASE WHEN j.obj IS NOT NULL THEN {json_value} ELSE h.acc_{head} END AS val_{head}_accuracy"
+
+
+# Both log dialects: the JSON object of string metrics, else one Python-literal dict per head after
+# each 'Completed <head>' line (quotes and literals rewritten to JSON before parsing).
+COLLECT_RUN_LOGS_SQL = f"""
+WITH base AS (SELECT path, value, regexp_extract(value, '(?s)(\\{{\\s*"[^{{}}]*\\}})', 1) AS json_text FROM run_logs),
+j AS (SELECT path, value, CASE WHEN json_text <> '' AND json_valid(json_text) THEN json_text END AS obj FROM base),
+sections AS (SELECT path, unnest(string_split(value, 'Completed')) AS section,
+                    generate_subscripts(string_split(value, 'Completed'), 1) AS pos FROM j WHERE obj IS NULL),
+dicts AS (SELECT path, pos, regexp_extract(section, '^\\s*\\|?\\s*(\\w+)', 1) AS head,
+                 regexp_extract(section, '(?m)^\\s*(\\{{''[^{{}}\\n]*\\}})\\s*$', 1) AS d FROM sections),
+parsed AS (SELECT path, pos, head,
+                  regexp_replace(regexp_replace(regexp_replace(regexp_replace(replace(d, '''', '"'),
+                    '\\bTrue\\b', 'true', 'g'), '\\bFalse\\b', 'false', 'g'), '\\bNone\\b', 'null', 'g'),
+                    '\\bnan\\b', '"NaN"', 'g') AS raw
+           FROM dicts WHERE d <> '' AND head <> ''),
+valid AS (SELECT path, pos, head, CASE WHEN json_valid(raw) THEN raw END AS dj FROM parsed),
+firsts AS (SELECT path, head, arg_min(dj, pos) AS dj FROM valid GROUP BY path, head),
+sums AS (SELECT path, sum({_dict_number("time")}) AS time_d, sum({_dict_number("epochs")}) AS epochs_d,
+                sum({_dict_number("val_loss")}) AS val_loss_d FROM valid GROUP BY path),
+heads AS (SELECT path, {", ".join(_head_accuracy(h) for h in HEADS)} FROM firsts GROUP BY path)
+SELECT CASE WHEN j.obj IS NOT NULL THEN {_json_number("time", "BIGINT")} ELSE TRY_CAST(trunc(s.time_d) AS BIGINT) END
+         AS time,
+       CASE WHEN j.obj IS NOT NULL THEN {_json_number("epochs", "INT")} ELSE TRY_CAST(trunc(s.epochs_d) AS INT) END
+         AS epochs,
+       CASE WHEN j.obj IS NOT NULL THEN {_json_number("val_loss", "DOUBLE")} ELSE s.val_loss_d END AS val_loss,
+       {", ".join(_pick(h) for h in HEADS)},
+       j.path AS file
+FROM j LEFT JOIN sums s ON j.path = s.path LEFT JOIN heads h ON j.path = h.path
+"""
+
+
 def collect_run_logs(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """One results row per run log (both dialects), written to ``<out_dir>/results`` and returned
     from the written table."""

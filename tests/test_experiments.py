@@ -307,3 +307,16 @@ def test_collected_logs_match_a_plain_python_reading(spark, small):
     got = {r["file"]: tuple(r)[:6] for r in experiments.collect_run_logs(spark, small).collect()}
     for path, values in want.items():
         assert got[path] == values
+
+
+def test_both_dialects_match_their_sql_statement(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tests.compare import differences
+    # Made-up logs for the test, one per dialect and one cut short.
+    table = pa.table({"path": ["./logs/d-submission.log", "./logs/j-submission.log", "./logs/c-submission.log"],
+                      "value": [DICT_LOG, JSON_LOG, CUT_LOG]})
+    pq.write_table(table, str(tmp_path / "run_logs.parquet"))
+    got = experiments.collect_run_logs(spark, str(tmp_path), out_dir=str(tmp_path / "out"))
+    assert differences(got, str(tmp_path), experiments.COLLECT_RUN_LOGS_SQL) == []
