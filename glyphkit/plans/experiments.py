@@ -362,6 +362,75 @@ def _options(spark: SparkSession, root: str) -> DataFrame:
     return TB.table(spark, root, "search_options").dropDuplicates(["search", "name"])
 
 
+# Trials of each search: every parameter's options (a list's distinct items, an object's keys, or
+# the one scalar), their product built one parameter at a time, then the chosen presets' entries
+# for names the search does not set itself.
+EXPAND_GRID_SQL = """
+WITH RECURSIVE o AS (SELECT DISTINCT search, name, trim(value) AS v FROM search_options),
+opts AS (
+  SELECT search, name, v, json_type(v::JSON) AS kind,
+         CASE json_type(v::JSON)
+           WHEN 'ARRAY' THEN list_distinct(list_transform(json_extract(v::JSON, '$[*]'), lambda x: x->>'$'))
+           WHEN 'OBJECT' THEN json_keys(v::JSON)
+           WHEN 'VARCHAR' THEN [v::JSON->>'$']
+           ELSE [v] END AS options,
+         row_number() OVER (PARTITION BY search ORDER BY name) AS k
+  FROM o),
+sizes AS (SELECT search, max(k) AS n, list(name) AS names FROM opts GROUP BY search),
+prod(search, k, trial) AS (
+  SELECT search, 0, []::STRUCT(name VARCHAR, value VARCHAR)[] FROM sizes
+  UNION ALL
+  SELECT p.search, p.k + 1, list_append(p.trial, {'name': o.name, 'value': u.opt})
+  FROM prod p JOIN opts o ON o.search = p.search AND o.k = p.k + 1, unnest(o.options) AS u(opt)),
+trials AS (SELECT p.search, row_number() OVER () AS tid, p.trial, s.names
+           FROM prod p JOIN sizes s ON p.search = s.search AND p.k = s.n),
+chosen AS (SELECT search, tid, names, u.e.name AS name, u.e.value AS value FROM trials, unnest(trial) AS u(e)),
+preset_keys AS (
+  SELECT c.search, c.tid, c.names, o.name AS via, json_extract(o.v::JSON, '$."' || c.value || '"') AS preset
+  FROM chosen c JOIN opts o ON o.search = c.search AND o.name = c.name AND o.kind = 'OBJECT'),
+preset_rows AS (
+  SELECT search, tid, via, u.key AS name, preset->>('$."' || u.key || '"') AS value
+  FROM preset_keys, unnest(json_keys(preset)) AS u(key)
+  WHERE NOT list_contains(names, u.key)),
+entries AS (
+  SELECT search, tid, name, value FROM chosen
+  UNION ALL
+  SELECT search, tid, name, arg_min(value, via) FROM preset_rows GROUP BY search, tid, name)
+SELECT DISTINCT search, map_from_entries(list({'k': name, 'v': value} ORDER BY name)) AS params
+FROM entries GROUP BY search, tid
+"""
+
+RUN_KEYS_SQL = f"""
+WITH RECURSIVE o AS (SELECT DISTINCT search, name, trim(value) AS v FROM search_options),
+multi AS (
+  SELECT search, name FROM o
+  WHERE CASE json_type(v::JSON)
+          WHEN 'ARRAY' THEN len(list_distinct(list_transform(json_extract(v::JSON, '$[*]'), lambda x: x->>'$')))
+          WHEN 'OBJECT' THEN len(json_keys(v::JSON))
+          ELSE 1 END >= 2),
+grid AS ({EXPAND_GRID_SQL}),
+pairs AS (SELECT g.search, g.params, u.e.key AS name, replace(u.e.key || '=' || u.e.value, ' ', '') AS pair
+          FROM grid g, unnest(map_entries(g.params)) AS u(e)),
+keyed AS (
+  SELECT p.search, p.params,
+         string_agg(p.pair, '-' ORDER BY p.name) AS "key",
+         coalesce(string_agg(p.pair, '_' ORDER BY p.name) FILTER (WHERE m.name IS NOT NULL), '') AS run_name
+  FROM pairs p LEFT JOIN multi m ON p.search = m.search AND p.name = m.name
+  GROUP BY p.search, p.params),
+groups AS (SELECT search, string_agg(name, '-' ORDER BY name) FILTER (WHERE NOT starts_with(name, '~')) AS grp
+           FROM multi GROUP BY search)
+SELECT DISTINCT k.search, k."key", k.run_name AS name,
+       'logs/' || k.search || '/' || coalesce(g.grp, '') || '/' || k.run_name AS dir
+FROM keyed k LEFT JOIN groups g ON k.search = g.search
+"""
+
+PENDING_TRIALS_SQL = f"""
+WITH k AS ({RUN_KEYS_SQL}),
+done AS (SELECT DISTINCT regexp_extract(path, '([^/]*)$', 1) AS file FROM run_logs)
+SELECT search, "key" FROM k WHERE "key" || '-submission.log' NOT IN (SELECT file FROM done)
+"""
+
+
 def expand_grid(spark: SparkSession, root: str) -> DataFrame:
     """Distinct trials of each search's parameter options, presets merged in."""
     return H.expand_grid(_options(spark, root))
