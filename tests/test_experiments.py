@@ -320,3 +320,17 @@ def test_both_dialects_match_their_sql_statement(spark, tmp_path):
     pq.write_table(table, str(tmp_path / "run_logs.parquet"))
     got = experiments.collect_run_logs(spark, str(tmp_path), out_dir=str(tmp_path / "out"))
     assert differences(got, str(tmp_path), experiments.COLLECT_RUN_LOGS_SQL) == []
+
+
+def test_matrix_pivots_to_a_wide_table(spark, small):
+    from glyphkit.operators import profile as P
+    from glyphkit.plans import profiles
+    long = profiles.combination_matrix(spark, small)
+    cells = {(r["vowel_diacritic"], r["consonant_diacritic"]): r["values"] for r in long.collect()}
+    wide = P.pivot_matrix(long, "vowel_diacritic", "consonant_diacritic").collect()
+    for r in wide:
+        for name, value in r.asDict().items():
+            if name != "vowel_diacritic":
+                assert value == cells.get((r["vowel_diacritic"], int(name)))
+    tall = P.pivot_matrix(long, "vowel_diacritic", "consonant_diacritic", transpose=True)
+    assert tall.count() == len({x for _, x in cells if x is not None})
