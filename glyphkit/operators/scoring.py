@@ -8,7 +8,7 @@ aggregates, so a pair that repeats very often costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glyphkit import HEADS
@@ -99,7 +99,6 @@ def evaluate_heads(scores: DataFrame, labels: DataFrame, heads=HEADS, floor: flo
 def model_comparison(evaluation: DataFrame, heads=HEADS) -> DataFrame:
     """One row per model: accuracy per head, their mean, total loss, and rank by total loss then model.
     The table has one row per model, so the ranking window is small."""
-    from pyspark.sql import Window
     g = evaluation.groupBy("model").agg(
         *[F.max(F.when(F.col("head") == h, F.col("accuracy"))).alias(f"{h}_accuracy") for h in heads],
         F.sum(F.when(F.col("head").isin(*heads), F.col("loss"))).alias("total_loss"))
@@ -107,3 +106,25 @@ def model_comparison(evaluation: DataFrame, heads=HEADS) -> DataFrame:
     w = Window.orderBy(F.col("total_loss").asc_nulls_last(), F.col("model"))
     return g.select("model", F.row_number().over(w).cast("int").alias("rank"),
                     *[f"{h}_accuracy" for h in heads], mean.alias("mean_accuracy"), "total_loss")
+
+
+def confusion_counts(scores: DataFrame, labels: DataFrame, heads=HEADS) -> DataFrame:
+    """Per (model, head, true class, predicted class): labelled scored images and their share of the
+    true class's images.  Uses images whose three score arrays are present and whose label rows all
+    agree.  Counting is a partial aggregate, so a class holding a large share of the images is
+    combined in each task before the shuffle."""
+    all_present = None
+    for h in heads:
+        cond = F.col(h).isNotNull()
+        all_present = cond if all_present is None else all_present & cond
+    agreed = resolved_labels(labels, heads, all_or_nothing=True).where(F.col("consistent"))
+    truth = agreed.select("image_id", *[F.col(h).alias(f"_y_{h}") for h in heads])
+    joined = scores.where(all_present).join(truth, "image_id", "inner")
+    parts = F.array(*[F.struct(F.lit(h).alias("head"), F.col(f"_y_{h}").alias("label"), argmax(h).alias("predicted"))
+                      for h in heads])
+    long = joined.select("model", F.explode(parts).alias("_e")).select("model", "_e.head", "_e.label", "_e.predicted")
+    counts = long.groupBy("model", "head", "label", "predicted").agg(F.count(F.lit(1)).alias("images"))
+    per_label = Window.partitionBy("model", "head", "label")
+    return counts.select("model", "head", F.col("label").cast("int"), F.col("predicted").cast("int"),
+                         F.col("images").cast("bigint"),
+                         (F.col("images") / F.sum("images").over(per_label)).alias("share"))

@@ -82,6 +82,34 @@ SELECT model, 'total', max(CASE WHEN head = 'grapheme_root' THEN "rows" END), NU
 """
 
 
+def confusion_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How often each true class is predicted as each class, per model and head, on labelled training
+    images with consistent score rows; ``share`` is the fraction of the true class's images."""
+    scores = _clean(spark, root).where(F.col("image_id").startswith("Train_"))
+    return S.confusion_counts(scores, TB.labels(spark, root))
+
+
+def _confusion_sql(head: str) -> str:
+    return f"""
+SELECT model, '{head}' AS head, l.{head} AS label, {_argmax_sql("s." + head)} AS predicted
+FROM scored s JOIN agreed l ON s.image_id = l.image_id"""
+
+
+CONFUSION_COUNTS_SQL = f"""
+WITH scored AS (SELECT * FROM ({CLEAN_SCORES_SQL}) WHERE image_id LIKE 'Train\\_%' ESCAPE '\\'
+                  AND grapheme_root IS NOT NULL AND vowel_diacritic IS NOT NULL AND consonant_diacritic IS NOT NULL),
+agreed AS (SELECT image_id, min(grapheme_root) AS grapheme_root, min(vowel_diacritic) AS vowel_diacritic,
+                  min(consonant_diacritic) AS consonant_diacritic FROM train_labels GROUP BY image_id
+           HAVING min(grapheme_root) = max(grapheme_root) AND min(vowel_diacritic) = max(vowel_diacritic)
+              AND min(consonant_diacritic) = max(consonant_diacritic)),
+pairs AS ({" UNION ALL ".join(_confusion_sql(h) for h in HEADS)}),
+counts AS (SELECT model, head, label, predicted, count(*) AS images FROM pairs GROUP BY ALL)
+SELECT model, head, label::INT AS label, predicted, images::BIGINT AS images,
+       images / sum(images) OVER (PARTITION BY model, head, label) AS share
+FROM counts
+"""
+
+
 def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     """One ranked row per model: accuracy per head, their mean and the total loss."""
     return S.model_comparison(evaluate_heads(spark, root))
