@@ -149,3 +149,17 @@ def validate_labels(labels: DataFrame, row_id: list[str] | None = None) -> DataF
               .when(~F.coalesce(F.col("_agree"), F.lit(True)), "conflict")
               .when(F.col("_self") != F.col("_keeper"), "duplicate"))
     return tagged.select(*cols, reason.alias("reason"))
+
+
+def class_frequency(labels: DataFrame, heads=HEADS) -> DataFrame:
+    """Per head and class: label rows, their share of the head's non-null rows, and the class's rank
+    by rows (ties by class).  Counting is a partial aggregate; the ranking window runs over one row
+    per class of a head, which the label domain bounds."""
+    parts = F.array(*[F.struct(F.lit(h).alias("head"), F.col(h).cast("int").alias("class")) for h in heads])
+    long = labels.select(F.explode(parts).alias("_p")).select("_p.head", "_p.class").where(F.col("class").isNotNull())
+    counts = long.groupBy("head", "class").agg(F.count(F.lit(1)).alias("rows"))
+    per_head = Window.partitionBy("head")
+    ranked = Window.partitionBy("head").orderBy(F.col("rows").desc(), F.col("class"))
+    return counts.select("head", "class", F.col("rows").cast("bigint"),
+                         (F.col("rows") / F.sum("rows").over(per_head)).alias("share"),
+                         F.row_number().over(ranked).cast("int").alias("rank"))
