@@ -296,7 +296,7 @@ GRAM_SCHEMA = T.StructType([T.StructField("i", T.IntegerType()), T.StructField("
                             T.StructField("total", T.DoubleType()), T.StructField("n", T.LongType())])
 
 
-def zca_fit(images: DataFrame, eps: float = 1e-6, max_dim: int = 4096) -> tuple[np.ndarray, np.ndarray]:
+def zca_fit(images: DataFrame, eps: float = 1e-6, max_dim: int = 2048) -> tuple[np.ndarray, np.ndarray]:
     """Mean and ZCA whitening matrix of images (bytes, all of one shape) scaled to [0, 1].
 
     Each task merges its Arrow batches into one count, sum vector and Gram matrix and emits the
