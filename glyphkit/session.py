@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -78,19 +79,23 @@ def ship_package(spark: SparkSession) -> None:
     if spark.conf.get(SHIPPED_KEY, "false") == "true":
         return
     import glyphkit
+    from pyarrow import fs
     package_dir = os.path.dirname(os.path.abspath(glyphkit.__file__))
-    target = f"{shared_dir(spark)}/glyphkit-{uuid.uuid4().hex[:12]}.zip"
-    if "://" in target and not target.startswith("file:"):
-        local = os.path.join(tempfile.mkdtemp(prefix="glyphkit-zip-"), "glyphkit.zip")
-    else:
-        local = target.replace("file:", "", 1) if target.startswith("file:") else target
-    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(local)
+    target = f"{shared_dir(spark)}/glyphkit-{uuid.uuid4().hex[:12]}.zip"
+    if "://" in target and not target.startswith("file:"):
+        filesystem, path = fs.FileSystem.from_uri(target)
+    else:
+        filesystem, path = fs.LocalFileSystem(), target.replace("file:", "", 1)
+    with filesystem.open_output_stream(path) as out:
+        out.write(buffer.getvalue())
+    spark.sparkContext.addPyFile(target)
     spark.conf.set(SHIPPED_KEY, "true")
 
 
