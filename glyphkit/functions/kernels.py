@@ -35,11 +35,16 @@ def block_reduce(stack: np.ndarray, k: int = 2, how: str = "max", cval: int = 0)
     oh, ow = -(-h // k), -(-w // k)
     padded = np.full((n, oh * k, ow * k), cval, dtype=np.uint8)
     padded[:, :h, :w] = stack
+    if how in ("max", "min"):
+        # element-wise over the k * k strided views of the blocks: no transposed copy
+        pick = np.maximum if how == "max" else np.minimum
+        out = padded[:, 0::k, 0::k].copy()
+        for dr in range(k):
+            for dc in range(k):
+                if dr or dc:
+                    pick(out, padded[:, dr::k, dc::k], out=out)
+        return out
     blocks = padded.reshape(n, oh, k, ow, k).transpose(0, 1, 3, 2, 4).reshape(n, oh, ow, k * k)
-    if how == "max":
-        return blocks.max(axis=3)
-    if how == "min":
-        return blocks.min(axis=3)
     if how == "mean":
         return (blocks.astype(np.int64).sum(axis=3) // (k * k)).astype(np.uint8)
     if how == "median":
@@ -118,12 +123,25 @@ def pad_to(img: np.ndarray, height: int, width: int) -> np.ndarray:
 
 
 def center(stack: np.ndarray, tol: int = CENTER_TOLERANCE, border: int = 1) -> np.ndarray:
-    """Trim ``border``, crop the background (with its own 1-pixel trim), pad back to the input shape."""
+    """Trim ``border``, crop the background (with its own 1-pixel trim), pad back to the input shape.
+
+    Vectorised over the stack: kept rows and columns are found with masks, and every kept pixel is
+    scattered to its place in the padded output (row rank among the kept rows plus the top margin,
+    likewise for columns), so no Python loop runs per image.
+    """
     n, h, w = stack.shape
     out = np.zeros_like(stack)
-    trimmed = crop_border(stack, border)
-    for i in range(n):
-        out[i] = pad_to(crop_background_one(trimmed[i], tol, 1), h, w)
+    inner = stack[:, border + 1:max(border + 1, h - border - 1), border + 1:max(border + 1, w - border - 1)]
+    if inner.size == 0:
+        return out
+    keep_r = inner.max(axis=2) > tol
+    keep_c = inner.max(axis=1) > tol
+    top = (h - keep_r.sum(axis=1)) // 2
+    left = (w - keep_c.sum(axis=1)) // 2
+    rank_r = np.cumsum(keep_r, axis=1) - 1
+    rank_c = np.cumsum(keep_c, axis=1) - 1
+    i, r, c = np.nonzero(keep_r[:, :, None] & keep_c[:, None, :])
+    out[i, top[i] + rank_r[i, r], left[i] + rank_c[i, c]] = inner[i, r, c]
     return out
 
 

@@ -153,3 +153,20 @@ def test_zca_whitens_to_unit_covariance():
 
 def test_saturating_denoise_variant():
     assert K.denoise(stack([[229, 230, 10]]), saturate=230)[0].tolist() == [[229, 255, 10]]
+
+
+def center_by_image(stack, tol=42):
+    """Centering image by image with the crop and pad helpers."""
+    n, h, w = stack.shape
+    out = np.zeros_like(stack)
+    trimmed = K.crop_border(stack, 1)
+    for i in range(n):
+        out[i] = K.pad_to(K.crop_background_one(trimmed[i], tol, 1), h, w)
+    return out
+
+
+@settings(max_examples=80, deadline=None)
+@given(arrays(np.uint8, st.tuples(st.integers(1, 5), st.integers(1, 14), st.integers(1, 14)),
+              elements=st.sampled_from([0, 0, 0, 10, 42, 43, 200, 255])), st.sampled_from([0, 42]))
+def test_vectorised_center_equals_image_by_image(img, tol):
+    assert np.array_equal(K.center(img, tol), center_by_image(img, tol))
