@@ -98,14 +98,14 @@ def pack_batch(rb: pa.RecordBatch, file: str, first_row: int, height: int, width
     """Pack one Arrow batch of wide rows (``image_id`` first, then the pixels by number)."""
     n = rb.num_rows
     size = height * width
-    stack = np.empty((n, size), dtype=np.uint8)
+    columns = [rb.column(j + 1) for j in range(size)]
+    # each column is contiguous; stack them as rows, then transpose once to row-major images
+    stack = np.ascontiguousarray(np.stack([
+        (c.fill_null(0) if c.null_count else c).to_numpy(zero_copy_only=False) for c in columns]).astype(np.uint8).T)
     nullmask = np.zeros((n, size), dtype=bool)
-    for j in range(size):
-        col = rb.column(j + 1)
-        if col.null_count:
-            nullmask[:, j] = col.is_null().to_numpy(zero_copy_only=False)
-            col = col.fill_null(0)
-        stack[:, j] = col.to_numpy(zero_copy_only=False)
+    for j, c in enumerate(columns):
+        if c.null_count:
+            nullmask[:, j] = c.is_null().to_numpy(zero_copy_only=False)
     has_null = nullmask.any(axis=1)
     packed_mask = np.packbits(nullmask, axis=1)
     prints = [hashlib.blake2b(stack[i].tobytes() + packed_mask[i].tobytes(), digest_size=16).digest() for i in range(n)]
