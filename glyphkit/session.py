@@ -31,6 +31,10 @@ def build_session(app: str = "glyphkit", master: str | None = None, shuffle_part
         # Image shards have thousands of columns; smaller columnar batches keep the reader's
         # per-column buffers small when a job reads them with Spark's own Parquet reader.
         "spark.sql.parquet.columnarReaderBatchSize": "1024",
+        # Streaming deduplication keeps one key per distinct row; RocksDB keeps that state on disk
+        # instead of in executor memory.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
