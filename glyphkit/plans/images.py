@@ -232,19 +232,19 @@ def image_ingest_with_quarantine(spark: SparkSession, root: str, out_dir: str |
     """Load every image row into a packed image table keyed by (split, image_id).
 
     Re-exported exact repeats collapse into one row; ids with a damaged (null-pixel) copy or with
-    differing copies go to a quarantine table with their status.  Both tables are written under
-    ``out_dir`` (a fresh folder below the shared folder by default) and the union is returned.
+    differing copies go to a quarantine table with their status.  The rows are written once,
+    partitioned by status: ``<out_dir>/ingest/status=ok`` is the packed image table, and the few
+    other rows are copied, without pixels, to ``<out_dir>/quarantine`` (partition pruning reads only
+    their folders).  The union of both tables is returned.
     """
     out_dir = out_dir or fresh_dir(spark, "image_ingest")
     status = I.image_status(TB.packed(spark, root))
     status = status.select("split", "image_id", "status", "copies", "height", "width", "pixels")
-    status.write.mode("errorifexists").partitionBy("status").parquet(f"{out_dir}/_all")
-    written = spark.read.parquet(f"{out_dir}/_all")
-    written.where(F.col("status") == "ok").drop("status").write.mode("errorifexists").parquet(f"{out_dir}/images")
+    status.write.mode("errorifexists").partitionBy("status").parquet(f"{out_dir}/ingest")
+    written = spark.read.parquet(f"{out_dir}/ingest")
     written.where(F.col("status") != "ok").select("split", "image_id", "status", "copies").write \
         .mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    images = spark.read.parquet(f"{out_dir}/images").select(
-        "split", "image_id", F.lit("ok").alias("status"), "copies", "pixels")
+    images = written.where(F.col("status") == "ok").select("split", "image_id", "status", "copies", "pixels")
     quarantine = spark.read.parquet(f"{out_dir}/quarantine").select(
         "split", "image_id", "status", "copies", F.lit(None).cast("binary").alias("pixels"))
     return images.unionByName(quarantine)
