@@ -158,3 +158,25 @@ def test_result_files_read_back_to_their_lines(spark, small, tmp_path):
     for r in got:
         by_file.setdefault(r["file"].split("/")[-2], {})[r["line_no"]] = r["line"]
     assert sorted(by_file.values(), key=repr) == sorted(stored.values(), key=repr)
+
+
+def test_lines_are_numbered_across_file_blocks(spark, tmp_path):
+    from glyphkit.sources.text import numbered_lines
+    # Made-up text files for the test, large enough to be split into many blocks.
+    files = {}
+    for k in range(3):
+        lines = [f"row {k}-{i}," + "x" * (i % 17) for i in range(6000 + 1000 * k)]
+        path = tmp_path / f"part{k}.txt"
+        path.write_text("\n".join(lines) + "\n")
+        files[path.name] = lines
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        got = numbered_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    by_file: dict[str, dict[int, str]] = {}
+    for r in got:
+        by_file.setdefault(r["file"].rsplit("/", 1)[-1], {})[r["line_no"]] = r["line"]
+    for name, lines in files.items():
+        assert by_file[name] == dict(enumerate(lines))
