@@ -9,6 +9,9 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from glyphkit.plans import datasets
 
@@ -180,3 +183,31 @@ def test_lines_are_numbered_across_file_blocks(spark, tmp_path):
         by_file.setdefault(r["file"].rsplit("/", 1)[-1], {})[r["line_no"]] = r["line"]
     for name, lines in files.items():
         assert by_file[name] == dict(enumerate(lines))
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.integers(0, 50)), min_size=1, max_size=300),
+       st.integers(1, 7))
+def test_distributed_rank_equals_a_sorted_enumeration(spark, rows, partitions):
+    from glyphkit.operators.joins import rank_within
+    data = [(g, v, i) for i, (g, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "g string, v int, uid int").repartition(partitions)
+    got = {(r["g"], r["uid"]): r["pos"] for r in rank_within(df, ["g"], [F.col("v"), F.col("uid")], "pos").collect()}
+    want = {}
+    for g in {g for g, _, _ in data}:
+        ordered = sorted((v, uid) for gg, v, uid in data if gg == g)
+        want.update({(g, uid): k for k, (_, uid) in enumerate(ordered)})
+    assert got == want
+
+
+def test_hot_group_of_copies_keeps_one_verdict(spark):
+    from glyphkit.operators import labels as L
+    # Made-up label rows for the test: a third of them are copies of one row, plus a conflict.
+    hot = [("Train_1", 23, 0, 0, "x")] * 40
+    rest = [(f"Train_{i}", i % 168, 1, 0, "y") for i in range(2, 82)] + [("Train_2", 5, 1, 0, "y")]
+    df = spark.createDataFrame(hot + rest, "image_id string, grapheme_root int, vowel_diacritic int, "
+                                           "consonant_diacritic int, grapheme string")
+    got = L.validate_labels(df).collect()
+    hot_reasons = [r["reason"] for r in got if r["image_id"] == "Train_1"]
+    assert hot_reasons.count(None) == 1 and hot_reasons.count("duplicate") == 39
+    assert {r["reason"] for r in got if r["image_id"] == "Train_2"} == {"conflict"}
