@@ -272,3 +272,17 @@ def test_ingest_collapses_repeats_and_quarantines(spark, tables, rows):
             assert r["status"] == "conflict" and r["pixels"] is None
         else:
             assert r["status"] == "ok" and bytes(r["pixels"]) == copies[0].tobytes()
+
+
+def test_hot_group_of_image_copies_collapses(spark):
+    # Made-up packed rows for the test: a third of them are copies of one image.
+    rows = [("train", "Train_1", b"\x01" * 16, b"a", 4, 4)] * 30
+    rows += [("train", f"Train_{i}", bytes([i]) * 16, bytes([i]), 4, 4) for i in range(2, 62)]
+    rows += [("train", "Train_2", bytes([99]) * 16, b"z", 4, 4), ("train", "Train_3", None, b"n", 4, 4)]
+    df = spark.createDataFrame(rows, "split string, image_id string, pixels binary, fingerprint binary, "
+                                     "height int, width int").repartition(7)
+    got = {r["image_id"]: r for r in images.I.image_status(df).collect()}
+    assert (got["Train_1"]["copies"], got["Train_1"]["status"], bytes(got["Train_1"]["pixels"])) == (30, "ok", b"\x01" * 16)
+    assert (got["Train_2"]["status"], got["Train_2"]["pixels"]) == ("conflict", None)
+    assert (got["Train_3"]["status"], got["Train_3"]["copies"]) == ("null_pixels", 2)
+    assert len(got) == 61
