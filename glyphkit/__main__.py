@@ -1,6 +1,6 @@
 """Run one job from the command line and store its result as Parquet.
 
-    spark-submit --py-files glyphkit.zip -m glyphkit images.class_ink_summary /data/graphemes /data/out/ink
+    spark-submit --py-files glyphkit.zip glyphkit/__main__.py images.class_ink_summary /data/graphemes /data/out/ink
     python -m glyphkit experiments.best_epoch /data/graphemes /data/out/best --show 20
 
 The job is named ``<module>.<function>`` below ``glyphkit.plans`` and called as
