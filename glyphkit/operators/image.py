@@ -252,7 +252,7 @@ def standardize(images: DataFrame, mode: str = "dataset", std: bool = False) ->
         flat = stack.reshape(stack.shape[0], -1).astype(np.float64) / 255.0
         safe = np.where(sigma == 0, 1.0, sigma)
         out = np.where(sigma == 0, 0.0, (flat - mu) / safe)
-        return {"standardized": [row.astype(np.float32).tolist() for row in out]}
+        return {"standardized": [row.astype(np.float32) for row in out]}
 
     out = map_image_values(joined, fn, [T.StructField("standardized", T.ArrayType(T.FloatType()), True)],
                            extra_inputs=("mu", "sigma"))
