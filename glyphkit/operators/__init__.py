@@ -1,2 +1,2 @@
 """DataFrame-to-DataFrame operators: images, labels, datasets, profiling, symbols, scoring,
-models and experiment tables."""
+models, experiment tables and the parameter search runner."""

@@ -1,2 +1,2 @@
-"""Sources and sinks: image shards, run logs, result lines, submissions, PNG export and the
-upserted history table."""
+"""Sources and sinks: image shards, run logs, result lines, numbered text lines, submissions, PNG
+export and the upserted history table."""
