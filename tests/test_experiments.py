@@ -334,3 +334,15 @@ def test_matrix_pivots_to_a_wide_table(spark, small):
                 assert value == cells.get((r["vowel_diacritic"], int(name)))
     tall = P.pivot_matrix(long, "vowel_diacritic", "consonant_diacritic", transpose=True)
     assert tall.count() == len({x for _, x in cells if x is not None})
+
+
+def test_matrix_cells_as_list_text(spark, small):
+    from glyphkit.operators import profile as P
+    labels = experiments.TB.labels(spark, small)
+    matrix = P.combination_matrix(labels, "vowel_diacritic", "consonant_diacritic", "grapheme_root")
+    grid = P.full_grid(labels, "vowel_diacritic", "consonant_diacritic")
+    rows = P.format_matrix(matrix, grid, ["vowel_diacritic", "consonant_diacritic"], list_text=True).collect()
+    cells = {(r["vowel_diacritic"], r["consonant_diacritic"]): r["values"] for r in matrix.collect()}
+    for r in rows:
+        values = cells.get((r["vowel_diacritic"], r["consonant_diacritic"]))
+        assert r["list_text"] == ("" if values is None else str(list(values)))
