@@ -38,11 +38,15 @@ def decode_argmax(scores: DataFrame, heads=HEADS) -> DataFrame:
     return scores.select("model", "image_id", *[argmax(h).alias(h) for h in heads])
 
 
-def to_submission(classes: DataFrame, heads=SUBMISSION_HEADS) -> DataFrame:
-    """Three rows per (model, image): ``row_id = <image_id>_<head>``, ``head_order`` and ``target``."""
+def to_submission(classes: DataFrame, heads=SUBMISSION_HEADS, bare_id_prefix: str | None = None) -> DataFrame:
+    """Three rows per (model, image): ``row_id = <image_id>_<head>``, ``head_order`` and ``target``.
+    With ``bare_id_prefix`` an id written as a bare number (``12``) gets the prefix (``Test_12``)."""
+    image_id = F.col("image_id")
+    if bare_id_prefix is not None:
+        image_id = F.when(image_id.rlike("^[0-9]+$"), F.concat(F.lit(bare_id_prefix), image_id)).otherwise(image_id)
     parts = F.array(*[F.struct(F.lit(i).alias("head_order"), F.lit(h).alias("head"), F.col(h).alias("target"))
                       for i, h in enumerate(heads)])
-    long = classes.select("model", "image_id", F.explode(parts).alias("_p"))
+    long = classes.select("model", image_id.alias("image_id"), F.explode(parts).alias("_p"))
     return long.select("model", F.concat_ws("_", "image_id", "_p.head").alias("row_id"),
                        F.col("_p.head_order").cast("int").alias("head_order"), F.col("_p.target").cast("int").alias("target"))
 

@@ -110,8 +110,8 @@ def build_image_dataset(spark: SparkSession, root: str, fraction: float = 1.0, s
     collapse exact repeats, and the aggregate's partitioning by (shard, image_id) is reused by the
     join with the small per-id table (split and labels, computed from ids alone), so the images are
     shuffled once.  A null-pixel or conflicting copy makes the pixels null.  The table is
-    written under ``<out_dir>/dataset`` partitioned by split, with a report of rows per split and
-    shard in ``<out_dir>/report``; the written table is returned.
+    written under ``<out_dir>/dataset`` partitioned by split, with a report of rows and image shapes
+    per split and shard in ``<out_dir>/report``; the written table is returned.
     """
     out_dir = out_dir or fresh_dir(spark, "image_dataset")
     ids = _train_ids(spark, root)
@@ -127,7 +127,9 @@ def build_image_dataset(spark: SparkSession, root: str, fraction: float = 1.0, s
                .select("image_id", F.col("shard").cast("int"), "split", "height", "width", "pixels", *HEADS))
     dataset.write.mode("errorifexists").partitionBy("split").parquet(f"{out_dir}/dataset")
     stored = spark.read.parquet(f"{out_dir}/dataset")
-    stored.groupBy("split", "shard").agg(F.count(F.lit(1)).alias("rows")).write.mode("errorifexists") \
+    stored.groupBy("split", "shard").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("height").alias("min_height"), F.max("height").alias("max_height"),
+        F.min("width").alias("min_width"), F.max("width").alias("max_width")).write.mode("errorifexists") \
         .parquet(f"{out_dir}/report")
     return stored.select("image_id", "shard", "split", "height", "width", "pixels", *HEADS)
 

@@ -346,3 +346,13 @@ def test_matrix_cells_as_list_text(spark, small):
     for r in rows:
         values = cells.get((r["vowel_diacritic"], r["consonant_diacritic"]))
         assert r["list_text"] == ("" if values is None else str(list(values)))
+
+
+def test_bare_ids_get_the_prefix(spark):
+    from glyphkit.operators import scoring as S
+    # Made-up decoded classes for the test.
+    df = spark.createDataFrame([("m", "12", 1, 2, 3), ("m", "Test_3", 4, 5, 6)],
+                               "model string, image_id string, grapheme_root int, vowel_diacritic int, "
+                               "consonant_diacritic int")
+    rows = {r["row_id"] for r in S.to_submission(df, bare_id_prefix="Test_").collect()}
+    assert "Test_12_grapheme_root" in rows and "Test_3_vowel_diacritic" in rows and len(rows) == 6
