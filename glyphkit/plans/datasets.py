@@ -8,7 +8,7 @@ the job with it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glyphkit import HEADS
@@ -138,3 +138,24 @@ def read_dataset_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows per split and shard of a dataset written by ``build_image_dataset``."""
     return spark.read.parquet(f"{out_dir}/report")
 
+
+
+def split_class_balance(spark: SparkSession, root: str, split: float = 0.1, seed: int = 0) -> DataFrame:
+    """Per head and class: images in the 'train' and 'valid' parts of the exact per-shard split and
+    each part's class shares, showing what an unstratified split does to rare classes.  Images
+    without an agreed label for a head are left out of that head.  Counting is a partial aggregate
+    over (head, class, split), so a dominant class costs no more than any other."""
+    marked = D.train_valid_split(_train_ids(spark, root), split, seed)
+    labels = resolved_labels(TB.labels(spark, root), HEADS).drop("consistent")
+    joined = marked.join(labels, "image_id", "inner")
+    parts = F.array(*[F.struct(F.lit(h).alias("head"), F.col(h).alias("class")) for h in HEADS])
+    long = joined.select("split", F.explode(parts).alias("_p")).select("split", "_p.head", "_p.class") \
+        .where(F.col("class").isNotNull())
+    counts = long.groupBy("head", "class").agg(
+        F.count_if(F.col("split") == "train").alias("train_images"),
+        F.count_if(F.col("split") == "valid").alias("valid_images"))
+    per_head = Window.partitionBy("head")
+    return counts.select(
+        "head", F.col("class").cast("int"), F.col("train_images").cast("bigint"), F.col("valid_images").cast("bigint"),
+        (F.col("train_images") / F.sum("train_images").over(per_head)).alias("train_share"),
+        (F.col("valid_images") / F.sum("valid_images").over(per_head)).alias("valid_share"))

@@ -211,3 +211,21 @@ def test_hot_group_of_copies_keeps_one_verdict(spark):
     hot_reasons = [r["reason"] for r in got if r["image_id"] == "Train_1"]
     assert hot_reasons.count(None) == 1 and hot_reasons.count("duplicate") == 39
     assert {r["reason"] for r in got if r["image_id"] == "Train_2"} == {"conflict"}
+
+
+def test_split_class_balance_adds_up(spark, small):
+    rows = datasets.split_class_balance(spark, small).collect()
+    split = {(r["image_id"]): r["split"] for r in datasets.train_valid_split(spark, small).collect()}
+    labels = pq.read_table(os.path.join(small, "train_labels.parquet")).to_pylist()
+    roots: dict[str, set] = {}
+    for lab in labels:
+        roots.setdefault(lab["image_id"], set()).add(lab["grapheme_root"])
+    want = Counter()
+    for image_id, part in split.items():
+        if image_id in roots and len(roots[image_id]) == 1:
+            want[(next(iter(roots[image_id])), part)] += 1
+    for r in rows:
+        if r["head"] == "grapheme_root":
+            assert (r["train_images"], r["valid_images"]) == (want[(r["class"], "train")], want[(r["class"], "valid")])
+    for head in ("grapheme_root", "vowel_diacritic", "consonant_diacritic"):
+        assert abs(sum(r["train_share"] for r in rows if r["head"] == head) - 1) < 1e-9
