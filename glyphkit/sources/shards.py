@@ -25,18 +25,7 @@ from pyspark.sql import types as T
 
 from glyphkit.functions.arrowimg import stack_to_binary
 from glyphkit.schema import IMAGE_HEIGHT, IMAGE_WIDTH, PACKED_IMAGE_SCHEMA, pixel_columns, wide_image_schema
-
-
-def _filesystem(path: str):
-    """PyArrow filesystem and path for a local path, a ``file:`` URI or a remote URI."""
-    from urllib.parse import urlparse
-
-    from pyarrow import fs
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), urlparse(path).path
-    if "://" in path:
-        return fs.FileSystem.from_uri(path)
-    return fs.LocalFileSystem(), os.path.abspath(path)
+from glyphkit.sources.files import filesystem
 
 
 PART_SCHEMA = T.StructType([
@@ -52,8 +41,8 @@ def _row_groups(batches):
     for rb in batches:
         out: dict[str, list] = {name: [] for name in PART_SCHEMA.names}
         for path in rb.column(rb.schema.get_field_index("path")).to_pylist():
-            filesystem, local = _filesystem(path)
-            with filesystem.open_input_file(local) as handle:
+            storage, local = filesystem(path)
+            with storage.open_input_file(local) as handle:
                 meta = pq.ParquetFile(handle).metadata
             first = 0
             for g in range(meta.num_row_groups):
@@ -78,8 +67,8 @@ def _read_parts(batches, height: int, width: int, batch_rows: int):
     cols = ["image_id"] + pixel_columns(height, width)
     for rb in batches:
         for part in rb.to_pylist():
-            filesystem, local = _filesystem(part["file"])
-            with filesystem.open_input_file(local) as handle:
+            storage, local = filesystem(part["file"])
+            with storage.open_input_file(local) as handle:
                 position = part["first_row"]
                 for wide in pq.ParquetFile(handle).iter_batches(batch_size=batch_rows, row_groups=[part["row_group"]],
                                                                columns=cols):
