@@ -10,15 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glyphkit.llm.sql import ascii_lower, let, text_of
+from glyphkit.llm.sql import ascii_lower, bitmap, in_bitmap, let, text_of
 from glyphkit.session import ensure_checkpoint_dir
 
 #: Words of a window that counts as a passage, and of the runs that are hashed.
 WINDOW, GRAM = 10, 5
 #: What separates words, once A-Z are in lower case: all of ASCII but letters and digits.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: 64-bit cells of the bitmap that sorts out most fingerprints before the join: 128 kB, whatever the input.
-BITMAP_CELLS = 1 << 14
 
 
 def item_words(text: Column) -> Column:
@@ -43,26 +41,10 @@ def item_windows(items: DataFrame) -> DataFrame:
     return windows.distinct().withColumn("fingerprint", least)
 
 
-def _bitmap(fingerprints: DataFrame) -> Column:
-    """A constant array of ``BITMAP_CELLS`` cells in which the bit of each fingerprint is set."""
-    cell, bit = _place(F.col("fingerprint"))
-    cells = dict(fingerprints.groupBy(cell.alias("cell")).agg(F.bit_or(bit)).collect())
-    return F.split(F.lit(",".join(str(cells.get(k, 0)) for k in range(BITMAP_CELLS))), ",").cast("array<bigint>")
-
-
-def _place(fingerprint: Column) -> tuple[Column, Column]:
-    cell = F.shiftright(fingerprint, 6).bitwiseAND(F.lit(BITMAP_CELLS - 1)).cast("int")
-    return cell, F.call_function("shiftleft", F.lit(1).cast("long"), fingerprint.bitwiseAND(F.lit(63)).cast("int"))
-
-
-def _found(words: Column, bitmap: Column, n: int) -> Column:
-    """Fingerprints of a text that the bitmap knows, each with the words that windows around it cover."""
+def _found(words: Column, bits: Column, n: int) -> Column:
+    """Fingerprints of a text that the bitmap ``bits`` knows, each with the words that windows around it cover."""
     gram, reach = (GRAM, WINDOW - GRAM) if n == WINDOW else (n, 0)
 
-    def known(hashed: Column) -> Column:
-        cell, bit = _place(hashed)
-        return F.get(bitmap, cell).bitwiseAND(bit) != 0
-
     def least_nearby(hashes: Column, at: Column) -> Column:
         first, last = F.greatest(at - reach, F.lit(1)), F.least(at, F.size(hashes) - reach)
         return (first <= last) & F.exists(F.sequence(first, F.greatest(first, last)), lambda s:
@@ -75,7 +57,7 @@ def _found(words: Column, bitmap: Column, n: int) -> Column:
 
     def pick(hashes: Column) -> Column:
         places = F.when(F.size(hashes) > 0, F.sequence(F.lit(1), F.size(hashes))).otherwise(F.array().cast("array<int>"))
-        seen = F.filter(places, lambda at: known(hashes[at - 1]))
+        seen = F.filter(places, lambda at: in_bitmap(bits, hashes[at - 1]))
         return F.transform(F.filter(seen, lambda at: least_nearby(hashes, at)), lambda at: around(hashes, at))
 
     return let(_hashes(words, gram), pick)
@@ -93,10 +75,10 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     windows = item_windows(items).checkpoint()
     lengths = sorted(r.n for r in windows.select("n").distinct().collect())
-    bitmap = _bitmap(windows.select("fingerprint").distinct())
+    bits = bitmap(windows, F.col("fingerprint"))
 
     def summary(words: Column) -> Column:
-        found = [_found(words, bitmap, n) for n in lengths]
+        found = [_found(words, bits, n) for n in lengths]
         return F.struct(F.size(words).cast("long").alias("n_words"), (F.concat(*found) if found else F.array()).alias("found"))
 
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_code"), F.xxhash64("doc_id", "text").alias("key"),

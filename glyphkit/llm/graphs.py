@@ -20,12 +20,9 @@ def components(edges: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(edges.sparkSession)
     loops = edges.where("a = b").select(F.col("a").alias("node"), F.col("b").alias("root"))
     links = _distinct(edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")))
-    links, state = _settled(links)
-    while state[0]:
-        links, new = _settled(_small_star(_large_star(links)))
-        if new == state:
-            break
-        state = new
+    links = links.checkpoint()
+    while not _are_stars(links):
+        links = _small_star(_large_star(links)).checkpoint()
     nodes = links.select(F.col("u").alias("node"), F.col("v").alias("root"))
     roots = links.select(F.col("v").alias("node"), F.col("v").alias("root"))
     return nodes.unionByName(roots).unionByName(loops).groupBy("node").agg(F.min("root").alias("root"))
@@ -35,17 +32,18 @@ def _distinct(links: DataFrame) -> DataFrame:
     return links.groupBy("u", "v").agg(F.lit(1).alias("n")).select("u", "v")
 
 
-def _settled(links: DataFrame) -> tuple[DataFrame, tuple]:
-    """``links`` written out, and figures that change whenever the set of links does."""
-    links = links.checkpoint()
-    code = F.xxhash64("u", "v")
-    return links, tuple(links.agg(F.count("u"), F.sum(F.shiftright(code, 24)), F.bit_xor(code)).first())
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every larger end has one link only, and its smaller end has none to a node below it."""
+    ends = links.select(F.col("u").alias("node"), F.lit(1).alias("above")) \
+        .unionByName(links.select(F.col("v").alias("node"), F.lit(0).alias("above")).distinct())
+    counts = ends.groupBy("node").agg(F.count("above").alias("n"), F.sum("above").alias("above"))
+    return counts.where("above > 0 and n > 1").count() == 0
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
     least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return _distinct(both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")))
+    return both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

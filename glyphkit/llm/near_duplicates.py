@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 from glyphkit.llm.graphs import components
 from glyphkit.llm.hashing import mix, multipliers, shingle_sets, slices
+from glyphkit.llm.sql import bitmap, in_bitmap
 from glyphkit.session import fresh_dir, ship_package
 
 RING = 1 << 20
 #: Coordinates in a band, and the share of links at the threshold that the bands may miss.
 BAND_ROWS, MISSED = 6, 1e-6
 #: Texts and shingles of one candidate group that a task compares at once; larger groups are split into blocks.
-BLOCK, BLOCK_SHINGLES = 1000, 4_000_000
+BLOCK, BLOCK_SHINGLES = 5000, 4_000_000
 #: Texts of a split group that every block is compared with first.
 GUIDES = 20
 
@@ -130,14 +131,16 @@ def _links(coded: DataFrame, sets: DataFrame, words: int, percent: int) -> DataF
     def compared(rows: DataFrame) -> DataFrame:
         """Links among ``rows`` (``grp``, ``side``, ``part`` and a member's columns) of each ``grp``."""
         same = F.col("m.doc_id").eqNullSafe(F.col("t.doc_id")) & (F.col("m.code") == F.col("t.code"))
-        texts = rows.alias("m").join(coded.alias("t"), same).select("grp", "node", "side", "part", "text")
+        pair = F.xxhash64("doc_id", "code")
+        wanted = coded.where(in_bitmap(bitmap(rows, pair), pair))
+        texts = rows.alias("m").join(wanted.alias("t"), same).select("grp", "node", "side", "part", "text")
         tasks = int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return texts.repartition(tasks, "grp").sortWithinPartitions("grp").mapInArrow(_verified(words, percent), "a long, b long")
 
     def in_block(rows: DataFrame) -> DataFrame:
         return rows.select(F.xxhash64("root", "own").alias("grp"), F.lit(0).alias("side"), F.col("node").alias("part"), "node", "doc_id", "code")
 
-    if split.isEmpty():
+    if split.count() == 0:
         return compared(in_block(members))
     first = F.row_number().over(Window.partitionBy("root").orderBy("node"))
     guides = split.withColumn("place", first).where(F.col("place") <= GUIDES) \

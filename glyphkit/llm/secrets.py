@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glyphkit.llm.sql import let, text_of
+from glyphkit.llm.sql import bitmap, in_bitmap, let, text_of
+from glyphkit.session import ensure_checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -105,6 +106,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, keep: list[st
     Null and empty texts have no spans; repeated rows get equal results.  ``keep`` names the columns of
     ``docs`` to return in place of ``doc_id``.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     queries = {rank: trigram_query(rule.pattern) for rank, rule in enumerate(rules)}
     kept = F.struct(*[F.col(c) for c in keep or ["doc_id"]]).alias("kept")
     rows = docs.select(kept, F.xxhash64("doc_id", "text").alias("key"), text_of().alias("text"))
@@ -121,7 +123,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, keep: list[st
     indexed = [k for k, query in queries.items() if query]
     if indexed:
         texts = rows.select("key", "text")
-        searched = texts.join(_candidates(texts, queries), "key") \
+        asked = _candidates(texts, queries).checkpoint()
+        searched = texts.where(in_bitmap(bitmap(asked, F.col("key")), F.col("key"))).join(asked, "key") \
             .select("key", all_spans(F.col("text"), indexed, F.col("ranks")).alias("more")) \
             .where(F.size("more") > 0).dropDuplicates(["key"])
         scanned = scanned.join(searched, "key", "left") \

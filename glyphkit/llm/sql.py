@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 #: A word is a run of anything but space, tab, line feed, vertical tab, form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: 64-bit cells of a bitmap: 32 kB.
+BITMAP_CELLS = 1 << 12
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
@@ -28,6 +31,25 @@ def ascii_lower(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
+def _place(code: Column) -> tuple[Column, Column]:
+    cell = F.shiftright(code, 6).bitwiseAND(F.lit(BITMAP_CELLS - 1)).cast("int")
+    return cell, F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(F.lit(63)).cast("int"))
+
+
+def bitmap(rows: DataFrame, code: Column) -> Column:
+    """A constant array of ``BITMAP_CELLS`` cells in which the bit of each 64-bit ``code`` of ``rows`` is set.
+    It sorts out most other rows before a join; its size is the same for any input."""
+    cell, bit = _place(code)
+    cells = dict(rows.groupBy(cell.alias("cell")).agg(F.bit_or(bit)).collect())
+    return F.split(F.lit(",".join(str(cells.get(k, 0)) for k in range(BITMAP_CELLS))), ",").cast("array<bigint>")
+
+
+def in_bitmap(bits: Column, code: Column) -> Column:
+    """False only if ``code`` was not among the codes of the bitmap."""
+    cell, bit = _place(code)
+    return F.get(bits, cell).bitwiseAND(bit) != 0
+
+
 def running_total(rows: DataFrame, by: list[str], order: list[str], value: str, name: str) -> DataFrame:
     """Add the total of ``value`` up to and including each row within its ``by`` group under ``order``.
 
