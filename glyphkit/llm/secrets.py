@@ -148,8 +148,8 @@ def _candidates(texts: DataFrame, queries: dict[int, list[frozenset[str]]]) -> D
 def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by its kind in brackets; overlapping secrets are
     replaced as one.  ``n_chars``, where there is such a column, follows the new text."""
-    found = find_secrets(docs, rules, docs.columns)
-    text = F.col("text")
+    found = find_secrets(docs.select("doc_id", "text", F.struct("*").alias("row")), rules, ["row"])
+    text = F.col("row.text")
 
     def cut(done: Column, span: Column) -> Column:
         gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
@@ -159,8 +159,7 @@ def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
     masked = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
                          lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
-    new = {"text": F.when(F.size("spans") > 0, masked).otherwise(text)}
-    out = found.withColumns(new)
+    row = F.col("row").withField("text", masked)
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return out.select(*docs.columns)
+        row = row.withField("n_chars", F.length(masked).cast("long"))
+    return found.select(F.when(F.size("spans") > 0, row).otherwise(F.col("row")).alias("row")).select("row.*")
