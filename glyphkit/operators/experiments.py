@@ -242,25 +242,35 @@ def option_lists(options: DataFrame) -> DataFrame:
     return options.select("search", "grp", "name", opts.alias("options"), presets.alias("presets"))
 
 
+#: Trials whose numbers are listed in one row while a grid is expanded.
+TRIAL_BLOCK = 10_000
+
+
 def expand_grid(options: DataFrame) -> DataFrame:
     """Distinct trials per search: the Cartesian product of every parameter's options, with each
     chosen preset merged in and options set explicitly in the search winning over preset keys.
 
-    A search's option lists are configuration (a handful of rows), gathered per search and expanded
-    with array functions.
+    A search's option lists are configuration (a handful of rows) and gathered per search.  Its trials are
+    numbered; each number is a row of its own, from which the trial's options follow.
     """
     lists = option_lists(options)
     per_search = lists.groupBy("search").agg(
         F.collect_list(F.struct("name", "options", "presets")).alias("params"))
     empty = F.create_map().cast(T.MapType(T.StringType(), T.StringType()))
 
-    def extend(acc, p):
-        return F.flatten(F.transform(acc, lambda m: F.transform(
-            p["options"], lambda o: F.map_concat(m, F.create_map(p["name"], o)))))
+    def combinations(params):
+        return F.aggregate(params, F.lit(1).cast("long"), lambda n, p: n * F.size(p["options"]))
+
+    def chosen_options(number):
+        return F.map_from_entries(F.transform(F.col("params"), lambda p, i: F.struct(p["name"], F.get(p["options"], F.pmod(
+            F.floor(number / combinations(F.slice(F.col("params"), 1, i))), F.size(p["options"])).cast("int")))))
 
-    product = F.aggregate(F.col("params"), F.array(empty), extend)
+    numbered = per_search.withColumn("_n", combinations(F.col("params"))).where(F.col("_n") > 0) \
+        .withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / TRIAL_BLOCK)))) \
+        .withColumn("_number", F.explode(F.sequence(F.col("_block") * TRIAL_BLOCK, F.least(
+            F.col("_n"), (F.col("_block") + 1) * TRIAL_BLOCK) - 1)))
     explicit = F.transform(F.col("params"), lambda p: p["name"])
-    trials = per_search.select("search", "params", explicit.alias("_explicit"), F.explode(product).alias("_t"))
+    trials = numbered.select("search", "params", explicit.alias("_explicit"), chosen_options(F.col("_number")).alias("_t"))
 
     def preset_for(p):
         chosen = F.element_at(F.coalesce(p["presets"], F.create_map().cast(

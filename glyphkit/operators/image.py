@@ -7,11 +7,14 @@ deduplicate before calling these: Spark cannot push predicates through ``mapInAr
 
 from __future__ import annotations
 
+import math
+
 from dataclasses import dataclass
 from typing import Callable
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -293,23 +296,24 @@ def augment_affine(df: DataFrame, copies: int = 2, seed: int = 0, zoom: float =
 
 
 GRAM_SCHEMA = T.StructType([T.StructField("i", T.IntegerType()), T.StructField("gram", T.ArrayType(T.DoubleType())),
-                            T.StructField("total", T.DoubleType()), T.StructField("n", T.LongType())])
+                            T.StructField("total", T.DoubleType()), T.StructField("n", T.LongType()),
+                            T.StructField("part", T.IntegerType())])
 
 
-def zca_fit(images: DataFrame, eps: float = 1e-6, max_dim: int = 2048) -> tuple[np.ndarray, np.ndarray]:
+def zca_fit(images: DataFrame, eps: float = 1e-6) -> tuple[np.ndarray, np.ndarray]:
     """Mean and ZCA whitening matrix of images (bytes, all of one shape) scaled to [0, 1].
 
-    Each task merges its Arrow batches into one count, sum vector and Gram matrix and emits the
-    Gram matrix as d rows; rows are summed per index across tasks by a grouped aggregate, so no task
-    holds more than one partial matrix and the driver receives only the d x d result.  ``max_dim``
-    bounds d (pool or crop images first to stay below it).
+    The images are read by as many tasks as the cluster runs at a time.  Each merges what it reads into
+    one count, sum vector and Gram matrix of d x d values and emits the matrix as d rows.  Rows are summed
+    per index in two stages, so a task receives about the square root of the number of partial rows.
+    Memory per task, and on the driver, which computes the matrix, is that of a few d x d matrices.
     """
     first = images.select("height", "width").where(F.col("height").isNotNull()).first()
     if first is None:
         raise ValueError("no image to fit on")
     d = int(first["height"]) * int(first["width"])
-    if d > max_dim:
-        raise ValueError(f"{d} pixels per image exceed max_dim={max_dim}; reduce the images first")
+    tasks = images.sparkSession.sparkContext.defaultParallelism
+    parts = math.isqrt(tasks - 1) + 1
 
     def partials(batches):
         from glyphkit.functions.arrowimg import binary_values
@@ -326,14 +330,16 @@ def zca_fit(images: DataFrame, eps: float = 1e-6, max_dim: int = 2048) -> tuple[
         if n:
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.arange(d, dtype=np.int32)), pa.array(list(gram), pa.list_(pa.float64())),
-                pa.array(sums), pa.array(np.full(d, n, dtype=np.int64))], names=GRAM_SCHEMA.names)
+                pa.array(sums), pa.array(np.full(d, n, dtype=np.int64)),
+                pa.array(np.full(d, TaskContext.get().partitionId() % parts, dtype=np.int32))], names=GRAM_SCHEMA.names)
 
     def merge(pdf):
         import pandas as pd
-        return pd.DataFrame({"i": [int(pdf["i"].iloc[0])], "gram": [np.sum(np.stack(pdf["gram"].to_numpy()), axis=0)],
-                             "total": [float(pdf["total"].sum())], "n": [int(pdf["n"].sum())]})
+        return pd.DataFrame({"i": [int(pdf["i"].iloc[0])], "gram": [sum(pdf["gram"])],
+                             "total": [float(pdf["total"].sum())], "n": [int(pdf["n"].sum())], "part": [int(pdf["part"].iloc[0])]})
 
-    merged = images.select("pixels").mapInArrow(partials, GRAM_SCHEMA).groupBy("i").applyInPandas(merge, GRAM_SCHEMA)
+    merged = images.select("pixels").coalesce(tasks).mapInArrow(partials, GRAM_SCHEMA) \
+        .groupBy("i", "part").applyInPandas(merge, GRAM_SCHEMA).groupBy("i").applyInPandas(merge, GRAM_SCHEMA)
     rows = sorted(merged.collect(), key=lambda r: r["i"])
     n = rows[0]["n"]
     gram = np.array([r["gram"] for r in rows])

@@ -24,7 +24,7 @@ def clean_scores(scores: DataFrame, heads=HEADS) -> DataFrame:
     """One row per (model, image_id) whose stored rows are all identical."""
     row = F.struct(*[F.col(h) for h in heads])
     g = scores.groupBy("model", "image_id").agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    same = F.to_json(F.col("_lo")) == F.to_json(F.col("_hi"))
+    same = F.col("_lo").eqNullSafe(F.col("_hi"))
     return g.where(same).select("model", "image_id", *[F.col(f"_lo.{h}").alias(h) for h in heads])
 
 

@@ -12,6 +12,8 @@ after the images were reduced to small values wherever the job allows it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -253,7 +255,8 @@ def image_ingest_with_quarantine(spark: SparkSession, root: str, out_dir: str |
 def export_images(spark: SparkSession, root: str, out_dir: str | None = None, force: bool = False,
                   only: tuple[str, ...] | None = None) -> DataFrame:
     """Write every distinct train and test image, after the standard preparation (bytes), as
-    ``<out_dir>/<split>/<image_id>.png`` and return the manifest (also written as a table).
+    ``<out_dir>/png/<split>/<image_id>.png`` and return the manifest of this run, which is also
+    written as a table of its own below ``<out_dir>/manifest``.
 
     Images are prepared first (a narrow pass), so only the 19 x 32 results are shuffled to collapse
     repeats.  Ids with a null-pixel copy or with differing copies are 'bad'; files already present
@@ -269,8 +272,9 @@ def export_images(spark: SparkSession, root: str, out_dir: str | None = None, fo
     prepared = I.apply_steps(images.select("split", "image_id", "fingerprint", "height", "width", "pixels"),
                              I.standard_steps(normalize_out=False))
     grouped = I.image_status(prepared).withColumn("ok", F.col("status") == "ok")
-    manifest = write_pngs(spark, grouped.select("split", "image_id", "ok", "height", "width", "pixels"),
+    manifest = write_pngs(grouped.select("split", "image_id", "ok", "height", "width", "pixels"),
                           f"{out_dir}/png", force=force)
-    manifest.write.mode("errorifexists").parquet(f"{out_dir}/manifest")
-    return spark.read.parquet(f"{out_dir}/manifest").select(
+    stored = f"{out_dir}/manifest/run-{uuid.uuid4().hex}"
+    manifest.write.parquet(stored)
+    return spark.read.parquet(stored).select(
         "split", "image_id", "path", "status", "height", "width", "pixel_sum")

@@ -7,6 +7,9 @@ views under their names); the tests compare the job with it.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,9 +166,13 @@ FROM ({TO_SUBMISSION_SQL})
 
 def score_and_submit(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write one submission CSV (header ``row_id,target``, rows in natural order) per model under
-    ``<out_dir>/model=<name>/`` and return the ranked rows."""
+    ``<out_dir>/model=<name>/`` and return the ranked rows.  An image with any null score array has
+    no target for any head."""
     out_dir = out_dir or fresh_dir(spark, "submissions")
-    ranked = S.natural_order(_submission_rows(spark, root))
+    scores = _test_rows(_clean(spark, root))
+    present = reduce(and_, (F.col(h).isNotNull() for h in HEADS))
+    whole = scores.select("model", "image_id", *[F.when(present, F.col(h)).alias(h) for h in HEADS])
+    ranked = S.natural_order(S.to_submission(S.decode_argmax(whole)))
     ranked.select("model", "rank", "row_id", "target").write.mode("errorifexists").parquet(f"{out_dir}/ranked")
     stored = spark.read.parquet(f"{out_dir}/ranked")
     write_submissions_per_model(stored, f"{out_dir}/csv")
@@ -173,8 +180,11 @@ def score_and_submit(spark: SparkSession, root: str, out_dir: str | None = None)
 
 
 SCORE_AND_SUBMIT_SQL = f"""
-SELECT n.model, n.rank, n.row_id, t.target
-FROM ({NATURAL_ORDER_SQL}) n JOIN ({TO_SUBMISSION_SQL}) t ON n.model = t.model AND n.row_id = t.row_id
+WITH t AS (SELECT *, regexp_extract(row_id, '^(Test_[^_]*)', 1) AS image_id FROM ({TO_SUBMISSION_SQL})),
+partly AS (SELECT model, image_id FROM t GROUP BY ALL HAVING count(target) < 3)
+SELECT n.model, n.rank, n.row_id, CASE WHEN p.model IS NULL THEN t.target END AS target
+FROM ({NATURAL_ORDER_SQL}) n JOIN t ON n.model = t.model AND n.row_id = t.row_id
+LEFT JOIN partly p ON p.model = t.model AND p.image_id = t.image_id
 """
 
 
@@ -185,8 +195,8 @@ def write_submission(spark: SparkSession, root: str, out_dir: str | None = None,
     out_dir = out_dir or fresh_dir(spark, "submission")
     present = F.col("grapheme_root").isNotNull() & F.col("vowel_diacritic").isNotNull() \
         & F.col("consonant_diacritic").isNotNull()
-    scores = _test_rows(TB.scores(spark, root).where((F.col("model") == model) & present)).distinct()
-    rows = S.to_submission(S.decode_argmax(scores)).select("model", "row_id", "target").distinct()
+    scores = _test_rows(S.clean_scores(TB.scores(spark, root).where(F.col("model") == model))).where(present)
+    rows = S.to_submission(S.decode_argmax(scores)).select("model", "row_id", "target")
     ranked = S.natural_order(rows, by=["model"])
     write_csv(ranked, f"{out_dir}/csv")
     back = read_submission(spark, f"{out_dir}/csv")
@@ -194,7 +204,7 @@ def write_submission(spark: SparkSession, root: str, out_dir: str | None = None,
 
 
 WRITE_SUBMISSION_SQL = f"""
-WITH s AS (SELECT DISTINCT * FROM head_scores
+WITH s AS (SELECT * FROM ({CLEAN_SCORES_SQL})
            WHERE model = '{SUBMISSION_MODEL}' AND image_id LIKE 'Test\\_%' ESCAPE '\\'
              AND grapheme_root IS NOT NULL AND vowel_diacritic IS NOT NULL AND consonant_diacritic IS NOT NULL),
 d AS (SELECT image_id, {_argmax_sql("grapheme_root")} AS grapheme_root, {_argmax_sql("vowel_diacritic")} AS vowel_diacritic,

@@ -23,19 +23,20 @@ def packed(spark: SparkSession, root: str, tables=IMAGE_TABLES) -> DataFrame:
     train_image_data_k, 0 for test files)."""
     ship_package(spark)
     df = read_packed_images(spark, paths(root, tables))
-    name = F.regexp_extract(F.col("file"), r"([^/]*)$", 1)
-    num = F.regexp_extract(name, r"_(\d+)\.parquet$", 1)
-    test = name.startswith("test")
-    return (df.withColumn("split", F.when(test, "test").otherwise("train"))
-            .withColumn("shard", F.when(test | (num == ""), F.lit(0)).otherwise(num.cast("int"))))
+    return _placed(df)
+
+
+def _placed(df: DataFrame) -> DataFrame:
+    test = is_test_file(F.col("file"))
+    return df.withColumn("split", F.when(test, "test").otherwise("train")) \
+        .withColumn("shard", F.when(test, F.lit(0)).otherwise(shard_number(F.col("file"))))
 
 
 def image_ids(spark: SparkSession, root: str, tables=IMAGE_TABLES) -> DataFrame:
     """``(file, row_index, image_id, split, shard)`` of every stored row; pixel columns stay unread."""
     ship_package(spark)
     df = read_image_ids(spark, paths(root, tables))
-    return df.withColumn("split", F.when(is_test_file("file"), "test").otherwise("train")) \
-        .withColumn("shard", F.when(is_test_file("file"), F.lit(0)).otherwise(shard_number("file")))
+    return _placed(df)
 
 
 def labels(spark: SparkSession, root: str) -> DataFrame:

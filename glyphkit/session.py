@@ -14,14 +14,16 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 SHIPPED_KEY = "spark.glyphkit.shipped"
 
 
-def build_session(app: str = "glyphkit", master: str | None = None, shuffle_partitions: int = 8,
+def build_session(app: str = "glyphkit", master: str | None = None, shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: AQE on, UTC, Arrow batches sized for images."""
+    """A session with the settings the jobs assume: AQE on, UTC, Arrow batches sized for images.
+
+    What ``spark-submit --conf`` or the cluster's defaults set stays as it is, ``extra`` excepted.
+    ``shuffle_partitions`` is left to them unless given; local sessions start with 8."""
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
     conf = {
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -38,10 +40,18 @@ def build_session(app: str = "glyphkit", master: str | None = None, shuffle_part
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    conf.update(extra or {})
-    for key, value in conf.items():
+    at_start = {key: conf.pop(key) for key in ("spark.ui.enabled", "spark.ui.showConsoleProgress")}
+    if shuffle_partitions is not None:
+        at_start["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    for key, value in {**at_start, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
+    given = spark.sparkContext.getConf()
+    if spark.sparkContext.master.startswith("local"):
+        conf["spark.sql.shuffle.partitions"] = "8"
+    for key, value in conf.items():
+        if not given.contains(key) and key not in (extra or {}) and key not in at_start:
+            spark.conf.set(key, value)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 

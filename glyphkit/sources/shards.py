@@ -16,10 +16,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +28,6 @@ from glyphkit.functions.arrowimg import stack_to_binary
 from glyphkit.schema import IMAGE_HEIGHT, IMAGE_WIDTH, PACKED_IMAGE_SCHEMA, pixel_columns, wide_image_schema
 from glyphkit.sources.files import filesystem
 
-
 PART_SCHEMA = T.StructType([
     T.StructField("file", T.StringType(), False), T.StructField("row_group", T.IntegerType(), False),
     T.StructField("first_row", T.LongType(), False), T.StructField("num_rows", T.LongType(), False),
@@ -131,44 +131,49 @@ def read_packed_images(spark: SparkSession, paths: list[str] | str, height: int
                        width: int = IMAGE_WIDTH, batch_rows: int = 2048) -> DataFrame:
     """Packed images of every row of the matching shard files, repeats and nulls kept.
 
-    Columns: file, row_index (0-based position in the file), image_id, height, width, pixels (null
+    Columns: file, row_index (0-based position in the table), image_id, height, width, pixels (null
     when any pixel is null), fingerprint.  Files are listed by Spark, footers are read in tasks, and
     each row group is read and packed by one task with PyArrow.
     """
     files = list_files(spark, paths)
-    return read_parts(row_group_parts(files, part_count(spark, files)), height, width, batch_rows)
+    groups = files.select("path").mapInArrow(_row_groups, PART_SCHEMA)
+    placed = groups.withColumn("first_row", rows_before(groups, ["file", "row_group"]))
+    return read_parts(placed.repartition(part_count(spark, files)), height, width, batch_rows)
+
 
+def table_name(path: Column) -> Column:
+    """The table that a file belongs to: the ``<table>.parquet`` in its path, be it the file itself or
+    the folder of its part files."""
+    return F.regexp_extract(path, r"^.*?([^/]+\.parquet)(?:/|$)", 1)
 
-def pack_wide(df: DataFrame, height: int = IMAGE_HEIGHT, width: int = IMAGE_WIDTH) -> DataFrame:
-    """Pack wide rows (``image_id`` and the pixel columns, plus any other columns, which pass
-    through) into ``height``, ``width``, ``pixels`` and ``fingerprint`` inside each task.
 
-    Works on batch and streaming DataFrames alike; pixel columns are taken by number."""
-    cols = pixel_columns(height, width)
-    others = [c for c in df.columns if c not in cols and c != "image_id"]
-    kept = [f for f in df.schema.fields if f.name in others]
-    schema = T.StructType(kept + [f for f in PACKED_IMAGE_SCHEMA.fields if f.name in
-                                  ("image_id", "height", "width", "pixels", "fingerprint")])
+def shard_number(path: Column) -> Column:
+    """The number k of a ``..._k.parquet`` table, or 0 when the name has none."""
+    num = F.regexp_extract(table_name(path), r"_(\d+)\.parquet$", 1)
+    return F.when(num == "", F.lit(0)).otherwise(num.cast("int"))
 
-    def run(batches):
-        for rb in batches:
-            wide = rb.select(["image_id"] + cols)
-            packed = pack_batch(wide, "", 0, height, width)
-            arrays = [rb.column(c) for c in others]
-            arrays += [packed.column(n) for n in ("image_id", "height", "width", "pixels", "fingerprint")]
-            yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
 
-    return df.select(*others, "image_id", *cols).mapInArrow(run, schema)
+def is_test_file(path: Column) -> Column:
+    return table_name(path).startswith("test")
 
 
-def shard_number(file_col: str = "file"):
-    """The number k of a ``..._k.parquet`` file name, or 0 when the name has none."""
-    num = F.regexp_extract(F.col(file_col), r"_(\d+)\.parquet$", 1)
-    return F.when(num == "", F.lit(0)).otherwise(num.cast("int"))
+def rows_before(counts: DataFrame, order: list[str]) -> Column:
+    """Rows of the same table before each row of ``counts`` (``file``, ``num_rows``) in ``order``."""
+    earlier = Window.partitionBy(table_name(F.col("file"))).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum("num_rows").over(earlier), F.lit(0)).cast("long")
 
 
-def is_test_file(file_col: str = "file"):
-    return F.regexp_extract(F.col(file_col), r"([^/]*)$", 1).startswith("test")
+def with_positions(df: DataFrame, tables: int) -> DataFrame:
+    """Add ``file`` (the table's name) and ``row_index``, the row's place in its whole table.
+
+    Spark numbers rows per file.  When ``df`` reads more files than ``tables``, the row counts of each
+    table's earlier part files are added; they come from file metadata alone."""
+    placed = df.withColumn("_path", F.col("_metadata.file_path")).withColumn("row_index", F.col("_metadata.row_index"))
+    if len(df.inputFiles()) > tables:
+        counts = df.select(F.col("_metadata.file_path").alias("file")).groupBy("file").agg(F.count(F.lit(1)).alias("num_rows"))
+        before = counts.select(F.col("file").alias("_path"), rows_before(counts, ["file"]).alias("_before"))
+        placed = placed.join(before, "_path").withColumn("row_index", F.col("row_index") + F.col("_before"))
+    return placed.withColumn("file", table_name(F.col("_path")))
 
 
 def scan_shards(spark: SparkSession, pattern: str, height: int = IMAGE_HEIGHT, width: int = IMAGE_WIDTH) -> DataFrame:
@@ -178,20 +183,11 @@ def scan_shards(spark: SparkSession, pattern: str, height: int = IMAGE_HEIGHT, w
     raises an error.
     """
     df = spark.read.schema(wide_image_schema(height, width)).parquet(pattern)
-    return df.select(
-        shard_number_expr(F.col("_metadata.file_name")).alias("shard"),
-        F.col("_metadata.row_index").alias("row_index"),
-        *[F.col(c) for c in df.columns])
-
-
-def shard_number_expr(name):
-    num = F.regexp_extract(name, r"_(\d+)\.parquet$", 1)
-    return F.when(num == "", F.lit(0)).otherwise(num.cast("int"))
+    tables = len({os.path.basename(re.sub(r"(\.parquet)/.*", r"\1", path)) for path in df.inputFiles()})
+    return with_positions(df, tables).select(shard_number(F.col("file")).alias("shard"), "row_index", *df.columns)
 
 
 def read_image_ids(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Only ``image_id`` of every stored row, with its file name and position: column pruning keeps
-    the pixel columns unread."""
-    df = spark.read.parquet(*paths)
-    return df.select(F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row_index"),
-                     F.col("image_id"))
+    """Only ``image_id`` of every stored row, with its table and position: column pruning keeps the
+    pixel columns unread."""
+    return with_positions(spark.read.parquet(*paths), len(paths)).select("file", "row_index", "image_id")

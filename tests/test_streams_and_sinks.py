@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from glyphkit.functions.png import decode_grey
 from glyphkit.plans import images, scores
 from glyphkit.schema import LABEL_SCHEMA
-from glyphkit.sources.shards import read_packed_images, shard_number_expr
+from glyphkit.sources.shards import read_packed_images, shard_number
 from glyphkit.streaming.shards import prepared_labelled, resolve, run_shard_stream
 from glyphkit.streaming.submissions import run_submission_stream
 
@@ -38,7 +38,7 @@ def test_shard_stream_restart_reads_only_new_files(spark, small, tmp_path):
     run_shard_stream(spark, str(source), labels, str(out / "table"), str(out / "cp"))
     streamed = spark.read.parquet(str(out / "table"))
     packed = read_packed_images(spark, [os.path.join(small, n) for n in SHARDS])
-    batch = prepared_labelled(packed.withColumn("shard", shard_number_expr(F.col("file"))),
+    batch = prepared_labelled(packed.withColumn("shard", shard_number(F.col("file"))),
                               resolve(spark.read.schema(LABEL_SCHEMA).parquet(labels)))
     assert rows_of(streamed.select(*batch.columns)) == rows_of(batch)
     stored = sum(pq.read_metadata(os.path.join(small, n)).num_rows for n in SHARDS)
@@ -73,16 +73,15 @@ def test_export_writes_pngs_and_skips_them_on_rerun(spark, tiny, tmp_path):
             img = decode_grey(open(r["path"], "rb").read())
             assert img.shape == (19, 32) and img.tobytes() == prepared[image_id]
             assert r["pixel_sum"] == int(img.astype(np.int64).sum())
-    from glyphkit.sources.export import export_images as write_pngs
-    rows = spark.createDataFrame([(r["path"].split("/")[-2], i, r["status"] == "written", r["height"], r["width"],
-                                   prepared.get(i)) for i, r in first.items()],
-                                 "split string, image_id string, ok boolean, height int, width int, pixels binary")
-    folder = os.path.dirname(os.path.dirname(next(r["path"] for r in first.values())))
-    rerun = {r["image_id"]: r for r in write_pngs(spark, rows, folder).collect()}
+    rerun = {r["image_id"]: r for r in images.export_images(spark, tiny, out_dir=out + "/a").collect()}
     for image_id, r in first.items():
-        if r["status"] == "written":
-            assert rerun[image_id]["status"] == "skipped"
-            assert rerun[image_id]["pixel_sum"] == r["pixel_sum"]
+        assert rerun[image_id]["status"] == {"written": "skipped"}.get(r["status"], r["status"])
+        assert rerun[image_id]["pixel_sum"] == r["pixel_sum"]
+    gone = [r for r in first.values() if r["status"] == "written"][::3]
+    for r in gone:
+        os.remove(r["path"])
+    third = {r["image_id"]: r["status"] for r in images.export_images(spark, tiny, out_dir=out + "/a").collect()}
+    assert {i for i, status in third.items() if status == "written"} == {r["image_id"] for r in gone}
 
 
 def test_submission_file_is_in_natural_order(spark, small, tmp_path):
