@@ -312,3 +312,44 @@ def pending_trials(keys: DataFrame, logs: DataFrame, force: bool = False) -> Dat
     done = logs.select(F.regexp_extract(F.col("path"), r"([^/]*)$", 1).alias("_file")).distinct()
     wanted = keys.withColumn("_file", F.concat(F.col("key"), F.lit("-submission.log")))
     return wanted.join(done, "_file", "left_anti").select("search", "key")
+
+
+def patience_replay(merged: DataFrame, patiences=(0, 1, 2, 3, 4, 5, 6, 8, 16, 32)) -> DataFrame:
+    """What early stopping would have done to each run: one row per run and patience.
+
+    Training stops at the first epoch that ends a row of ``patience`` epochs without a new lowest
+    ``val_loss`` (0 acts like 1).  NaN is never a new lowest.  Epochs without ``val_loss`` do not count, and
+    runs that never have a number as ``val_loss`` give no rows.
+    """
+    run = Window.partitionBy("run_id").orderBy("epoch")
+    so_far, earlier = run.rowsBetween(Window.unboundedPreceding, 0), run.rowsBetween(Window.unboundedPreceding, -1)
+    number = F.when(~F.isnan("val_loss"), F.col("val_loss"))
+    rows = merged.where(F.col("val_loss").isNotNull()).select("run_id", "epoch", number.alias("loss")) \
+        .withColumn("place", F.row_number().over(run)).withColumn("best", F.min("loss").over(so_far)) \
+        .withColumn("before", F.min("loss").over(earlier)) \
+        .withColumn("better", F.coalesce(F.col("loss") < F.coalesce("before", F.lit(float("inf"))), F.lit(False)))
+    since = F.col("place") - F.coalesce(F.max(F.when(F.col("better"), F.col("place"))).over(so_far), F.lit(0))
+    tried = rows.withColumn("since", since).withColumn("patience", F.explode(F.array(*map(F.lit, patiences))))
+    state = F.struct("epoch", "place", "best")
+    stops = (~F.col("better")) & (F.col("since") >= F.greatest("patience", F.lit(1)))
+    runs = tried.groupBy("run_id", "patience").agg(
+        F.min(F.when(stops, state)).alias("stop"), F.max(state).alias("last"), F.min("loss").alias("lowest")).where(F.col("lowest").isNotNull())
+    end = F.coalesce("stop", "last")
+    return runs.select("run_id", "patience", F.col("stop").isNotNull().alias("stopped"), end["epoch"].cast("int").alias("stop_epoch"),
+                       end["best"].alias("best_loss"), (end["best"] - F.col("lowest")).alias("loss_cost"),
+                       (F.col("last.place") - end["place"]).cast("int").alias("epochs_saved"))
+
+
+def parameter_effects(runs: DataFrame) -> DataFrame:
+    """Per search and parameter, its values ranked by the median ``val_loss`` of the runs that have them.
+
+    ``runs`` has ``search``, ``stem`` (the dash-joined name=value pairs), ``val_loss`` and ``epochs``.  Runs
+    without a number as ``val_loss`` are left out.
+    """
+    good = runs.where(F.col("val_loss").isNotNull() & ~F.isnan("val_loss")).withColumn("file", F.concat("stem", F.lit(".log")))
+    pairs = good.select("search", "val_loss", "epochs", F.explode(F.map_entries(params_map("file"))).alias("p")) \
+        .select("search", F.regexp_replace("p.key", "^~", "").alias("name"), F.col("p.value").alias("value"), "val_loss", "epochs")
+    values = pairs.groupBy("search", "name", "value").agg(
+        F.count("val_loss").alias("runs"), F.min("val_loss").alias("best_loss"), F.median("val_loss").alias("median_loss"),
+        F.avg("epochs").alias("mean_epochs"))
+    return values.withColumn("rank", F.row_number().over(Window.partitionBy("search", "name").orderBy("median_loss", "value")))

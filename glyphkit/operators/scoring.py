@@ -18,6 +18,8 @@ from glyphkit.operators.labels import resolved_labels
 # Heads in the order their rows appear in a submission.
 SUBMISSION_HEADS = ("consonant_diacritic", "grapheme_root", "vowel_diacritic")
 PROBABILITY_FLOOR = 1e-7
+# How much each head's recall counts in the score of a submission.
+RECALL_WEIGHTS = {"grapheme_root": 2.0, "vowel_diacritic": 1.0, "consonant_diacritic": 1.0}
 
 
 def clean_scores(scores: DataFrame, heads=HEADS) -> DataFrame:
@@ -132,3 +134,36 @@ def confusion_counts(scores: DataFrame, labels: DataFrame, heads=HEADS) -> DataF
     return counts.select("model", "head", F.col("label").cast("int"), F.col("predicted").cast("int"),
                          F.col("images").cast("bigint"),
                          (F.col("images") / F.sum("images").over(per_label)).alias("share"))
+
+
+def class_recall(scores: DataFrame, labels: DataFrame, weights: dict[str, float] = RECALL_WEIGHTS) -> DataFrame:
+    """Models ranked by the mean recall over classes, each head counting by its weight.
+
+    ``scores`` has one row per model and image, ``labels`` one per image with a class for every head.  Only
+    images with all arrays and all classes count.  A rare class weighs as much as a common one.
+    """
+    heads = list(weights)
+    whole = scores.dropna(subset=heads).select("model", "image_id", *[argmax(h).alias(f"_{h}") for h in heads])
+    pairs = F.array(*[F.struct(F.lit(h).alias("head"), F.col(h).alias("class"), (F.col(h) == F.col(f"_{h}")).alias("hit")) for h in heads])
+    rows = whole.join(labels.dropna(subset=heads), "image_id").select("model", F.inline(pairs))
+    classes = rows.groupBy("model", "head", "class").agg(F.count("hit").alias("n"), F.avg(F.col("hit").cast("double")).alias("recall"))
+    columns = [F.avg(F.when(F.col("head") == h, F.col("recall"))).alias(f"{h}_recall") for h in heads]
+    images = F.sum(F.when(F.col("head") == heads[0], F.col("n"))).alias("images")
+    score = sum(F.col(f"{h}_recall") * w for h, w in weights.items()) / sum(weights.values())
+    ranked = classes.groupBy("model").agg(images, *columns).withColumn("score", score)
+    rank = F.row_number().over(Window.orderBy(F.desc("score"), "model"))  # one row per model
+    return ranked.select("model", rank.alias("rank"), "images", *[f"{h}_recall" for h in heads], "score")
+
+
+def blend_models(scores: DataFrame, heads=HEADS) -> DataFrame:
+    """Per image and head the class with the highest probability on average over the models that scored
+    it, the lowest one of equals: ``(image_id, head, target, models)``, with null if no model did."""
+    arrays = F.array(*[F.struct(F.lit(h).alias("head"), F.col(h).cast("array<double>").alias("p")) for h in heads])
+    long = scores.select("image_id", F.inline(arrays))
+    classes = long.select("image_id", "head", F.posexplode("p").alias("class", "p")) \
+        .groupBy("image_id", "head", "class").agg(F.avg("p").alias("p"), F.count("p").alias("models"))
+    best = classes.groupBy("image_id", "head").agg(
+        F.max(F.struct("p", (-F.col("class")).alias("last"))).alias("best"), F.max("models").cast("int").alias("models"))
+    every = long.select("image_id", "head").distinct()
+    return every.join(best, ["image_id", "head"], "left") \
+        .select("image_id", "head", (-F.col("best.last")).alias("target"), F.coalesce("models", F.lit(0)).alias("models"))

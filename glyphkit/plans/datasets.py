@@ -17,7 +17,7 @@ from glyphkit.operators import image as I
 from glyphkit.operators.labels import resolved_labels
 from glyphkit.plans import tables as TB
 from glyphkit.session import fresh_dir, ship_package, table_path
-from glyphkit.sources.shards import scan_shards as scan_wide
+from glyphkit.sources.shards import scan_shards as scan_wide, table_name
 
 
 def scan_shards(spark: SparkSession, root: str, pattern: str = "train_image_data_*") -> DataFrame:
@@ -159,3 +159,21 @@ def split_class_balance(spark: SparkSession, root: str, split: float = 0.1, seed
         "head", F.col("class").cast("int"), F.col("train_images").cast("bigint"), F.col("valid_images").cast("bigint"),
         (F.col("train_images") / F.sum("train_images").over(per_head)).alias("train_share"),
         (F.col("valid_images") / F.sum("valid_images").over(per_head)).alias("valid_share"))
+
+
+def batch_feed(spark: SparkSession, root: str, batch_size: int = 128, reads_per_file: int = 2) -> DataFrame:
+    """Every batch of every image table with its prepared images and labels, in file order: one row per
+    batch, whose arrays all have an element per stored row."""
+    place = ["file", "row_index"]
+    ids = TB.image_ids(spark, root)
+    batches = D.assign_batches(ids, batch_size, reads_per_file, by="file").select(*place, "batch_id")
+    packed = TB.packed(spark, root).withColumn("file", table_name(F.col("file")))
+    prepared = I.apply_steps(packed.select(*place, "split", "shard", "image_id", "height", "width", "pixels"),
+                             I.standard_steps(normalize_out=False))
+    known = resolved_labels(TB.labels(spark, root), HEADS, all_or_nothing=True).select("image_id", *HEADS)
+    split = F.when(F.col("split") == "test", "test").when(F.col("shard") == 0, "valid").otherwise("train")
+    rows = prepared.join(batches, place).join(known, "image_id", "left") \
+        .select(split.alias("split"), "shard", "batch_id", F.struct("row_index", "image_id", "pixels", *HEADS).alias("row"))
+    grouped = rows.groupBy("split", "shard", "batch_id").agg(F.array_sort(F.collect_list("row")).alias("rows"))
+    return grouped.select("split", "shard", "batch_id", F.size("rows").alias("images"), F.col("rows.image_id").alias("image_ids"),
+                          F.col("rows.pixels").alias("pixels"), *[F.col(f"rows.{h}").alias(h) for h in HEADS])

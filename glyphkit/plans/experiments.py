@@ -445,3 +445,21 @@ def run_keys(spark: SparkSession, root: str) -> DataFrame:
 def pending_trials(spark: SparkSession, root: str, force: bool = False) -> DataFrame:
     """Trials whose '<key>-submission.log' is not among the stored run logs (all when ``force``)."""
     return H.pending_trials(run_keys(spark, root), TB.table(spark, root, "run_logs"), force)
+
+
+# ----------------------------------------------------------------------------- lessons from stored runs
+
+def patience_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Epochs that early stopping with each patience would have saved, and the loss it would have cost."""
+    return H.patience_replay(_merged(spark, root))
+
+
+def parameter_effects(spark: SparkSession, root: str) -> DataFrame:
+    """The values of every search parameter compared by the validation loss of all stored runs."""
+    files = _results(spark, root).select("file", "val_loss", "epochs") \
+        .unionByName(parse_run_logs(TB.table(spark, root, "run_logs")).select("file", "val_loss", "epochs"))
+    search = F.regexp_extract("file", "submissions/(.*?)__", 1)
+    logged = files.select(search.alias("search"), H.file_stem(F.col("file")).alias("stem"), "val_loss", "epochs")
+    trained = best_epoch(spark, root).select(
+        H.search_of().alias("search"), F.regexp_extract("run_id", "^[^/]*/[^/]*/(.*)$", 1).alias("stem"), "val_loss", "epochs")
+    return H.parameter_effects(logged.unionByName(trained))

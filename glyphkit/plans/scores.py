@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from glyphkit import HEADS
 from glyphkit.operators import scoring as S
+from glyphkit.operators.labels import resolved_labels
 from glyphkit.plans import tables as TB
 from glyphkit.session import fresh_dir
 from glyphkit.sources.submission import read_submission, write_submission as write_csv, write_submissions_per_model
@@ -246,3 +247,20 @@ def score_batches(spark: SparkSession, root: str, out_dir: str | None = None, ma
     scored = M.score_images(spark, spark.read.parquet(f"{out_dir}/features"), test, out_dir, max_iter=max_iter)
     scored.write.mode("errorifexists").parquet(f"{out_dir}/scores")
     return spark.read.parquet(f"{out_dir}/scores")
+
+
+def recall_score(spark: SparkSession, root: str) -> DataFrame:
+    """Models ranked by class-averaged recall on labelled training images, the root head counting double."""
+    truth = resolved_labels(TB.labels(spark, root), HEADS, all_or_nothing=True)
+    return S.class_recall(_clean(spark, root).where(F.col("image_id").startswith("Train_")), truth)
+
+
+def ensemble_submission(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """One submission CSV for the test images from the averaged probabilities of all models."""
+    out_dir = out_dir or fresh_dir(spark, "ensemble")
+    blended = S.blend_models(_test_rows(_clean(spark, root)))
+    rows = blended.select(F.lit(0).alias("all"), F.concat_ws("_", "image_id", "head").alias("row_id"), "target", "models")
+    S.natural_order(rows, by=["all"]).drop("all").write.parquet(f"{out_dir}/ranked")
+    stored = spark.read.parquet(f"{out_dir}/ranked")
+    write_csv(stored, f"{out_dir}/csv")
+    return stored.select("rank", "row_id", "target", "models")
