@@ -16,6 +16,7 @@ from glyphkit.operators import dataset as D
 from glyphkit.operators import image as I
 from glyphkit.operators.labels import resolved_labels
 from glyphkit.plans import tables as TB
+from glyphkit.schema import image_size
 from glyphkit.session import fresh_dir, ship_package, table_path
 from glyphkit.sources.shards import scan_shards as scan_wide, table_name
 
@@ -24,7 +25,7 @@ def scan_shards(spark: SparkSession, root: str, pattern: str = "train_image_data
     """Wide rows of every shard matching ``pattern`` below ``root`` with shard number and file
     position; pixel columns are declared and ordered by number.  No matching file is an error."""
     ship_package(spark)
-    return scan_wide(spark, table_path(root, pattern))
+    return scan_wide(spark, table_path(root, pattern), *image_size(spark))
 
 
 def shard_stats(spark: SparkSession, root: str, batch_size: int = 128, resamples: int = 1,
@@ -167,9 +168,8 @@ def batch_feed(spark: SparkSession, root: str, batch_size: int = 128, reads_per_
     place = ["file", "row_index"]
     ids = TB.image_ids(spark, root)
     batches = D.assign_batches(ids, batch_size, reads_per_file, by="file").select(*place, "batch_id")
-    packed = TB.packed(spark, root).withColumn("file", table_name(F.col("file")))
-    prepared = I.apply_steps(packed.select(*place, "split", "shard", "image_id", "height", "width", "pixels"),
-                             I.standard_steps(normalize_out=False))
+    prepared = TB.packed(spark, root, steps=I.standard_steps(normalize_out=False), fingerprint=False) \
+        .withColumn("file", table_name(F.col("file")))
     known = resolved_labels(TB.labels(spark, root), HEADS, all_or_nothing=True).select("image_id", *HEADS)
     split = F.when(F.col("split") == "test", "test").when(F.col("shard") == 0, "valid").otherwise("train")
     rows = prepared.join(batches, place).join(known, "image_id", "left") \

@@ -30,8 +30,7 @@ def distinct_images(images: DataFrame) -> DataFrame:
 
 
 def _image_rows(spark: SparkSession, root: str, steps: list, tables=TB.IMAGE_TABLES) -> DataFrame:
-    images = TB.packed(spark, root, tables).select("image_id", "height", "width", "pixels")
-    return I.apply_steps(images, steps).select("image_id", "height", "width", "pixels")
+    return TB.packed(spark, root, tables, steps, fingerprint=False).select("image_id", "height", "width", "pixels")
 
 
 # ----------------------------------------------------------------------------- packing and steps
@@ -40,7 +39,7 @@ def pack_pixels(spark: SparkSession, root: str) -> DataFrame:
     """Every stored image row of the five tables as one packed 37 x 64 image with its split.
 
     A row with any null pixel keeps its shape and gets null pixels."""
-    return TB.packed(spark, root).select("split", "image_id", "height", "width", "pixels")
+    return TB.packed(spark, root, fingerprint=False).select("split", "image_id", "height", "width", "pixels")
 
 
 def invert(spark: SparkSession, root: str) -> DataFrame:
@@ -203,8 +202,7 @@ def standardize(spark: SparkSession, root: str, mode: str = "dataset", std: bool
 def augment_affine(spark: SparkSession, root: str, copies: int = 2, seed: int = 0) -> DataFrame:
     """``copies`` seeded affine copies (zoom, shift, rotation, shear, fill 0) of every stored training
     image row after the standard preparation (19 x 32 bytes), with the parameters drawn for each."""
-    images = TB.packed(spark, root, TB.TRAIN_SHARDS).select("image_id", "height", "width", "pixels")
-    prepared = I.apply_steps(images, I.standard_steps(normalize_out=False))
+    prepared = _image_rows(spark, root, I.standard_steps(normalize_out=False), TB.TRAIN_SHARDS)
     out = I.augment_affine(prepared, copies, seed)
     return out.select("image_id", F.col("copy").cast("int"), "zoom_row", "zoom_col", "shift_row", "shift_col",
                       "rotation", "shear", "height", "width", "pixels")
@@ -217,9 +215,8 @@ def zca_whiten(spark: SparkSession, root: str, eps: float = 1e-6, out_dir: str |
     The prepared images are written once below the shared folder, so the fitting pass and the
     applying pass read the same rows."""
     out_dir = out_dir or fresh_dir(spark, "zca")
-    images = distinct_images(TB.packed(spark, root, TB.TRAIN_SHARDS).where(F.col("pixels").isNotNull()))
-    prepared = I.apply_steps(images.select("image_id", "height", "width", "pixels"),
-                             I.standard_steps(normalize_out=False))
+    images = TB.packed(spark, root, TB.TRAIN_SHARDS, I.standard_steps(normalize_out=False)).where(F.col("pixels").isNotNull())
+    prepared = distinct_images(images).select("image_id", "height", "width", "pixels")
     prepared.write.mode("errorifexists").parquet(f"{out_dir}/prepared")
     stored = spark.read.parquet(f"{out_dir}/prepared")
     if stored.where(F.col("pixels").isNotNull()).limit(1).count() == 0:
@@ -268,9 +265,7 @@ def export_images(spark: SparkSession, root: str, out_dir: str | None = None, fo
     tables = TB.IMAGE_TABLES
     if only is not None:
         tables = tuple(t for t in tables if ("test" if t.startswith("test") else "train") in only)
-    images = TB.packed(spark, root, tables)
-    prepared = I.apply_steps(images.select("split", "image_id", "fingerprint", "height", "width", "pixels"),
-                             I.standard_steps(normalize_out=False))
+    prepared = TB.packed(spark, root, tables, I.standard_steps(normalize_out=False))
     grouped = I.image_status(prepared).withColumn("ok", F.col("status") == "ok")
     manifest = write_pngs(grouped.select("split", "image_id", "ok", "height", "width", "pixels"),
                           f"{out_dir}/png", force=force)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glyphkit.schema import LABEL_SCHEMA, SCORE_SCHEMA
+from glyphkit.operators.image import fuse
+from glyphkit.schema import LABEL_SCHEMA, SCORE_SCHEMA, image_size
 from glyphkit.session import ship_package, table_path
 from glyphkit.sources.shards import is_test_file, read_image_ids, read_packed_images, shard_number
 
@@ -18,11 +19,12 @@ def paths(root: str, tables) -> list[str]:
     return [table_path(root, t) for t in tables]
 
 
-def packed(spark: SparkSession, root: str, tables=IMAGE_TABLES) -> DataFrame:
+def packed(spark: SparkSession, root: str, tables=IMAGE_TABLES, steps: list | None = None, fingerprint: bool = True) -> DataFrame:
     """Packed image rows of ``tables`` with ``split`` ('train' or 'test') and ``shard`` (k of
-    train_image_data_k, 0 for test files)."""
+    train_image_data_k, 0 for test files), after ``steps`` if given."""
     ship_package(spark)
-    df = read_packed_images(spark, paths(root, tables))
+    height, width = image_size(spark)
+    df = read_packed_images(spark, paths(root, tables), height, width, step=fuse(steps) if steps else None, fingerprint=fingerprint)
     return _placed(df)
 
 

@@ -36,7 +36,7 @@ PACKED_IMAGE_SCHEMA = T.StructType([
     T.StructField("height", T.IntegerType(), False),
     T.StructField("width", T.IntegerType(), False),
     T.StructField("pixels", T.BinaryType(), True),
-    T.StructField("fingerprint", T.BinaryType(), False),
+    T.StructField("fingerprint", T.BinaryType(), True),
 ])
 
 SCORE_SCHEMA = T.StructType([
@@ -49,3 +49,10 @@ SCORE_SCHEMA = T.StructType([
 
 RESULT_COLUMNS = ("time", "epochs", "val_loss", "val_grapheme_root_accuracy",
                   "val_vowel_diacritic_accuracy", "val_consonant_diacritic_accuracy", "file")
+
+
+def image_size(spark) -> tuple[int, int]:
+    """Height and width of the stored images, from the setting ``spark.glyphkit.image.size`` (such as
+    ``137x236``); 37 x 64 where it is unset."""
+    height, _, width = spark.conf.get("spark.glyphkit.image.size", f"{IMAGE_HEIGHT}x{IMAGE_WIDTH}").partition("x")
+    return int(height), int(width)

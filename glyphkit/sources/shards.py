@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from glyphkit.functions.arrowimg import stack_to_binary
+from glyphkit.functions.arrowimg import image_kernel_batches, stack_to_binary
 from glyphkit.schema import IMAGE_HEIGHT, IMAGE_WIDTH, PACKED_IMAGE_SCHEMA, pixel_columns, wide_image_schema
 from glyphkit.sources.files import filesystem
 
@@ -62,7 +62,7 @@ def row_group_parts(files: DataFrame, partitions: int) -> DataFrame:
     return files.select("path").mapInArrow(_row_groups, PART_SCHEMA).repartition(partitions)
 
 
-def _read_parts(batches, height: int, width: int, batch_rows: int):
+def _read_parts(batches, height: int, width: int, batch_rows: int, fingerprint: bool):
     import pyarrow.parquet as pq
     cols = ["image_id"] + pixel_columns(height, width)
     for rb in batches:
@@ -72,18 +72,29 @@ def _read_parts(batches, height: int, width: int, batch_rows: int):
                 position = part["first_row"]
                 for wide in pq.ParquetFile(handle).iter_batches(batch_size=batch_rows, row_groups=[part["row_group"]],
                                                                columns=cols):
-                    yield pack_batch(wide, part["file"], position, height, width)
+                    yield pack_batch(wide, part["file"], position, height, width, fingerprint)
                     position += wide.num_rows
 
 
 def read_parts(parts: DataFrame, height: int = IMAGE_HEIGHT, width: int = IMAGE_WIDTH,
-               batch_rows: int = 2048) -> DataFrame:
+               batch_rows: int = 2048, step=None, fingerprint: bool = True) -> DataFrame:
     """Packed image rows of the row groups in ``parts``; each task streams its row groups in Arrow
-    batches of ``batch_rows`` rows, so memory stays bounded whatever the file size."""
-    return parts.mapInArrow(lambda it: _read_parts(it, height, width, batch_rows), PACKED_IMAGE_SCHEMA)
-
-
-def pack_batch(rb: pa.RecordBatch, file: str, first_row: int, height: int, width: int) -> pa.RecordBatch:
+    batches of ``batch_rows`` rows, so memory stays bounded whatever the file size.
+
+    ``step`` (an image step, or several fused ones) is applied where the image is read, so that only its
+    result leaves the task.  Without ``fingerprint`` that column is null and costs nothing."""
+    if step is None:
+        return parts.mapInArrow(lambda it: _read_parts(it, height, width, batch_rows, fingerprint), PACKED_IMAGE_SCHEMA)
+    image = ("height", "width", "pixels")
+    pixels = T.ArrayType(T.FloatType()) if step.floats else T.BinaryType()
+    schema = T.StructType([f for f in PACKED_IMAGE_SCHEMA.fields if f.name not in image]
+                          + [T.StructField("height", T.IntegerType()), T.StructField("width", T.IntegerType()), T.StructField("pixels", pixels)])
+    kind = "float" if step.floats else "binary"
+    return parts.mapInArrow(lambda it: image_kernel_batches(
+        _read_parts(it, height, width, batch_rows, fingerprint), step.kernel, kind, step.shape, "pixels", "height", "width", "pixels"), schema)
+
+
+def pack_batch(rb: pa.RecordBatch, file: str, first_row: int, height: int, width: int, fingerprint: bool = True) -> pa.RecordBatch:
     """Pack one Arrow batch of wide rows (``image_id`` first, then the pixels by number)."""
     n = rb.num_rows
     size = height * width
@@ -97,7 +108,8 @@ def pack_batch(rb: pa.RecordBatch, file: str, first_row: int, height: int, width
             nullmask[:, j] = c.is_null().to_numpy(zero_copy_only=False)
     has_null = nullmask.any(axis=1)
     packed_mask = np.packbits(nullmask, axis=1)
-    prints = [hashlib.blake2b(stack[i].tobytes() + packed_mask[i].tobytes(), digest_size=16).digest() for i in range(n)]
+    prints = [hashlib.blake2b(stack[i].tobytes() + packed_mask[i].tobytes(), digest_size=16).digest() if fingerprint else None
+              for i in range(n)]
     return pa.RecordBatch.from_arrays([
         pa.array([file] * n, pa.string()),
         pa.array(np.arange(first_row, first_row + n, dtype=np.int64)),
@@ -128,7 +140,7 @@ def part_count(spark: SparkSession, files: DataFrame) -> int:
 
 
 def read_packed_images(spark: SparkSession, paths: list[str] | str, height: int = IMAGE_HEIGHT,
-                       width: int = IMAGE_WIDTH, batch_rows: int = 2048) -> DataFrame:
+                       width: int = IMAGE_WIDTH, batch_rows: int = 2048, step=None, fingerprint: bool = True) -> DataFrame:
     """Packed images of every row of the matching shard files, repeats and nulls kept.
 
     Columns: file, row_index (0-based position in the table), image_id, height, width, pixels (null
@@ -138,7 +150,7 @@ def read_packed_images(spark: SparkSession, paths: list[str] | str, height: int
     files = list_files(spark, paths)
     groups = files.select("path").mapInArrow(_row_groups, PART_SCHEMA)
     placed = groups.withColumn("first_row", rows_before(groups, ["file", "row_group"]))
-    return read_parts(placed.repartition(part_count(spark, files)), height, width, batch_rows)
+    return read_parts(placed.repartition(part_count(spark, files)), height, width, batch_rows, step, fingerprint)
 
 
 def table_name(path: Column) -> Column:
