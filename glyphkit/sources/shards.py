@@ -101,15 +101,16 @@ def pack_batch(rb: pa.RecordBatch, file: str, first_row: int, height: int, width
     columns = [rb.column(j + 1) for j in range(size)]
     # each column is contiguous; stack them as rows, then transpose once to row-major images
     stack = np.ascontiguousarray(np.stack([
-        (c.fill_null(0) if c.null_count else c).to_numpy(zero_copy_only=False) for c in columns]).astype(np.uint8).T)
-    nullmask = np.zeros((n, size), dtype=bool)
-    for j, c in enumerate(columns):
-        if c.null_count:
-            nullmask[:, j] = c.is_null().to_numpy(zero_copy_only=False)
-    has_null = nullmask.any(axis=1)
-    packed_mask = np.packbits(nullmask, axis=1)
-    prints = [hashlib.blake2b(stack[i].tobytes() + packed_mask[i].tobytes(), digest_size=16).digest() if fingerprint else None
-              for i in range(n)]
+        (c.fill_null(0) if c.null_count else c).to_numpy(zero_copy_only=False) for c in columns]).astype(np.uint8, copy=False).T)
+    nulls = {j: c.is_null().to_numpy(zero_copy_only=False) for j, c in enumerate(columns) if c.null_count}
+    has_null = np.any(list(nulls.values()), axis=0) if nulls else np.zeros(n, dtype=bool)
+    prints = [None] * n
+    if fingerprint:
+        mask = np.zeros((n if nulls else 1, size), dtype=bool)
+        for j, null in nulls.items():
+            mask[:, j] = null
+        packed_mask = np.broadcast_to(np.packbits(mask, axis=1), (n, -(-size // 8)))
+        prints = [hashlib.blake2b(stack[i].tobytes() + packed_mask[i].tobytes(), digest_size=16).digest() for i in range(n)]
     return pa.RecordBatch.from_arrays([
         pa.array([file] * n, pa.string()),
         pa.array(np.arange(first_row, first_row + n, dtype=np.int64)),
