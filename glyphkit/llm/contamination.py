@@ -10,17 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glyphkit.llm.sql import ascii_lower, bitmap, in_bitmap, let, text_of
+from glyphkit.llm.sql import bitmap, in_bitmap, let, plain_words, text_of
 from glyphkit.session import ensure_checkpoint_dir
 
 #: Words of a window that counts as a passage, and of the runs that are hashed.
 WINDOW, GRAM = 10, 5
-#: What separates words, once A-Z are in lower case: all of ASCII but letters and digits.
-BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-
-
-def item_words(text: Column) -> Column:
-    return F.array_remove(F.split(ascii_lower(text), BETWEEN_WORDS), "")
 
 
 def _hashes(words: Column, gram: int) -> Column:
@@ -32,7 +26,7 @@ def _hashes(words: Column, gram: int) -> Column:
 def item_windows(items: DataFrame) -> DataFrame:
     """``(item_id, words, n, fingerprint)`` of every distinct window of every item.  An item with fewer
     words than a window is one window of ``n`` words, and its whole hash is the fingerprint."""
-    words = items.select(F.col("item_id").cast("string").alias("item_id"), item_words(text_of()).alias("w")) \
+    words = items.select(F.col("item_id").cast("string").alias("item_id"), plain_words(text_of()).alias("w")) \
         .withColumn("n", F.least(F.size("w"), F.lit(WINDOW))).where("n > 0")
     starts = F.sequence(F.lit(1), F.size("w") - F.col("n") + 1)
     windows = words.select("item_id", "n", F.explode(F.transform(starts, lambda s: F.slice("w", s, F.col("n")))).alias("words"))
@@ -82,7 +76,7 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
         return F.struct(F.size(words).cast("long").alias("n_words"), (F.concat(*found) if found else F.array()).alias("found"))
 
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_code"), F.xxhash64("doc_id", "text").alias("key"),
-                       let(item_words(text_of()), summary).alias("s")).select("doc_id", "text_code", "key", "s.*")
+                       let(plain_words(text_of()), summary).alias("s")).select("doc_id", "text_code", "key", "s.*")
     if not lengths:
         return _result(rows.withColumn("n_hit", F.lit(0)).withColumn("items", F.array().cast("array<string>")))
     rows = rows.checkpoint()

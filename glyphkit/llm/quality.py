@@ -14,15 +14,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glyphkit.llm.sql import ascii_lower, text_of
+from glyphkit.llm.sql import plain_words, text_of
 from glyphkit.session import ensure_checkpoint_dir
 
 #: Labelled documents that the classifier is fitted on, at most.
 MOST_LABELLED = 20_000
 #: Letters of a word that count.
 STEM = 5
-#: Letters, digits and all characters beyond ASCII make words; the rest separates them.
-BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def features(text: Column) -> Column:
@@ -39,8 +37,7 @@ def features(text: Column) -> Column:
     symbols = F.length(F.regexp_replace(text, r"[^!#$%&*+<=>@\\^_`{|}~]+", ""))
     repeats = length - F.length(F.regexp_replace(text, r"(?<![^\s])(\S++)(?:\s+\1(?!\S))+", "$1"))
     shape = F.array(level("capitals", capitals), level("symbols", symbols), level("repeats", repeats))
-    words = F.array_remove(F.split(ascii_lower(text), BETWEEN_WORDS), "")
-    return F.concat(shape, F.transform(words, lambda word: F.substring(word, 1, STEM)))
+    return F.concat(shape, F.transform(plain_words(text), lambda word: F.substring(word, 1, STEM)))
 
 
 def fit_classifier(labelled: DataFrame, most: int = MOST_LABELLED, seed: int = 5) -> PipelineModel | None:
@@ -55,7 +52,7 @@ def fit_classifier(labelled: DataFrame, most: int = MOST_LABELLED, seed: int = 5
         known = known.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = known.select(F.col("good").cast("double").alias("good"), features(F.col("text")).alias("words")).persist()
     words = CountVectorizer(inputCol="words", outputCol="features", binary=True, minDF=5.0, vocabSize=1 << 16)
-    logistic = LogisticRegression(labelCol="good", regParam=0.0005, elasticNetParam=1.0, maxIter=60, standardization=False)
+    logistic = LogisticRegression(labelCol="good", regParam=0.0001, elasticNetParam=1.0, maxIter=60, standardization=False)
     model = Pipeline(stages=[words, logistic]).fit(rows)
     rows.unpersist()
     return model

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: A word is a run of anything but space, tab, line feed, vertical tab, form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
-
+#: What separates plain words, once A-Z are in lower case: all of ASCII but letters and digits.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: 64-bit cells of a bitmap: 32 kB.
 BITMAP_CELLS = 1 << 12
 
@@ -31,6 +32,11 @@ def ascii_lower(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
+def plain_words(text: Column) -> Column:
+    """The runs of letters, digits and characters beyond ASCII, with A-Z in lower case."""
+    return F.array_remove(F.split(ascii_lower(text), BETWEEN_WORDS), "")
+
+
 def _place(code: Column) -> tuple[Column, Column]:
     cell = F.shiftright(code, 6).bitwiseAND(F.lit(BITMAP_CELLS - 1)).cast("int")
     return cell, F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(F.lit(63)).cast("int"))
@@ -57,8 +63,6 @@ def running_total(rows: DataFrame, by: list[str], order: list[str], value: str,
     tasks are added, so a group may span any number of tasks.  ``order`` has to make the order total.  The
     sorted rows are checkpointed, so both passes see the same rows.  Nulls form a group of their own.
     """
-    from pyspark.sql import Window
-
     spark = rows.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     placed = rows.repartitionByRange(tasks, *by, *order).withColumn("_task", F.spark_partition_id()).checkpoint()
