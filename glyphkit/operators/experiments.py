@@ -226,14 +226,20 @@ def leaderboard(results: DataFrame, k: int | None = 10, by: str | None = "source
 
 # ----------------------------------------------------------------------------- parameter grids
 
+#: A number in JSON outside of strings: what follows it up to the end holds whole strings only.
+JSON_NUMBER = r'(?<=[\[,:\s])(-?[0-9][0-9.eE+-]*)(?=(?:[^"]|"(?:[^"\\]|\\.)*+")*+$)'
+
+
 def option_lists(options: DataFrame) -> DataFrame:
     """Per (search, name): the distinct option texts and, for preset objects, each option's preset
-    as a map of name to value text."""
+    as a map of name to value text, numbers as written."""
     v = F.trim(F.col("value"))
     is_list = v.startswith("[")
     is_obj = v.startswith("{")
-    as_list = F.from_json(v, T.ArrayType(T.StringType()))
-    as_obj = F.from_json(v, T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType())))
+    # Numbers become strings first, as parsing would rewrite 0.0001 to 1.0E-4.
+    quoted = F.regexp_replace(v, JSON_NUMBER, '"$1"')
+    as_list = F.from_json(quoted, T.ArrayType(T.StringType()))
+    as_obj = F.from_json(quoted, T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType())))
     scalar = F.when(v.startswith('"'), F.from_json(F.concat(F.lit("["), v, F.lit("]")), T.ArrayType(T.StringType()))[0]).otherwise(v)
     opts = (F.when(is_list, F.array_distinct(as_list))
             .when(is_obj, F.array_sort(F.map_keys(as_obj)))
@@ -288,6 +294,15 @@ def option_counts(options: DataFrame) -> DataFrame:
     return option_lists(options).select("search", "name", F.size("options").alias("n_options"))
 
 
+def _pair_text(entry: F.Column) -> F.Column:
+    return F.regexp_replace(F.concat(entry["key"], F.lit("="), entry["value"]), " ", "")
+
+
+def trial_key(params: F.Column) -> F.Column:
+    """Sorted name=value pairs of a trial's parameters joined by '-', spaces removed."""
+    return F.array_join(F.transform(F.array_sort(F.map_entries(params)), _pair_text), "-")
+
+
 def run_keys(trials: DataFrame, options: DataFrame) -> DataFrame:
     """Per trial: ``key`` (sorted name=value pairs joined by '-', spaces removed), ``name`` (pairs of
     parameters with 2 or more options, joined by '_'), and ``dir`` = logs/<search>/<group>/<name>,
@@ -297,11 +312,9 @@ def run_keys(trials: DataFrame, options: DataFrame) -> DataFrame:
     with_multi = trials.join(broadcast_if_small(multi, 100_000), "search", "left").withColumn(
         "_multi", F.coalesce("_multi", F.array().cast("array<string>")))
     entries = F.array_sort(F.map_entries(F.col("params")))
-    pair_text = lambda e: F.regexp_replace(F.concat(e["key"], F.lit("="), e["value"]), " ", "")
-    key = F.array_join(F.transform(entries, pair_text), "-")
-    name = F.array_join(F.transform(F.filter(entries, lambda e: F.array_contains(F.col("_multi"), e["key"])), pair_text), "_")
+    name = F.array_join(F.transform(F.filter(entries, lambda e: F.array_contains(F.col("_multi"), e["key"])), _pair_text), "_")
     group = F.array_join(F.filter(F.col("_multi"), lambda n: ~n.startswith("~")), "-")
-    return with_multi.select("search", key.alias("key"), name.alias("name"),
+    return with_multi.select("search", trial_key(F.col("params")).alias("key"), name.alias("name"),
                              F.concat_ws("/", F.lit("logs"), F.col("search"), group, name).alias("dir"))
 
 

@@ -92,12 +92,14 @@ def head_weights(counts: DataFrame) -> DataFrame:
         "column", "classes", (F.sqrt("classes") / F.col("_t")).alias("weight"))
 
 
-def one_hot(labels: DataFrame, heads=HEADS, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def one_hot(labels: DataFrame, heads=HEADS, max_broadcast_rows: int = 1_000_000, known: DataFrame | None = None) -> DataFrame:
     """One float indicator vector per head, as wide as the head's class count over the whole table;
-    the 1.0 sits at the value's category code.  A null value gives a null vector."""
-    vocab = vocabulary(labels, heads)
+    the 1.0 sits at the value's category code.  A null value gives a null vector.  Classes are counted over
+    ``known`` where ``labels`` is only a part of the table."""
+    known = labels if known is None else known
+    vocab = vocabulary(known, heads)
     coded = category_codes(labels, vocab, heads, max_broadcast_rows)
-    widths = labels.agg(*[F.count_distinct(h).alias(f"_n_{h}") for h in heads])
+    widths = known.agg(*[F.count_distinct(h).alias(f"_n_{h}") for h in heads])
     out = coded.crossJoin(F.broadcast(widths))
     cols = [F.col("image_id")]
     def indicator(h):

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from glyphkit import HEADS
 from glyphkit.operators import dataset as D
 from glyphkit.operators import image as I
-from glyphkit.operators.labels import resolved_labels
+from glyphkit.operators.labels import one_hot, resolved_labels
 from glyphkit.plans import tables as TB
 from glyphkit.schema import image_size
 from glyphkit.session import fresh_dir, ship_package, table_path
+from glyphkit.sources.labels import read_label_csv
 from glyphkit.sources.shards import scan_shards as scan_wide, table_name
 
 
@@ -135,6 +136,49 @@ def build_image_dataset(spark: SparkSession, root: str, fraction: float = 1.0, s
     return stored.select("image_id", "shard", "split", "height", "width", "pixels", *HEADS)
 
 
+def head_dataset(spark: SparkSession, root: str, head: str = "grapheme_root", fraction: float = 0.5, split: float = 0.1,
+                 seed: int = 0, out_dir: str | None = None) -> DataFrame:
+    """Prepared images and one-hot targets for fitting one label head: a sample of every training shard, split
+    into 'train' and 'valid', and all test images.
+
+    ``target`` is as wide as the head has classes in the whole label table; null for test images and for
+    ids without one agreed value.  Damaged images and ids with differing pictures have null pixels.  The
+    table is written under ``<out_dir>/dataset``, its rows and image shapes per split under ``<out_dir>/report``.
+    """
+    out_dir = out_dir or fresh_dir(spark, "head_dataset")
+    chosen = D.train_valid_split(D.sample_fraction(_train_ids(spark, root), fraction, seed), split, seed + 1)
+    labels = TB.labels(spark, root)
+    targets = one_hot(resolved_labels(labels, [head]), [head], known=labels).withColumnRenamed(head, "target")
+    keyed = chosen.join(targets, "image_id", "left").select("shard", "image_id", F.col("split").alias("part"), "target")
+
+    images = TB.packed(spark, root, steps=I.standard_steps(normalize_out=False)) \
+        .withColumn("source", F.regexp_replace(table_name(F.col("file")), r"\.parquet$", ""))
+    per_image = I.image_status(images, keys=("split", "source", "shard", "image_id"))
+    train = per_image.where("split = 'train'").join(keyed, ["shard", "image_id"]).withColumn("split", F.col("part"))
+    test = per_image.where("split = 'test'").withColumn("target", F.lit(None).cast("array<float>"))
+    columns = ["source", "image_id", "split", "height", "width", "pixels", "target"]
+    train.select(*columns).unionByName(test.select(*columns)).write.partitionBy("split").parquet(f"{out_dir}/dataset")
+    stored = spark.read.parquet(f"{out_dir}/dataset")
+    stored.groupBy("split", "height", "width").agg(F.count("image_id").alias("rows")).write.parquet(f"{out_dir}/report")
+    return stored.select("source", "image_id", "split", "pixels", "target")
+
+
+def scan_dataset(spark: SparkSession, root: str, label_csv: str, size: tuple[int, int] = (137, 236),
+                 out_dir: str | None = None) -> DataFrame:
+    """The labelled, prepared dataset from scans of any ``size`` and a label CSV: one row per distinct training
+    image, written under ``<out_dir>/dataset``.
+
+    Damaged images and ids with differing pictures have null pixels; ids without label rows that agree in all
+    heads have null heads."""
+    out_dir = out_dir or fresh_dir(spark, "scan_dataset")
+    steps = I.standard_steps(normalize_out=False)
+    per_image = I.image_status(TB.packed(spark, root, TB.TRAIN_SHARDS, steps, size=size), keys=("image_id",))
+    known = resolved_labels(read_label_csv(spark, label_csv), HEADS, all_or_nothing=True)
+    per_image.join(known, "image_id", "left").select("image_id", "height", "width", "pixels", *HEADS) \
+        .write.parquet(f"{out_dir}/dataset")
+    return spark.read.parquet(f"{out_dir}/dataset")
+
+
 def read_dataset_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows per split and shard of a dataset written by ``build_image_dataset``."""
     return spark.read.parquet(f"{out_dir}/report")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphkit import HEADS
+from glyphkit.operators import image as I
 from glyphkit.operators import scoring as S
 from glyphkit.operators.labels import resolved_labels
 from glyphkit.plans import tables as TB
@@ -249,6 +250,26 @@ def score_batches(spark: SparkSession, root: str, out_dir: str | None = None, ma
     return spark.read.parquet(f"{out_dir}/scores")
 
 
+def submit_with_model(spark: SparkSession, root: str, model: DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
+    """One submission CSV for the raw test images from a softmax model of the user's own.
+
+    ``model`` has a row per head: ``head``, ``bias`` and ``weights`` for the prepared image; without it the
+    table ``softmax_models`` is taken.  Damaged images and ids with differing pictures keep their rows, without
+    a target.  The CSV is written under ``<out_dir>/csv``, the ranked rows that are returned beside it."""
+    from glyphkit.operators import models as M
+
+    out_dir = out_dir or fresh_dir(spark, "submission")
+    given = {r["head"]: (r["bias"], r["weights"]) for r in (model or TB.table(spark, root, "softmax_models")).collect()}
+    if missing := set(HEADS) - set(given):
+        raise ValueError(f"the model has no head {', '.join(sorted(missing))}")
+    images = TB.packed(spark, root, TB.TEST_TABLES, I.standard_steps(normalize_out=False))
+    classes = M.classify(images, given).withColumn("model", F.lit("given"))
+    S.natural_order(S.to_submission(classes)).select("rank", "row_id", "target").write.parquet(f"{out_dir}/ranked")
+    stored = spark.read.parquet(f"{out_dir}/ranked")
+    write_csv(stored, f"{out_dir}/csv")
+    return stored
+
+
 def recall_score(spark: SparkSession, root: str) -> DataFrame:
     """Models ranked by class-averaged recall on labelled training images, the root head counting double."""
     truth = resolved_labels(TB.labels(spark, root), HEADS, all_or_nothing=True)

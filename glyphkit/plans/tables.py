@@ -19,11 +19,13 @@ def paths(root: str, tables) -> list[str]:
     return [table_path(root, t) for t in tables]
 
 
-def packed(spark: SparkSession, root: str, tables=IMAGE_TABLES, steps: list | None = None, fingerprint: bool = True) -> DataFrame:
+def packed(spark: SparkSession, root: str, tables=IMAGE_TABLES, steps: list | None = None, fingerprint: bool = True,
+           size: tuple[int, int] | None = None) -> DataFrame:
     """Packed image rows of ``tables`` with ``split`` ('train' or 'test') and ``shard`` (k of
-    train_image_data_k, 0 for test files), after ``steps`` if given."""
+    train_image_data_k, 0 for test files), after ``steps`` if given.  ``size`` is the height and width of the
+    stored images; without it the session's setting counts."""
     ship_package(spark)
-    height, width = image_size(spark)
+    height, width = size or image_size(spark)
     df = read_packed_images(spark, paths(root, tables), height, width, step=fuse(steps) if steps else None, fingerprint=fingerprint)
     return _placed(df)
 
