@@ -7,6 +7,7 @@ blocks on lines of their own, paragraphs set apart, lists with marks, table cell
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 from glyphkit.session import ship_package
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = set("head script style template noscript title iframe object audio video canvas svg select datalist".split())
+HIDDEN = set("head script style template noscript title iframe object audio video canvas desc metadata defs select datalist".split())
+#: What may stand in a page's head; anything else ends it.
+IN_HEAD = set("title meta link base style script noscript template".split())
 APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCKS = APART | set("html body div section article aside header footer nav main address form fieldset li dt dd tr caption "
                      "thead tbody tfoot details summary figcaption legend option".split())
@@ -25,13 +28,16 @@ IMPLIED = {"li": ("li", "ul ol"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"),
            "tr": ("tr", "table"), "tbody": ("thead tbody tfoot", "table"), "tfoot": ("thead tbody tfoot", "table"), "thead": ("thead tbody tfoot", "table")}
 #: Elements that an end tag of something outside them does not close.
 WALLS = {"table", "td", "th"}
+CELLS, ROWS = {"td", "th"}, {"tr", "thead", "tbody", "tfoot"}
+#: Parts of a line that stand apart from the text around them.
+BOXES = CELLS | {"button", "textarea"}
 
 
 class Element:
-    __slots__ = ("tag", "attrs", "children")
+    __slots__ = ("tag", "attrs", "children", "rows")
 
     def __init__(self, tag: str, attrs: dict):
-        self.tag, self.attrs, self.children = tag, attrs, []
+        self.tag, self.attrs, self.children, self.rows = tag, attrs, [], ""
 
     def visible(self) -> bool:
         style = re.sub(r"\s", "", self.attrs.get("style") or "").lower()
@@ -42,11 +48,15 @@ class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Element("html", {})
-        self.open = [self.root]
+        self.open, self.tables = [self.root], []
+        self.count = Counter()
 
     def _close(self, kinds: set[str], until: set[str]) -> None:
+        if not any(self.count[kind] for kind in kinds):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag in kinds:
+                self.count.subtract(element.tag for element in self.open[depth:])
                 del self.open[depth:]
                 return
             if self.open[depth].tag in until:
@@ -56,15 +66,22 @@ class TreeBuilder(HTMLParser):
         if tag in ("html", "body"):
             self._close({"head"}, set())
             return
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self._close({"head"}, set())
         if tag in BLOCKS and tag not in ("td", "th", "li"):
             self._close({"p"}, WALLS | {"li", "div"})
         if tag in IMPLIED:
             kinds, until = (set(k.split()) for k in IMPLIED[tag])
             self._close(kinds, until)
         element = Element(tag, dict(attrs))
+        if tag == "form" and self.open[-1].tag in ROWS | {"table"}:
+            return  # rows inside such a form belong to the table
         self.open[-1].children.append(element)
+        if tag == "table":
+            self.tables.append(element)
         if tag not in VOID:
             self.open.append(element)
+            self.count[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -73,6 +90,8 @@ class TreeBuilder(HTMLParser):
         self._close({tag}, WALLS - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot") else set())
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self._close({"head"}, set())
         self.open[-1].children.append(data)
 
 
@@ -80,7 +99,7 @@ class Layout:
     """Collects lines.  Spaces collapse within a line; ``gap`` is the number of line ends that are due."""
 
     def __init__(self):
-        self.parts, self.gap, self.space = [], 0, False
+        self.parts, self.gap, self.space, self.lists = [], 0, False, 0
 
     def text(self, data: str) -> None:
         words = data.split()
@@ -91,6 +110,11 @@ class Layout:
         self.parts.append(" ".join(words))
         self.space = data[-1].isspace()
 
+    def mark(self, sign: str) -> None:
+        """Begins a list item, indented by the lists around it."""
+        self._due(False)
+        self.parts.append("  " * (self.lists - 1) + sign)
+
     def lines(self, data: str) -> None:
         """Text whose line ends and spaces stay as they are."""
         if data.strip():
@@ -114,22 +138,30 @@ def _table(table: Element) -> str:
     while stack:
         element = stack.pop()
         if element.tag == "tr":
-            cells = [c for c in element.children if isinstance(c, Element) and c.tag in ("td", "th") and c.visible()]
+            cells = [c for c in element.children if isinstance(c, Element) and c.tag in CELLS and c.visible()]
             rows.append([" ".join(render(c).split()) for c in cells])
         else:
-            inner = [c for c in element.children if isinstance(c, Element) and c.visible() and c.tag in ("tr", "thead", "tbody", "tfoot")]
+            inner = [c for c in element.children if isinstance(c, Element) and c.visible() and c.tag in ROWS]
             stack.extend(reversed(inner))
     widths = [max(len(row[k]) if k < len(row) else 0 for row in rows) for k in range(max(map(len, rows), default=0))]
     return "\n".join("  ".join(cell.ljust(width) for cell, width in zip(row, widths, strict=False)).rstrip() for row in rows if any(row))
 
 
 def _loose(table: Element) -> list:
-    """What stands in a table outside its rows, such as its caption."""
-    return [c for c in table.children if isinstance(c, str) or c.tag not in ("tr", "thead", "tbody", "tfoot")]
+    """What stands in a table outside its cells, such as its caption; browsers show it before the rows."""
+    found, stack = [], [table]
+    while stack:
+        node = stack.pop()
+        if isinstance(node, str) or node is not table and node.tag not in ROWS | CELLS:
+            found.append(node)
+        elif node is table or node.tag in ROWS and node.visible():
+            stack.extend(reversed(node.children))
+    return found
 
 
 def render(root: Element) -> str:
-    """The visible text below ``root``.  Keeps its own stack, as pages may nest deeper than Python calls."""
+    """The visible text below ``root``, whose tables have their ``rows``.  Keeps its own stack, as pages may
+    nest deeper than Python calls."""
     out, stack = Layout(), [("in", root.children, None)]
     while stack:
         what, value, number = stack.pop()
@@ -143,6 +175,7 @@ def render(root: Element) -> str:
             stack.extend(reversed(steps))
         elif what == "end":
             out.ends(value)
+            out.lists -= number or 0
         elif what == "pre":
             out.lines(value)
         elif isinstance(value, str):
@@ -150,15 +183,18 @@ def render(root: Element) -> str:
         elif value.tag == "br":
             out.gap = min(out.gap + 1, 2)
         elif value.visible():
-            ends = 2 if value.tag in APART else 1 if value.tag in BLOCKS else 0
+            is_list = value.tag in ("ul", "ol")
+            ends = 1 if is_list and out.lists else 2 if value.tag in APART else 1 if value.tag in BLOCKS else 0
             out.ends(ends)
-            stack.append(("end", ends, None))
+            out.lists += is_list
+            out.space |= value.tag in BOXES
+            stack.append(("end", ends, int(is_list)))
             if value.tag == "li":
-                out.text(f"{number}. " if number else "- ")
+                out.mark(f"{number}. " if number else "- ")
             if value.tag == "pre":
                 stack.append(("pre", _plain(value), None))
             elif value.tag == "table":
-                stack.append(("pre", _table(value), None))
+                stack.append(("pre", value.rows, None))
                 stack.append(("end", 1, None))
                 stack.append(("in", _loose(value), None))
             elif value.tag == "img":
@@ -185,6 +221,8 @@ def visible_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
+    for table in reversed(builder.tables):  # those inside others first
+        table.rows = _table(table)
     return render(builder.root)
 
 

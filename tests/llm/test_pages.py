@@ -94,6 +94,12 @@ def test_members_of_packages(monkeypatch):
     ("<table><tr><th>name<th>n<tr><td>long name<td>1</table>after", "name       n\nlong name  1\n\nafter"),
     ("<pre>a\n  b</pre>", "a\n  b"), ("x &amp; y&nbsp;<b>z</b>!", "x & y z!"), ("</div></p>stray<", "stray<"),
     ("<table><caption>c</caption><tr><td>a</table>", "c\na"),
+    ("<head><title>t</title><p>no end of head", "no end of head"), ("<head><meta charset=x>text", "text"),
+    ("<table><tbody>x<tr>y<td>a<td>b</table>", "xy\na  b"), ("<table><form><tr><td>a<td>b</form></table>c", "a  b\n\nc"),
+    ("<td>a</td><td>b</td>", "a b"), ("<svg><title>t</title><text>s</text></svg>", "s"),
+    ("<ul><li>a<ol><li>b<li>c</ol><li>d</ul>e", "- a\n  1. b\n  2. c\n- d\n\ne"),
+    ("<table><tr><td>a<table><tr><td>x<td>y</table><td>b</table>", "a x y  b"),
+    ("<table><tr><td>" * 3000 + "deep", "deep"), ("<b></i>" * 50_000 + "x", "x"),
 ])
 def test_visible_text(html, text):
     assert visible_text(html) == text
