@@ -130,6 +130,20 @@ def decode_record(data: bytes) -> tuple[dict, bytes]:
             "record_type": fields["warc-type"], "refers_to": _page(fields.get("warc-refers-to"))}, payload
 
 
+def unpacked(data: bytes, step: int = 1 << 14) -> Iterator[bytes]:
+    """The gzip members of ``data``.  They are fed in small steps: what follows a member is copied each time."""
+    view, at = memoryview(data), 0
+    while at < len(data):
+        unpacker, parts = zlib.decompressobj(31), []
+        while not unpacker.eof:
+            if at >= len(data):
+                raise ValueError("the last record is cut off")
+            parts.append(unpacker.decompress(view[at:at + step]))
+            at = min(at + step, len(data))
+        at -= len(unpacker.unused_data)
+        yield b"".join(parts)
+
+
 def _packed(folder: str, captured: str, most_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
@@ -211,10 +225,8 @@ def _read(with_payload: bool):
                     file.seek(offset)
                     data = file.read(length)
                 rows, payloads = [], []
-                while data:
-                    unpacker = zlib.decompressobj(31)
-                    row, payload = decode_record(unpacker.decompress(data))
-                    data = unpacker.unused_data
+                for record in unpacked(data):
+                    row, payload = decode_record(record)
                     rows.append(row)
                     payloads.append(payload if with_payload and row["record_type"] == RESPONSE else None)
                 columns = [pa.array([r[name] for r in rows], kind) for name, kind in _RECORD]

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
 import zipfile
 
 import pytest
 
-from glyphkit.llm.archives import INDEX, read_archives, stored_members, write_archives
+from glyphkit.llm.archives import INDEX, read_archives, stored_members, unpacked, write_archives
 from glyphkit.llm.html_text import page_texts, visible_text
 from glyphkit.llm.urls import TokenRule, judge_urls, matcher
 
@@ -67,6 +68,15 @@ def test_archives_round_trip(spark, tmp_path):
     assert read_archives(spark, write_archives(pages.limit(0), str(tmp_path / "b"))).count() == 0
 
 
+def test_members_of_any_size():
+    records = [b"", b"a" * 100, bytes(range(256)) * 500, b"last"]
+    data = b"".join(map(gzip.compress, records))
+    for step in (1, 7, 1 << 14):
+        assert list(unpacked(data, step)) == records
+    with pytest.raises(ValueError, match="cut off"):
+        list(unpacked(data[:-1]))
+
+
 class File(io.BytesIO):
     def size(self) -> int:
         return len(self.getvalue())
