@@ -24,11 +24,14 @@ APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split(
 BLOCKS = APART | set("html body div section article aside header footer nav main address form fieldset li dt dd tr caption "
                      "thead tbody tfoot details summary figcaption legend option".split())
 #: Tags whose start ends an open element of the kinds named first, unless one of the second kinds is nearer.
-IMPLIED = {"li": ("li", "ul ol"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "td": ("td th", "tr table"), "th": ("td th", "tr table"),
-           "tr": ("tr", "table"), "tbody": ("thead tbody tfoot", "table"), "tfoot": ("thead tbody tfoot", "table"), "thead": ("thead tbody tfoot", "table")}
+IMPLIED = {tag: (set(kinds.split()), set(until.split())) for tag, kinds, until in (
+    ("li", "li", "ul ol"), ("dt", "dt dd", "dl"), ("dd", "dt dd", "dl"), ("td", "td th", "tr table"), ("th", "td th", "tr table"),
+    ("tr", "tr", "table"), ("thead", "thead tbody tfoot", "table"), ("tbody", "thead tbody tfoot", "table"), ("tfoot", "thead tbody tfoot", "table"))}
 #: Elements that an end tag of something outside them does not close.
 WALLS = {"table", "td", "th"}
 CELLS, ROWS = {"td", "th"}, {"tr", "thead", "tbody", "tfoot"}
+#: Tags whose start ends an open paragraph, unless one of the second kinds is nearer.
+ENDS_PARAGRAPH, PARAGRAPH_WALLS = BLOCKS - CELLS - {"li"}, WALLS | {"li", "div"}
 #: Parts of a line that stand apart from the text around them.
 BOXES = CELLS | {"button", "textarea"}
 
@@ -40,8 +43,10 @@ class Element:
         self.tag, self.attrs, self.children, self.rows = tag, attrs, [], ""
 
     def visible(self) -> bool:
-        style = re.sub(r"\s", "", self.attrs.get("style") or "").lower()
-        return self.tag not in HIDDEN and "hidden" not in self.attrs and "display:none" not in style and "visibility:hidden" not in style
+        if self.tag in HIDDEN or "hidden" in self.attrs:
+            return False
+        style = self.attrs.get("style")
+        return not style or not re.search("display:none|visibility:hidden", re.sub(r"\s", "", style).lower())
 
 
 class TreeBuilder(HTMLParser):
@@ -52,11 +57,12 @@ class TreeBuilder(HTMLParser):
         self.count = Counter()
 
     def _close(self, kinds: set[str], until: set[str]) -> None:
-        if not any(self.count[kind] for kind in kinds):
+        if not any(map(self.count.get, kinds)):
             return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag in kinds:
-                self.count.subtract(element.tag for element in self.open[depth:])
+                for element in self.open[depth:]:
+                    self.count[element.tag] -= 1
                 del self.open[depth:]
                 return
             if self.open[depth].tag in until:
@@ -68,13 +74,12 @@ class TreeBuilder(HTMLParser):
             return
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
             self._close({"head"}, set())
-        if tag in BLOCKS and tag not in ("td", "th", "li"):
-            self._close({"p"}, WALLS | {"li", "div"})
+        if tag in ENDS_PARAGRAPH and self.count["p"]:
+            self._close({"p"}, PARAGRAPH_WALLS)
         if tag in IMPLIED:
-            kinds, until = (set(k.split()) for k in IMPLIED[tag])
-            self._close(kinds, until)
+            self._close(*IMPLIED[tag])
         element = Element(tag, dict(attrs))
-        if tag == "form" and self.open[-1].tag in ROWS | {"table"}:
+        if tag == "form" and (self.open[-1].tag == "table" or self.open[-1].tag in ROWS):
             return  # rows inside such a form belong to the table
         self.open[-1].children.append(element)
         if tag == "table":
