@@ -27,13 +27,24 @@ class Rule:
     least: int = 1
 
 
+#: A private key in PEM runs from its first line through its END line, whatever stands between but another key.
+#: Where END is missing, as in texts cut off, it runs through the base64 lines that follow: lines of 32 letters
+#: or more, then a shorter one that ends its line or string or is padded.  Line ends may be escaped, lines quoted.
+PEM_BEGIN = r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+PEM_END = r"(?:[^-]++|-(?!----(?:BEGIN|END)\x20))*+-----END [A-Z ]{0,40}PRIVATE KEY-{0,5}"
+_BREAK, _QUOTE, _BASE64 = r"(?:\r?\n|(?:\\r)?\\n)", r"[\x20\t\"'>+*#,]*+", "[A-Za-z0-9+/]"
+_FIELDS = rf"(?:{_QUOTE}{_BREAK}{_QUOTE}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+_LONG = rf"(?:(?:{_QUOTE}{_BREAK})*+{_QUOTE}{_BASE64}{{32,}}+={{0,2}}+)"
+_SHORT = rf"{_QUOTE}{_BASE64}++(?:={{1,2}}+(?!\w)|(?=[\"']|{_QUOTE}(?:{_BREAK}|$)))"
+PEM_CUT_OFF = rf"{_FIELDS}(?:{_LONG}++(?:{_QUOTE}{_BREAK}?{_SHORT})?|{_QUOTE}{_BREAK}{_SHORT})?"
+
 BASE_RULES = (
     Rule("assign", r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 8),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", r"[0-9a-f]{32,}", 0, 32),
 )
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", f"{PEM_BEGIN}(?:{PEM_END}|{PEM_CUT_OFF})"),
     Rule("hub_token", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
 )

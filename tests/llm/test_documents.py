@@ -139,6 +139,27 @@ def test_secrets(spark):
     assert find_secrets(docs.limit(0)).count() == 0
 
 
+def test_no_text_of_private_keys_is_left(spark):
+    # The keys are made up for the test.
+    draw = random.Random(7)
+    lines = ["".join(draw.choice("ABCXYZabcxyz0189+/") for _ in range(n)) for n in (*[64] * 200, 21)]
+    begin, end, fields = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0123\n"
+    whole, code = "\n".join([begin, *lines, end]), "\\n".join([begin, *lines])
+    cases = {
+        f"a {whole} b": "a [private_key] b", f"{whole}\n{whole}\nb": "[private_key]\n[private_key]\nb",
+        whole.replace("\n", " ") + " b": "[private_key] b", whole.replace("\n", "\r\n") + "\r\nb": "[private_key]\r\nb",
+        f'{{"key": "{code}\\n{end}\\n", "b": 1}}': '{"key": "[private_key]\\n", "b": 1}',
+        "-" + whole.replace("\n", "\n-") + "\nb": "-[private_key]\nb",
+        "\n".join([begin, fields, *lines, end, "b"]): "[private_key]\nb",
+        "\n".join([begin, *lines, "", "Thanks", "b"]): "[private_key]\n\nThanks\nb", "\n".join([begin, fields, *lines]): "[private_key]",
+        " ".join([begin, *lines]): "[private_key]", f'"{code}", b': '"[private_key]", b', f"{begin}\n{lines[0][:9]}": "[private_key]",
+        "\n".join([begin, *lines[:3], whole, "b"]): "[private_key]\n[private_key]\nb",
+        f"a line {begin} starts keys\nb": "a line [private_key] starts keys\nb",
+    }
+    masked = {r.doc_id: r.text for r in mask_secrets(spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")).collect()}
+    assert [masked[k] for k in range(len(cases))] == list(cases.values())
+
+
 def test_trigram_queries():
     assert trigram_query("abcd|xyz") == [frozenset({"abc", "bcd"}), frozenset({"xyz"})]
     assert trigram_query("ab?c[0-9]+def") == [frozenset({"def"})]
