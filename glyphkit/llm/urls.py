@@ -19,6 +19,8 @@ from glyphkit.llm.sql import ascii_lower
 from glyphkit.session import ensure_checkpoint_dir, ship_package
 
 ALLOW, BLOCK = "allow", "block"
+#: Share of the URLs that a combination of tokens has to occur in.
+LEAST_SUPPORT = 0.01
 
 
 @dataclass(frozen=True)
@@ -70,45 +72,59 @@ def site_rule(host: Column, path: Column, rules: tuple[SiteRule, ...]) -> tuple[
 
 
 def url_tokens(host: Column, path: Column) -> Column:
-    """Up to six distinct tokens of a URL: its top-level domain, registered domain and full host, the first
-    two parts of its path with digits as one sign, and the kind of file.  So few tokens a URL bound the
-    number of frequent combinations."""
+    """The distinct tokens of a URL: its top-level domain, registered domain and full host, each label before the
+    registered domain, the first two parts of its path by place and every part wherever it stands, with digits
+    as one sign, and the kind of file."""
     labels = F.split(host, r"\.")
     parts = F.transform(F.filter(F.split(path, "/"), lambda p: p != ""), lambda p: F.regexp_replace(p, "[0-9]+", "0"))
     last = F.when(F.size(parts) > 0, F.element_at(parts, -1))
     named = {"tld": F.element_at(labels, -1), "domain": F.substring_index(host, ".", -2), "host": host,
              "first": F.get(parts, F.lit(0)), "second": F.get(parts, F.lit(1)),
              "file": F.nullif(F.regexp_extract(last, r"\.([A-Za-z0-9]+)$", 1), F.lit(""))}
-    tokens = [F.concat(F.lit(f"{name}="), value) for name, value in named.items()]
-    return F.array_distinct(F.array_compact(F.array(*tokens)))
+    tokens = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), value) for name, value in named.items())))
+    below = F.slice(labels, 1, F.greatest(F.size(labels) - 2, F.lit(0)))
+    return F.array_distinct(F.concat(tokens, F.transform(below, lambda label: F.concat(F.lit("label="), label)),
+                                     F.transform(parts, lambda part: F.concat(F.lit("part="), part))))
 
 
-def mine_rules(labelled: DataFrame, least_support: float = 0.01, least_confidence: float = 0.8) -> list[TokenRule]:
+def stand_ins(labelled: DataFrame, least_support: float = LEAST_SUPPORT) -> dict[str, str]:
+    """For tokens in a share ``least_support`` of ``labelled`` (``tokens``) that only occur together, the one
+    that stands for all of them.  Mining the others too would double the combinations with each."""
+    codes = [F.shiftright(F.xxhash64("tokens", F.lit(k)), 33).alias(f"code{k}") for k in range(2)]
+    found = labelled.select(*codes, F.explode("tokens").alias("token")).groupBy("token") \
+        .agg(F.count("token").alias("n"), F.sum("code0").alias("code0"), F.sum("code1").alias("code1"))
+    groups = defaultdict(list)
+    for r in found.where(F.col("n") >= least_support * labelled.count()).collect():
+        groups[r.n, r.code0, r.code1].append(r.token)
+    return {token: min(group) for group in groups.values() for token in group if token != min(group)}
+
+
+def mine_rules(labelled: DataFrame, least_support: float = LEAST_SUPPORT, least_confidence: float = 0.8) -> list[TokenRule]:
     """Rules from ``labelled`` (``tokens``, ``verdict``), most reliable first.
 
     A combination has to occur with a verdict in a share ``least_support`` of the URLs, and that verdict in
     a share ``least_confidence`` of the URLs with the combination.  URLs without a verdict count against
     both verdicts, so a rule needs more than a few labelled cases in an unlabelled site.  A rule is dropped
-    if part of its tokens predict the same verdict at least as well.  A URL has six tokens and a verdict at
-    most, so at most ``128 / least_support`` combinations are frequent and fit on the driver.
+    if part of its tokens predict the same verdict at least as well.  Only rules that no rule with one token
+    less makes needless reach the driver.
     """
     ensure_checkpoint_dir(labelled.sparkSession)
     verdict = F.array_compact(F.array(F.concat(F.lit("verdict="), "verdict")))
     baskets = labelled.select(F.concat("tokens", verdict).alias("items"))
     if baskets.isEmpty():
         return []
-    frequent = FPGrowth(itemsCol="items", minSupport=least_support).fit(baskets).freqItemsets
-    counts = {frozenset(r["items"]): r["freq"] for r in frequent.collect()}
+    model = FPGrowth(itemsCol="items", minSupport=least_support, minConfidence=least_confidence).fit(baskets)
+    rules = model.associationRules.select(F.array_sort("antecedent").alias("tokens"), F.col("consequent")[0].alias("verdict"), "confidence") \
+        .where(F.col("verdict").startswith("verdict=")).checkpoint()
+    parts = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+    simpler = rules.select(F.col("tokens").alias("part"), "verdict", F.col("confidence").alias("enough"))
+    needless = rules.withColumn("part", F.explode(parts)).join(simpler, ["part", "verdict"]).where("enough >= confidence")
     found: dict[frozenset, TokenRule] = {}
-    for items in sorted(counts, key=lambda s: (len(s), sorted(s))):
-        verdicts = [i for i in items if i.startswith("verdict=")]
-        tokens = items - set(verdicts)
-        if len(verdicts) != 1 or not tokens:
-            continue
-        verdict, confidence = verdicts[0].removeprefix("verdict="), counts[items] / counts[tokens]
-        simpler = any(r.verdict == verdict and r.confidence >= confidence and part < items for part, r in found.items())
-        if confidence >= least_confidence and not simpler:
-            found[items] = TokenRule(tuple(sorted(tokens)), verdict, confidence)
+    for r in sorted(rules.join(needless, ["tokens", "verdict"], "left_anti").collect(), key=lambda r: (len(r.tokens), r.tokens)):
+        rule = TokenRule(tuple(r.tokens), r.verdict.removeprefix("verdict="), r.confidence)
+        items = frozenset([*r.tokens, r.verdict])
+        if not any(o.verdict == rule.verdict and o.confidence >= rule.confidence and part < items for part, o in found.items()):
+            found[items] = rule
     return sorted(found.values(), key=lambda r: (-r.confidence, -len(r.tokens), r.tokens))
 
 
@@ -148,11 +164,13 @@ def judge_urls(pages: DataFrame, rules: tuple[SiteRule, ...] = SITE_RULES, label
     rule, decided = site_rule(F.col("host"), F.col("path"), rules)
     tokens = url_tokens(F.col("host"), F.col("path"))
     known = parsed(pages).withColumn("verdict", decided) if labelled is None else parsed(labelled, "verdict")
-    first = matcher(mine_rules(known.select(tokens.alias("tokens"), "verdict")))
+    known = known.select(tokens.alias("tokens"), "verdict")
+    same = stand_ins(known)
+    first = matcher(mine_rules(known.withColumn("tokens", F.array_except("tokens", F.lit(list(same)).cast("array<string>")))))
 
     @F.pandas_udf("verdict string, tokens string")
     def mined(tokens: pd.Series) -> pd.DataFrame:
-        fits = [first(t) for t in tokens]
+        fits = [first([same.get(token, token) for token in t]) for t in tokens]
         return pd.DataFrame({"verdict": [f and f.verdict for f in fits],
                              "tokens": [f and " ".join(f.tokens) for f in fits]}, dtype=object)
 

@@ -42,6 +42,16 @@ def test_token_rules(spark):
     assert found[0].token_rule and found[2].token_rule is None
 
 
+def test_token_rules_on_any_label_and_part(spark):
+    labelled = [(f"http://{'ads' if k % 2 else 'www'}.s{k}.org/", "block" if k % 2 else "allow") for k in range(40)]
+    labelled += [(f"http://t{k}.net/x/y/{'casino' if k % 2 else 'news'}/{k}", "block" if k % 2 else "allow") for k in range(40)]
+    urls = ["http://ads.new.org/", "http://a.ads.new.org/", "http://www.new.org/", "http://new.net/x/y/casino/z", "http://new.net/x/y/z/casino", "http://new.net/x/y/news"]
+    found = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"),
+                       labelled=spark.createDataFrame(labelled, "url string, verdict string")).orderBy("page_id").collect()
+    assert [r.verdict for r in found] == ["block", "block", "allow", "block", "block", "allow"]
+    assert all(r.token_rule for r in found)
+
+
 def test_matcher_equals_search_through_all_rules():
     rules = [TokenRule(tokens, "block", 1.0) for tokens in (("a", "b"), ("a",), ("b", "c"), ("d", "e", "f"), ("c",))]
     for k in range(64):
