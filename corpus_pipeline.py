@@ -43,8 +43,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of the benchmark."""
-    found = contamination(docs, spark.read.parquet(table_path(sf_dir, "benchmark"))).where("contaminated")
+    """Documents without passages of the benchmark.  Items too short for a passage may be common words, so
+    they count only in documents that they make up most of."""
+    found = contamination(docs, spark.read.parquet(table_path(sf_dir, "benchmark")), short_share=0.5).where("contaminated")
     return _matched(docs, found.select("doc_id", "text_code"), "left_anti")
 
 

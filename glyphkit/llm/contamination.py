@@ -57,7 +57,7 @@ def _found(words: Column, bits: Column, n: int) -> Column:
     return let(_hashes(words, gram), pick)
 
 
-def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
+def contamination(docs: DataFrame, items: DataFrame, short_share: float = 0) -> DataFrame:
     """``(doc_id, text_code, n_words, n_hit, items, contaminated)`` for every row of ``docs`` (``doc_id``, ``text``).
 
     A window is ``WINDOW`` consecutive words of an item (``item_id``, ``text``); shorter items are one
@@ -65,6 +65,9 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     ids of items with such windows, sorted as strings.  Letters A-Z count as lower case.  Texts or items
     that are null or have no words never match; items without an id match but are not listed.  Repeated
     rows get equal results.  ``text_code`` is a digest that tells texts with repeated ids apart.
+
+    A text is ``contaminated`` by any full window.  Shorter items alone, which may be common words, do so
+    only if they make up more than ``short_share`` of its words.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     windows = item_windows(items).checkpoint()
@@ -78,7 +81,8 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_code"), F.xxhash64("doc_id", "text").alias("key"),
                        let(plain_words(text_of()), summary).alias("s")).select("doc_id", "text_code", "key", "s.*")
     if not lengths:
-        return _result(rows.withColumn("n_hit", F.lit(0)).withColumn("items", F.array().cast("array<string>")))
+        none = {"n_hit": F.lit(0), "longest": F.lit(0), "items": F.array().cast("array<string>")}
+        return _result(rows.withColumns(none), short_share)
     rows = rows.checkpoint()
 
     near = rows.where(F.size("found") > 0).select("key", F.explode("found").alias("f")).select("key", "f.*")
@@ -94,13 +98,14 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
         spans, F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
         lambda a, s: F.struct((a["n"] + F.greatest(s["end"] - F.greatest(s["start"], a["end"]), F.lit(0))).alias("n"),
                               F.greatest(a["end"], s["end"]).alias("end")), lambda a: a["n"])
-    n_hit = hits.groupBy("key").agg(covered.alias("n_hit"))
+    n_hit = hits.groupBy("key").agg(covered.alias("n_hit"), F.max("n").alias("longest"))
     listed = hits.select("key", "n", "words").distinct().join(windows, ["n", "words"]) \
         .groupBy("key").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
-    return _result(rows.drop("found").join(n_hit, "key", "left").join(listed, "key", "left"))
+    return _result(rows.drop("found").join(n_hit, "key", "left").join(listed, "key", "left"), short_share)
 
 
-def _result(rows: DataFrame) -> DataFrame:
+def _result(rows: DataFrame, short_share: float) -> DataFrame:
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
+    contaminated = (F.coalesce("longest", F.lit(0)) == WINDOW) | (n_hit > F.col("n_words") * short_share)
     return rows.select("doc_id", "text_code", "n_words", n_hit.alias("n_hit"),
-                       F.coalesce("items", F.array().cast("array<string>")).alias("items"), (n_hit > 0).alias("contaminated"))
+                       F.coalesce("items", F.array().cast("array<string>")).alias("items"), contaminated.alias("contaminated"))

@@ -35,6 +35,13 @@ def test_quality_without_labels_keeps_all(spark):
     assert found.count() == docs.count() and found.where("not kept").count() == 0
 
 
+def test_short_benchmark_items_drop_only_documents_made_of_them(spark, tmp_path):
+    passage = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([(1, "the"), (2, "Is it?"), (3, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents(spark, ["the cat and the dog", "Is it? The end", "is it so or not", f"{passage} " + "more " * 50, "", None])
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()) == [0, 2, 4, 5]
+
+
 def test_pipeline(spark, odd):
     docs = before = spark.read.parquet(f"{odd}/documents.parquet").checkpoint()
     for name, stage in corpus_pipeline.STAGES:
