@@ -1,7 +1,6 @@
-"""Text jobs over the tables ``documents``, ``pages``, ``benchmark`` and ``labels``.
+"""Jobs over the tables ``documents``, ``pages``, ``benchmark``, ``labels`` and ``embeddings``.
 
-Each takes the session and the folder that holds the tables, applies one operator to a whole table, and
-returns one row per document or page.
+Each takes the session and the folder that holds the tables and applies one operator to a whole table.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from glyphkit.llm.fingerprints import fingerprint_neighbours
 from glyphkit.llm.html_text import page_texts
 from glyphkit.llm.mixing import cycled_weights, mix_sources
 from glyphkit.llm.near_duplicates import near_duplicates
+from glyphkit.llm.nearest import nearest_neighbours
 from glyphkit.llm.quality import good_labels, quality
 from glyphkit.llm.secrets import BASE_RULES, find_secrets
 from glyphkit.llm.token_counts import token_counts
@@ -97,3 +97,8 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix as large as all documents takes from each; sources weigh 5, 2, 1 in turn."""
     docs = _table(spark, root, "documents")
     return mix_sources(docs, cycled_weights(docs, (5, 2, 1)), passes=3).drop("text_code")
+
+
+def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest other vectors, by cosine, of every fiftieth vector."""
+    return nearest_neighbours(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, most=5)
