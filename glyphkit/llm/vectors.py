@@ -17,6 +17,8 @@ from glyphkit.session import ship_package
 
 #: Vector components of the queries that one task holds.
 BLOCK_COMPONENTS = 1 << 22
+#: Rows that a slice has on average, at least; every slice returns its own best rows of each query.
+SLICE_ROWS = 4096
 #: Queries and rows that are scored at once, so that the scores stay in the processor's cache.
 QUERY_TILE, ROW_TILE = 64, 2048
 
@@ -34,7 +36,7 @@ def meet(queries: DataFrame, rows: DataFrame, search: Callable[[pa.Table], Calla
     """What ``search`` finds for all ``queries`` among all ``rows``; both have columns of ``numbered``.
 
     Queries are dealt into blocks that fit a task, rows into as many slices as it takes to occupy the
-    cluster, and every block meets every slice in a task of its own.  There ``search`` receives the block and
+    cluster (fewer if there are few rows), and every block meets every slice in a task of its own.  There ``search`` receives the block and
     returns a function; that takes the slice piece by piece, ordered by id, and at last None, and returns
     batches of ``schema`` or None.  A task so holds one block and one piece.  Vectors of
     another length than most of the queries take no part.
@@ -43,7 +45,7 @@ def meet(queries: DataFrame, rows: DataFrame, search: Callable[[pa.Table], Calla
     ship_package(spark)
     n, size = queries.agg(F.count("id"), F.mode(F.size("vector"), True)).first()
     blocks = max(1, -(-n * (size or 1) // BLOCK_COMPONENTS))
-    slices = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // blocks)
+    slices = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")) // blocks, rows.count() // SLICE_ROWS))
 
     def dealt(side: int, table: DataFrame, own: int, others: int) -> DataFrame:
         place = F.pmod(F.xxhash64("id", "vector"), F.lit(own)).cast("int")
