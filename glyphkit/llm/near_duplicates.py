@@ -2,14 +2,15 @@
 
 Every text is a set of word shingles.  One permutation places the shingles on a ring of slots; a second
 one, shifted by one slot per coordinate, gives all coordinates of the signature.  Bands of coordinates
-propose groups of texts that may be alike; inside each group full shingle sets are compared.  Only links
-that join two parts of a group are kept, so a group of n copies yields fewer than n links.
+propose texts that may be alike; texts that share a band are first compared by short sketches, a few bits of each
+coordinate.  Only groups that sketches connect exchange their texts, whose full shingle sets are compared.  Links
+are kept only if they join two parts of a group, so a group of n copies yields fewer than n.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,6 +30,8 @@ BAND_ROWS, MISSED = 6, 1e-6
 BLOCK, BLOCK_SHINGLES = 5000, 4_000_000
 #: Texts of a split group that every block is compared with first.
 GUIDES = 20
+#: A sketch has the lowest bits of so many coordinates; texts at the threshold may fall short by so many standard errors.
+SKETCHED, SKETCH_BITS, ERRORS = 192, 4, 5
 
 
 def bands_for(percent: int) -> int:
@@ -51,28 +54,44 @@ def signature(shingles: np.ndarray, coordinates: int) -> np.ndarray:
     return least
 
 
+def sketch(coordinates: np.ndarray) -> bytes:
+    """The lowest bits of the first ``SKETCHED`` coordinates, all lowest ones first."""
+    first = np.zeros(SKETCHED, np.uint32)
+    first[:len(coordinates)] = coordinates[:SKETCHED]
+    return np.packbits(first >> np.arange(SKETCH_BITS, dtype=np.uint32)[:, None] & 1, axis=1).tobytes()
+
+
+def most_apart(percent: int, coordinates: int) -> float:
+    """Coordinates in which the sketches of two texts of ``percent`` similarity differ, at most."""
+    n, share = min(coordinates, SKETCHED), (1 - percent / 100) * (1 - 0.5 ** SKETCH_BITS)
+    return n * share + ERRORS * math.sqrt(n * share * (1 - share))
+
+
 def _sketches(words: int, bands: int):
     by_row = multipliers(BAND_ROWS + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in slices(batch.column("text").to_pylist()):
-                sizes, nodes, keys = [], [], []
+                sizes, nodes, keys, short = [], [], [], []
                 for s in shingle_sets(texts, words):
                     sizes.append(len(s))
                     if not len(s):
                         nodes.append(None)
                         keys.append(None)
+                        short.append(None)
                         continue
                     nodes.append(int(mix((s * mix(s)).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0]))
-                    rows = signature(s, BAND_ROWS * bands).reshape(BAND_ROWS, bands).astype(np.uint64)
+                    coordinates = signature(s, BAND_ROWS * bands)
+                    short.append(sketch(coordinates))
+                    rows = coordinates.reshape(BAND_ROWS, bands).astype(np.uint64)
                     band = (rows * by_row[:BAND_ROWS, None]).sum(axis=0, dtype=np.uint64)
                     keys.append(mix(band + np.arange(bands, dtype=np.uint64) * by_row[-1]).view(np.int64))
                 part = batch.slice(first, len(texts))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("code"), pa.array(sizes, pa.int64()),
-                     pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                    ["doc_id", "code", "n_shingles", "node", "bands"])
+                     pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(short, pa.binary())],
+                    ["doc_id", "code", "n_shingles", "node", "bands", "sketch"])
 
     return run
 
@@ -93,12 +112,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     coded = rows.withColumn("code", F.xxhash64("text"))
     stored = fresh_dir(spark, "sketches")
-    coded.mapInArrow(_sketches(words, bands), "doc_id long, code long, n_shingles long, node long, bands array<long>") \
+    coded.mapInArrow(_sketches(words, bands), "doc_id long, code long, n_shingles long, node long, bands array<long>, sketch binary") \
         .write.parquet(stored)
     sketches = spark.read.parquet(stored)
 
     distinct = sketches.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "code", "n_shingles", "bands")).alias("sample"))
+        F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "code", "n_shingles", "bands", "sketch")).alias("sample"))
     sets = distinct.select("node", "least_id", "sample.*").checkpoint()
     links = _links(coded, sets, words, percent)
     roots = components(links)
@@ -113,35 +132,45 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 
 def _links(coded: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """Verified links ``(a, b)`` between distinct sets, enough to connect what all links would connect.
+    """Verified links ``(a, b)`` between distinct sets, enough to connect what all links would connect."""
+    tasks = int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    A small candidate group is compared in one task.  A large one is split into blocks.  Each block is
-    compared within itself and with a few guides, which connects nearly all of a group of copies.  Only the
-    texts that are still apart from the largest part of their group are then compared with all its blocks.
-    """
-    in_band = sets.select(F.explode("bands").alias("band"), "node")
-    shared = in_band.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a <> z")
-    groups = components(in_band.join(shared, "band").where("node <> a").select("a", F.col("node").alias("b")))
+    def by_sketch(rows: DataFrame) -> DataFrame:
+        dealt = rows.select("grp", "node", "side", "part", "n_shingles", "sketch").repartition(tasks, "grp").sortWithinPartitions("grp")
+        return dealt.mapInArrow(_plausible(percent, most_apart(percent, BAND_ROWS * bands_for(percent))), "a long, b long")
 
-    placed = groups.join(sets.select("node", "doc_id", "code", "n_shingles"), "node")
-    sizes = placed.groupBy("root").agg(_blocks().alias("blocks"))
-    members = placed.join(sizes, "root").withColumn("own", _block_of("blocks")).checkpoint()
-    split = members.where("blocks > 1")
-
-    def compared(rows: DataFrame) -> DataFrame:
-        """Links among ``rows`` (``grp``, ``side``, ``part`` and a member's columns) of each ``grp``."""
+    def by_text(rows: DataFrame) -> DataFrame:
         same = F.col("m.doc_id").eqNullSafe(F.col("t.doc_id")) & (F.col("m.code") == F.col("t.code"))
         pair = F.xxhash64("doc_id", "code")
         wanted = coded.where(in_bitmap(bitmap(rows, pair), pair))
         texts = rows.alias("m").join(wanted.alias("t"), same).select("grp", "node", "side", "part", "text")
-        tasks = int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return texts.repartition(tasks, "grp").sortWithinPartitions("grp").mapInArrow(_verified(words, percent), "a long, b long")
 
+    in_band = sets.select(F.explode("bands").alias("root"), "node")
+    shared = in_band.groupBy("root").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a <> z").select("root")
+    alike = _connected(in_band.join(shared, "root").join(sets.select("node", "n_shingles", "sketch"), "node"), by_sketch, _blocks(BLOCK))
+    texts = components(alike).join(sets.select("node", "doc_id", "code", "n_shingles"), "node")
+    return _connected(texts, by_text, _blocks(BLOCK, BLOCK_SHINGLES))
+
+
+def _connected(placed: DataFrame, compared: Callable[[DataFrame], DataFrame], blocks: Column) -> DataFrame:
+    """Links that connect what ``compared`` connects within each group ``root`` of ``placed``.
+
+    ``compared`` takes the columns of ``placed`` with ``grp``, ``side`` and ``part``, and returns links among the rows
+    of each ``grp``.  A small group is compared in one task.  A large one is split into blocks.  Each block is
+    compared within itself and with a few guides, which connects nearly all of a group of copies.  Only rows
+    that are still apart from the largest part of their group are then compared with all its blocks.
+    """
+    own_columns = [c for c in placed.columns if c != "root"]
+    sizes = placed.groupBy("root").agg(blocks.alias("blocks"))
+    members = placed.join(sizes, "root").withColumn("own", _block_of("blocks")).checkpoint()
+    split = members.where("blocks > 1")
+
     def in_block(rows: DataFrame) -> DataFrame:
-        return rows.select(F.xxhash64("root", "own").alias("grp"), F.lit(0).alias("side"), F.col("node").alias("part"), "node", "doc_id", "code")
+        return rows.select(F.xxhash64("root", "own").alias("grp"), F.lit(0).alias("side"), F.col("node").alias("part"), *own_columns)
 
-    if split.count() == 0:
-        return compared(in_block(members))
+    if split.isEmpty():
+        return compared(in_block(members)).checkpoint()
     first = F.row_number().over(Window.partitionBy("root").orderBy("node"))
     guides = split.withColumn("place", first).where(F.col("place") <= GUIDES) \
         .withColumn("own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -151,23 +180,80 @@ def _links(coded: DataFrame, sets: DataFrame, words: int, percent: int) -> DataF
         .withColumn("part", F.coalesce("part", "node"))
     largest = parts.groupBy("root", "part").agg(F.count("node").alias("n")).groupBy("root").agg(F.max_by("part", "n").alias("largest"))
     apart = parts.join(largest, "root").where("part <> largest").checkpoint()
-    rounds = apart.groupBy("root").agg(_blocks().alias("rounds"))
+    rounds = apart.groupBy("root").agg(blocks.alias("rounds"))
     meeting = F.xxhash64("root", "own", "round").alias("grp")
     rest = apart.join(rounds, "root").withColumn("round", _block_of("rounds")) \
         .withColumn("own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     every = parts.join(rounds, "root").withColumn("round", F.explode(F.sequence(F.lit(0), F.col("rounds") - 1)))
-    sides = [rows.select(meeting, F.lit(side).alias("side"), "part", "node", "doc_id", "code") for side, rows in ((1, rest), (2, every))]
-    return links.unionByName(compared(sides[0].unionByName(sides[1])))
+    sides = [rows.select(meeting, F.lit(side).alias("side"), "part", *own_columns) for side, rows in ((1, rest), (2, every))]
+    return links.unionByName(compared(sides[0].unionByName(sides[1]))).checkpoint()
 
 
-def _blocks() -> Column:
-    return F.ceil(F.greatest(F.count("node") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+def _blocks(rows: int, shingles: int | None = None) -> Column:
+    count = F.count("node") / rows
+    return F.ceil(F.greatest(count, F.sum("n_shingles") / shingles) if shingles else count).cast("int")
 
 
 def _block_of(blocks: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
 
 
+def _plausible(percent: int, most: float):
+    """Links between rows of a group whose sketches differ in at most ``most`` coordinates."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_groups(batches):
+            grp, node, side, part, n = (rows.column(c).to_numpy() for c in ("grp", "node", "side", "part", "n_shingles"))
+            bits = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64)
+            bits = np.ascontiguousarray(bits.reshape(len(grp), -1).T).reshape(SKETCH_BITS, -1, len(grp))
+
+            def near(i: np.ndarray | slice, j: np.ndarray | slice) -> np.ndarray:
+                fits = 100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j])
+                differ = np.bitwise_or.reduce([plane[:, i] ^ plane[:, j] for plane in bits])
+                return fits & (np.bitwise_count(differ).sum(axis=0) <= most)
+
+            starts = np.append(np.flatnonzero(np.diff(grp, prepend=grp[0] - 1)), len(grp))
+            first, every = np.repeat(starts[:-1], np.diff(starts)), np.arange(len(grp))
+            meets = (first < every) & (side[first] == 0) & (side == 0) & (part[first] != part)
+            meets[meets] = near(first[meets], every[meets])
+            links, part = [np.stack([first[meets], every[meets]])], np.where(meets, part[first], part)
+            for k in np.flatnonzero(np.add.reduceat(~meets, starts[:-1]) > 1):
+                links += _rest(slice(starts[k], starts[k + 1]), part, side, near)
+            a, b = np.concatenate(links, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(node[a]), pa.array(node[b])], ["a", "b"])
+
+    return run
+
+
+def _rest(group: slice, part: np.ndarray, side: np.ndarray, near: Callable) -> Iterator[np.ndarray]:
+    """Links between the parts of a group, one for every two that are joined."""
+    part, side = part[group], side[group]
+    for i in range(len(part) - 1):
+        meets = (part[i + 1:] != part[i]) & ((side[i + 1:] != side[i]) | (side[i] == 0))
+        if not meets.any():
+            continue
+        others = np.flatnonzero(meets & near(slice(group.start + i, group.start + i + 1), slice(group.start + i + 1, group.stop))) + i + 1
+        joined, at = np.unique(part[others], return_index=True)
+        if len(joined):
+            part[np.isin(part, joined)] = part[i]
+            yield np.stack([np.full(len(at), i), others[at]]) + group.start
+
+
+def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of a partition sorted by ``grp``, piece by piece, no group in two pieces."""
+    waiting = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        grp = batch.column("grp").to_numpy()
+        last = int(np.searchsorted(grp, grp[-1]))
+        if last or waiting and waiting[-1].column("grp")[-1].as_py() != grp[0]:
+            yield pa.Table.from_batches([*waiting, batch.slice(0, last)])
+            waiting = []
+        waiting.append(batch.slice(last))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[tuple[int, int], tuple[int, str]]]:
     """The rows of each group of a sorted partition: part and text by node and side."""
     group, rows = None, {}

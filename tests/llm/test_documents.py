@@ -73,6 +73,25 @@ def test_near_duplicates(spark, monkeypatch, words, percent, block):
     assert ordered(found.collect()) == ordered(plain_near_duplicates(docs.collect(), words, percent))
 
 
+def test_near_duplicates_among_texts_that_share_half_their_words(spark):
+    frame, draw = prose(80, 60), random.Random(8)
+    values = [f"{frame} {prose(1000 + k, 60)}" for k in range(150)]
+    values += [values[k].replace(" " + values[k].split(" ")[-1 - draw.randrange(40)] + " ", " changed ", 1) for k in range(0, 150, 10)]
+    docs = documents(spark, values)
+    found = near.near_duplicates(docs, 3, 80).select("doc_id", "n_shingles", "component_id", "kept").collect()
+    assert ordered(found) == ordered(plain_near_duplicates(docs.collect(), 3, 80)) and not all(r.kept for r in found)
+
+
+def test_only_alike_texts_are_compared_in_full(spark, monkeypatch):
+    """Texts with a common frame share bands, but their sketches keep them out of one group."""
+    frame, sizes = prose(80, 100), []
+    values = [f"{frame} {prose(1000 + k, 100)}" for k in range(400)]
+    connected = near._connected
+    monkeypatch.setattr(near, "_connected", lambda placed, *rest: sizes.append(placed.count()) or connected(placed, *rest))
+    near.near_duplicates(documents(spark, [*values, values[7] + " end"]), 3, 85)
+    assert sizes[0] > 200 and sizes[1] < 10
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near.near_duplicates(documents(spark, [])).count() == 0
     assert [tuple(r)[:4] for r in near.near_duplicates(documents(spark, [None, ""])).orderBy("doc_id").collect()] == \
