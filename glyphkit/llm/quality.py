@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +19,13 @@ from glyphkit.session import ensure_checkpoint_dir
 
 #: Labelled documents that the classifier is fitted on, at most.
 MOST_LABELLED = 20_000
-#: Letters of a word that count.
-STEM = 5
+#: Words are told apart by a hash of so many values; any word counts, whether or not the labelled texts had it.
+WORD_SLOTS = 1 << 18
 
 
 def features(text: Column) -> Column:
-    """The first letters of each word in lower case, which inflected forms share, and signs of the text's
-    shape: the shares of capitals, of symbols and of words that repeat the one before, each as one of a few
-    levels."""
+    """Each word in lower case, and signs of the text's shape: the shares of capitals, of symbols and of words
+    that repeat the one before, each as one of a few levels."""
     length = F.greatest(F.length(text), F.lit(1))
 
     def level(name: str, count: Column) -> Column:
@@ -37,7 +36,7 @@ def features(text: Column) -> Column:
     symbols = F.length(F.regexp_replace(text, r"[^!#$%&*+<=>@\\^_`{|}~]+", ""))
     repeats = length - F.length(F.regexp_replace(text, r"(?<![^\s])(\S++)(?:\s+\1(?!\S))+", "$1"))
     shape = F.array(level("capitals", capitals), level("symbols", symbols), level("repeats", repeats))
-    return F.concat(shape, F.transform(plain_words(text), lambda word: F.substring(word, 1, STEM)))
+    return F.concat(shape, plain_words(text))
 
 
 def fit_classifier(labelled: DataFrame, most: int = MOST_LABELLED, seed: int = 5) -> PipelineModel | None:
@@ -51,7 +50,7 @@ def fit_classifier(labelled: DataFrame, most: int = MOST_LABELLED, seed: int = 5
     if share < 1:
         known = known.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = known.select(F.col("good").cast("double").alias("good"), features(F.col("text")).alias("words")).persist()
-    words = CountVectorizer(inputCol="words", outputCol="features", binary=True, minDF=5.0, vocabSize=1 << 16)
+    words = HashingTF(inputCol="words", outputCol="features", binary=True, numFeatures=WORD_SLOTS)
     logistic = LogisticRegression(labelCol="good", regParam=0.0001, elasticNetParam=1.0, maxIter=60, standardization=False)
     model = Pipeline(stages=[words, logistic]).fit(rows)
     rows.unpersist()
