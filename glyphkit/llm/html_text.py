@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -17,23 +18,26 @@ from pyspark.sql import functions as F
 from glyphkit.session import ship_package
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = set("head script style template noscript title iframe object audio video canvas desc metadata defs select datalist".split())
+#: A column is padded to its longest line, but to no more than so many characters.
+MOST_PADDED = 80
+HIDDEN = set("head script style template noscript title iframe object audio video canvas desc metadata defs datalist".split())
 #: What may stand in a page's head; anything else ends it.
 IN_HEAD = set("title meta link base style script noscript template".split())
 APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCKS = APART | set("html body div section article aside header footer nav main address form fieldset li dt dd tr caption "
-                     "thead tbody tfoot details summary figcaption legend option".split())
+                     "thead tbody tfoot details summary figcaption legend".split())
 #: Tags whose start ends an open element of the kinds named first, unless one of the second kinds is nearer.
 IMPLIED = {tag: (set(kinds.split()), set(until.split())) for tag, kinds, until in (
     ("li", "li", "ul ol"), ("dt", "dt dd", "dl"), ("dd", "dt dd", "dl"), ("td", "td th", "tr table"), ("th", "td th", "tr table"),
-    ("tr", "tr", "table"), ("thead", "thead tbody tfoot", "table"), ("tbody", "thead tbody tfoot", "table"), ("tfoot", "thead tbody tfoot", "table"))}
+    ("tr", "tr", "table"), ("thead", "thead tbody tfoot", "table"), ("tbody", "thead tbody tfoot", "table"), ("tfoot", "thead tbody tfoot", "table"),
+    ("option", "option", "select"), ("optgroup", "option optgroup", "select"))}
 #: Elements that an end tag of something outside them does not close.
 WALLS = {"table", "td", "th"}
 CELLS, ROWS = {"td", "th"}, {"tr", "thead", "tbody", "tfoot"}
 #: Tags whose start ends an open paragraph, unless one of the second kinds is nearer.
 ENDS_PARAGRAPH, PARAGRAPH_WALLS = BLOCKS - CELLS - {"li"}, WALLS | {"li", "div"}
 #: Parts of a line that stand apart from the text around them.
-BOXES = CELLS | {"button", "textarea"}
+BOXES = CELLS | {"button", "textarea", "select"}
 
 
 class Element:
@@ -43,7 +47,7 @@ class Element:
         self.tag, self.attrs, self.children, self.rows = tag, attrs, [], ""
 
     def visible(self) -> bool:
-        if self.tag in HIDDEN or "hidden" in self.attrs:
+        if self.tag in HIDDEN or "hidden" in self.attrs or self.tag == "dialog" and "open" not in self.attrs:
             return False
         style = self.attrs.get("style")
         return not style or not re.search("display:none|visibility:hidden", re.sub(r"\s", "", style).lower())
@@ -71,6 +75,7 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in ("html", "body"):
             self._close({"head"}, set())
+            self.root.attrs = dict(attrs) | self.root.attrs
             return
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
             self._close({"head"}, set())
@@ -138,18 +143,73 @@ class Layout:
         return "".join(self.parts)
 
 
-def _table(table: Element) -> str:
-    rows, stack = [], [table]
+def _number(value: str | None, default: int = 1) -> int:
+    """The whole number at the start of an attribute."""
+    found = re.match(r"\s*(-?\d{1,9})", value or "")
+    return int(found[1]) if found else default
+
+
+def _grid(table: Element) -> list[list[tuple[int, int, list[str]]]]:
+    """Per row its cells: first column, columns spanned, lines of text.  Cells keep clear of those that reach
+    down from rows above."""
+    rows, stack, taken = [], [table], {}
     while stack:
         element = stack.pop()
-        if element.tag == "tr":
-            cells = [c for c in element.children if isinstance(c, Element) and c.tag in CELLS and c.visible()]
-            rows.append([" ".join(render(c).split()) for c in cells])
-        else:
+        if element.tag != "tr":
             inner = [c for c in element.children if isinstance(c, Element) and c.visible() and c.tag in ROWS]
             stack.extend(reversed(inner))
-    widths = [max(len(row[k]) if k < len(row) else 0 for row in rows) for k in range(max(map(len, rows), default=0))]
-    return "\n".join("  ".join(cell.ljust(width) for cell, width in zip(row, widths, strict=False)).rstrip() for row in rows if any(row))
+            continue
+        row, column = [], 0
+        for cell in element.children:
+            if isinstance(cell, Element) and cell.tag in CELLS and cell.visible():
+                while taken.get(column, 0) > len(rows):
+                    column += 1
+                wide, high = (min(max(_number(cell.attrs.get(a)), 1), 1000) for a in ("colspan", "rowspan"))
+                if high > 1:
+                    taken.update(dict.fromkeys(range(column, column + wide), len(rows) + high))
+                row.append((column, wide, render(cell).split("\n")))
+                column += wide
+        rows.append(row)
+    return rows
+
+
+def _table(table: Element) -> str:
+    """The rows with each cell as a block of lines, columns side by side."""
+    rows = _grid(table)
+    widths = dict.fromkeys(sorted({column for row in rows for column, _, _ in row}), 0)
+    for column, wide, lines in sorted((cell for row in rows for cell in row), key=itemgetter(1)):  # single columns first
+        inside = [column] if wide == 1 else [c for c in range(column, column + wide) if c in widths]
+        missing = min(max(map(len, lines)), MOST_PADDED) - sum(widths[c] + 2 for c in inside) + 2
+        widths[inside[-1]] += max(missing, 0)
+    starts, at = {}, 0
+    for column, width in widths.items():
+        starts[column] = at
+        at += width + 2
+    out = []
+    for row in rows:
+        for k in range(max((len(lines) for _, _, lines in row), default=0)):
+            line = ""
+            for column, _, lines in row:
+                if k < len(lines) and lines[k]:
+                    line = line.ljust(starts[column] if not line else max(starts[column], len(line) + 2)) + lines[k]
+            out.append(line)
+        while out and not out[-1]:
+            out.pop()
+    return "\n".join(out)
+
+
+def _shown(select: Element) -> list:
+    """Of a select box, the text of the option that is chosen, else of the first."""
+    options, stack = [], [select]
+    while stack:
+        node = stack.pop()
+        if isinstance(node, Element) and node.visible():
+            if node.tag == "option":
+                options.append(node)
+            else:
+                stack.extend(reversed(node.children))
+    chosen = [o for o in options if "selected" in o.attrs]
+    return (chosen[-1:] or options[:1])
 
 
 def _loose(table: Element) -> list:
@@ -171,12 +231,15 @@ def render(root: Element) -> str:
     while stack:
         what, value, number = stack.pop()
         if what == "in":
-            count = 0
+            count = number
             steps = []
             for child in value:
-                if isinstance(child, Element) and child.tag == "li":
+                if count is not None and isinstance(child, Element) and child.tag == "li" and child.visible():
+                    count = _number(child.attrs.get("value"), count)
+                    steps.append(("one", child, count))
                     count += 1
-                steps.append(("one", child, count if number == "ol" else None))
+                else:
+                    steps.append(("one", child, None))
             stack.extend(reversed(steps))
         elif what == "end":
             out.ends(value)
@@ -195,17 +258,19 @@ def render(root: Element) -> str:
             out.space |= value.tag in BOXES
             stack.append(("end", ends, int(is_list)))
             if value.tag == "li":
-                out.mark(f"{number}. " if number else "- ")
+                out.mark("- " if number is None else f"{number}. ")
             if value.tag == "pre":
                 stack.append(("pre", _plain(value), None))
             elif value.tag == "table":
                 stack.append(("pre", value.rows, None))
                 stack.append(("end", 1, None))
                 stack.append(("in", _loose(value), None))
+            elif value.tag == "select":
+                stack.append(("in", _shown(value), None))
             elif value.tag == "img":
                 out.text(value.attrs.get("alt") or "")
             else:
-                stack.append(("in", value.children, value.tag))
+                stack.append(("in", value.children, _number(value.attrs.get("start")) if value.tag == "ol" else None))
     return out.result()
 
 
@@ -228,14 +293,15 @@ def visible_text(html: str | None) -> str:
     builder.close()
     for table in reversed(builder.tables):  # those inside others first
         table.rows = _table(table)
-    return render(builder.root)
+    return render(builder.root) if builder.root.visible() else ""
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
     """``(page_id, text)`` for every row of ``pages`` (``page_id``, ``html``): all text that a reader sees.
 
     Null and empty pages give an empty text, malformed ones what a tolerant reading finds.  Each page is
-    rendered whole and on its own; repeated rows give repeated results.
+    rendered whole and on its own; repeated rows give repeated results.  Select boxes show their chosen or first
+    option.  What a ``details`` element holds counts as seen, open or not.
     """
     ship_package(pages.sparkSession)
     rendered = F.pandas_udf(lambda pages: pd.Series([visible_text(p) for p in pages], dtype=object), "string")

@@ -118,7 +118,15 @@ def test_members_of_packages(monkeypatch):
     ("<table><tbody>x<tr>y<td>a<td>b</table>", "xy\na  b"), ("<table><form><tr><td>a<td>b</form></table>c", "a  b\n\nc"),
     ("<td>a</td><td>b</td>", "a b"), ("<svg><title>t</title><text>s</text></svg>", "s"),
     ("<ul><li>a<ol><li>b<li>c</ol><li>d</ul>e", "- a\n  1. b\n  2. c\n- d\n\ne"),
-    ("<table><tr><td>a<table><tr><td>x<td>y</table><td>b</table>", "a x y  b"),
+    ("<table><tr><td>a<table><tr><td>x<td>y</table><td>b</table>", "a     b\n\nx  y"),
+    ("<table><tr><td><h2>T</h2><p>one</p><p>two</p><ul><li>x<li>y</ul><pre>a\n  b</pre><td>side</table>", "T    side\n\none\n\ntwo\n\n- x\n- y\n\na\n  b"),
+    ("<table><tr><td colspan=2>wide heading<td>c<tr><td>1<td>2<td>3</table>", "wide heading  c\n1  2          3"),
+    ("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>", "a  b\n   c\nd  e"),
+    ("<p>Size <select><option>S<option selected>M<option>L</select> only", "Size M only"),
+    ("<select><optgroup label=g><option>first</option><option>second</option></optgroup></select>", "first"),
+    ("<body hidden>all", ""), ("<dialog>closed</dialog><dialog open>open</dialog>", "open"),
+    ("<ol><li>a<li hidden>b<li>c</ol><ol start=7><li>x<li value=9>y<li>z</ol>", "1. a\n2. c\n\n7. x\n9. y\n10. z"),
+    ("<table><tr><td>" + "w" * 500 + "<td>x<tr><td>a<td>b</table>", "w" * 500 + "  x\na" + " " * 81 + "b"),
     ("<table><tr><td>" * 3000 + "deep", "deep"), ("<b></i>" * 50_000 + "x", "x"),
 ])
 def test_visible_text(html, text):
