@@ -8,6 +8,8 @@ aggregates, so a pair that repeats very often costs no more than any other.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -167,3 +169,65 @@ def blend_models(scores: DataFrame, heads=HEADS) -> DataFrame:
     every = long.select("image_id", "head").distinct()
     return every.join(best, ["image_id", "head"], "left") \
         .select("image_id", "head", (-F.col("best.last")).alias("target"), F.coalesce("models", F.lit(0)).alias("models"))
+
+
+def submission_check(scores: DataFrame, expected: DataFrame, labels: DataFrame, heads=HEADS) -> DataFrame:
+    """What is wrong with each model's submission, per ``head``.
+
+    ``scores`` are the cleaned scores of test images, ``expected`` has the ``image_id`` of every image that a
+    submission needs.  ``missing`` counts those without a row, ``empty`` those without a class, ``unexpected``
+    other images.  ``top_target`` is the most frequent class (ties: the lowest), ``top_share`` its share of all
+    answers and ``label_share`` that in ``labels``.  Rows are reduced to one per class before anything is compared.
+    """
+    wanted = expected.select("image_id").distinct().withColumn("known", F.lit(1))
+    parts = F.explode(F.array(*[F.struct(F.lit(h).alias("head"), F.col(h).cast("int").alias("class")) for h in heads]))
+    answers = decode_argmax(scores, heads).join(wanted, "image_id", "left").select("model", "known", parts.alias("p"))
+    classes = answers.groupBy("model", "p.head", "p.class").agg(F.count(F.lit(1)).alias("n"), F.count("known").alias("found"))
+    given = F.col("class").isNotNull()
+    top = F.max(F.when(given, F.struct("n", (-F.col("class")).alias("below"))))
+    summary = classes.groupBy("model", "head").agg(
+        F.sum("found").alias("found"), F.sum(F.when(~given, F.col("found"))).alias("empty"), F.sum(F.col("n") - F.col("found")).alias("unexpected"),
+        F.count("class").alias("classes"), top.alias("top"), F.sum(F.when(given, F.col("n"))).alias("answers"))
+    shares = labels.select(parts.alias("p")).groupBy("p.head", "p.class").agg(F.count(F.lit(1)).alias("n"))
+    shares = shares.select("head", F.col("class").alias("top_target"), (F.col("n") / F.sum("n").over(Window.partitionBy("head"))).alias("label_share"))
+    return summary.crossJoin(F.broadcast(wanted.agg(F.count("known").alias("expected")))) \
+        .withColumn("top_target", -F.col("top.below")).join(shares, ["head", "top_target"], "left") \
+        .select("model", "head", "expected", (F.col("expected") - F.col("found")).alias("missing"), F.coalesce("empty", F.lit(0)).alias("empty"),
+                "unexpected", "classes", "top_target", (F.col("top.n") / F.col("answers")).alias("top_share"),
+                F.when(F.col("top_target").isNotNull(), F.coalesce("label_share", F.lit(0.0))).alias("label_share"))
+
+
+def known_characters(labels: DataFrame) -> DataFrame:
+    """Each combination of classes in ``labels`` with its most frequent spelling, outer white space left out;
+    ties go to the first by code points."""
+    spelled = F.regexp_replace("grapheme", r"(?U)^\s+|\s+$", "")
+    counts = labels.where("grapheme is not null").groupBy(*HEADS, spelled.alias("grapheme")).agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy(*HEADS).agg(F.min(F.struct((-F.col("n")).alias("n"), "grapheme"))["grapheme"].alias("grapheme"))
+
+
+def read_characters(scores: DataFrame, labels: DataFrame) -> DataFrame:
+    """The most probable of the ``known_characters`` for every row of ``scores``: the product of its classes'
+    probabilities, ties going to the lowest classes.  Rows with a null array have no character.
+
+    There are at most as many characters as combinations of classes, so they travel with the tasks.
+    """
+    known = sorted(map(tuple, known_characters(labels).collect()), key=lambda row: row[:3])
+    classes = np.array([row[:3] for row in known], dtype=np.int64).reshape(-1, 3)
+
+    def choose(batches):
+        for batch in batches:
+            n, arrays = len(batch), [batch.column(h) for h in HEADS]
+            best, odds = np.full(n, -1), np.zeros(n)
+            whole = np.flatnonzero(np.all([a.is_valid() for a in arrays], axis=0))
+            for rows in np.array_split(whole, len(whole) // 1024 + 1):
+                if len(rows) and len(known):
+                    each = [np.array(a.take(pa.array(rows)).to_pylist(), dtype=np.float64)[:, c] for a, c in zip(arrays, classes.T, strict=True)]
+                    product = each[0] * each[1] * each[2]
+                    best[rows], odds[rows] = product.argmax(axis=1), product.max(axis=1)
+            found = [known[k] if k >= 0 else (None,) * 4 for k in best.tolist()]
+            columns = [pa.array([row[k] for row in found], pa.int32() if k < 3 else pa.string()) for k in range(4)]
+            yield pa.RecordBatch.from_arrays([batch.column("image_id"), batch.column("model"), *columns, pa.array(odds, mask=best < 0)],
+                                             ["image_id", "model", *HEADS, "grapheme", "probability"])
+
+    schema = f"image_id string, model string, {', '.join(f'{h} int' for h in HEADS)}, grapheme string, probability double"
+    return scores.select("image_id", "model", *HEADS).mapInArrow(choose, schema)

@@ -285,3 +285,20 @@ def ensemble_submission(spark: SparkSession, root: str, out_dir: str | None = No
     stored = spark.read.parquet(f"{out_dir}/ranked")
     write_csv(stored, f"{out_dir}/csv")
     return stored.select("rank", "row_id", "target", "models")
+
+
+def submission_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per model and head, what to look at before uploading: lost, unknown and empty images, and a head that
+    answers almost always the same.  A model without test scores has all images missing."""
+    scores, tests = TB.scores(spark, root), TB.image_ids(spark, root, TB.TEST_TABLES)
+    found = S.submission_check(_test_rows(_clean(spark, root)), tests, TB.labels(spark, root))
+    every = scores.select("model").distinct().select("model", F.explode(F.array(*map(F.lit, HEADS))).alias("head"))
+    expected = tests.agg(F.count_distinct("image_id").alias("expected"))
+    filled = every.crossJoin(F.broadcast(expected)).join(found.drop("expected"), ["model", "head"], "left")
+    none = {c: 0 for c in ("empty", "unexpected", "classes")}
+    return filled.withColumn("missing", F.coalesce("missing", "expected")).fillna(none).select(found.columns)
+
+
+def read_graphemes(spark: SparkSession, root: str) -> DataFrame:
+    """The written character of every scored image: the most probable one that the labels know."""
+    return S.read_characters(TB.scores(spark, root), TB.labels(spark, root))
