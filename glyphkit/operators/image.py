@@ -197,7 +197,7 @@ def pixel_moments(df: DataFrame) -> DataFrame:
 
     fields = [T.StructField("n", T.LongType(), True), T.StructField("s1", T.LongType(), True),
               T.StructField("s2", T.LongType(), True)]
-    return map_image_values(df, fn, fields, drop_image=False)
+    return map_image_values(df, fn, fields)
 
 
 def uniform_hash(*cols) -> F.Column:
@@ -228,38 +228,27 @@ def _bytes_fn(fn):
     return wrapped
 
 
-def standardize(images: DataFrame, mode: str = "dataset", std: bool = False) -> DataFrame:
-    """Centre images of p / 255 by the dataset mean (one scalar) or each image's own mean; with
-    ``std`` also divide by the matching population standard deviation (a flat image stays 0).
+def standard_scores(mean: float | None = None, std: float | None = None, by_std: bool = False) -> Step:
+    """Values p / 255 less ``mean``, divided by ``std`` if given.  Without ``mean`` each image's own counts, with
+    ``by_std`` its own standard deviation too; a flat image then becomes 0."""
 
-    Dataset statistics come from exact integer sums aggregated across the cluster; the one-row
-    result is joined to every image by broadcast.
-    """
-    if mode not in ("dataset", "sample"):
-        raise ValueError("mode is 'dataset' or 'sample'")
-    with_moments = pixel_moments(images)
-    if mode == "dataset":
-        stats = with_moments.agg(F.sum("n").alias("all_n"), F.sum("s1").alias("all_s1"), F.sum("s2").alias("all_s2"))
-        joined = with_moments.crossJoin(F.broadcast(stats))
-    else:
-        joined = with_moments.withColumn("all_n", F.col("n")).withColumn("all_s1", F.col("s1")) \
-            .withColumn("all_s2", F.col("s2"))
-    joined = joined.withColumn("mu", F.col("all_s1").cast("double") / F.col("all_n") / 255.0)
-    var = (F.col("all_s2").cast("double") / F.col("all_n")
-           - F.pow(F.col("all_s1").cast("double") / F.col("all_n"), 2)) / (255.0 * 255.0)
-    joined = joined.withColumn("sigma", F.sqrt(F.greatest(var, F.lit(0.0))) if std else F.lit(1.0))
+    def kernel(stack):
+        values = stack / 255.0
+        own = values.mean(axis=(1, 2), keepdims=True) if mean is None else mean
+        spread = values.std(axis=(1, 2), keepdims=True) if mean is None and by_std else std
+        if spread is None:
+            return (values - own).astype(np.float32)
+        return np.where(spread == 0, 0.0, (values - own) / np.where(spread == 0, 1.0, spread)).astype(np.float32)
+
+    return Step(kernel, _same, floats=True)
 
-    def fn(stack, extras):
-        mu = extras["mu"].astype(np.float64)[:, None]
-        sigma = extras["sigma"].astype(np.float64)[:, None]
-        flat = stack.reshape(stack.shape[0], -1).astype(np.float64) / 255.0
-        safe = np.where(sigma == 0, 1.0, sigma)
-        out = np.where(sigma == 0, 0.0, (flat - mu) / safe)
-        return {"standardized": [row.astype(np.float32) for row in out]}
 
-    out = map_image_values(joined, fn, [T.StructField("standardized", T.ArrayType(T.FloatType()), True)],
-                           extra_inputs=("mu", "sigma"))
-    return out.drop("n", "s1", "s2", "all_n", "all_s1", "all_s2", "mu", "sigma").withColumnRenamed("standardized", "pixels")
+def repeated_images(sums: DataFrame) -> DataFrame:
+    """``(file, row_index)`` of every stored row that repeats an earlier one of the same ``image_id`` and
+    ``fingerprint``."""
+    place = F.struct("file", "row_index")
+    firsts = sums.groupBy("image_id", "fingerprint").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return sums.join(firsts, ["image_id", "fingerprint"]).where(place != F.col("first")).select("file", "row_index")
 
 
 def augment_affine(df: DataFrame, copies: int = 2, seed: int = 0, zoom: float = 0.2, shift: float = 0.1,
@@ -295,6 +284,10 @@ def augment_affine(df: DataFrame, copies: int = 2, seed: int = 0, zoom: float =
     return warped.drop("pixels").withColumnRenamed("warped", "pixels")
 
 
+#: Pixels up to which whitening works with the whole covariance matrix (32 MB).
+WHOLE_MATRIX = 2048
+#: Values of a larger matrix that are added up in one group.
+MERGED = 1 << 17
 GRAM_SCHEMA = T.StructType([T.StructField("i", T.IntegerType()), T.StructField("gram", T.ArrayType(T.DoubleType())),
                             T.StructField("total", T.DoubleType()), T.StructField("n", T.LongType()),
                             T.StructField("part", T.IntegerType())])
@@ -347,6 +340,83 @@ def zca_fit(images: DataFrame, eps: float = 1e-6) -> tuple[np.ndarray, np.ndarra
     return K.zca_matrix(n, sums, gram, eps)
 
 
+def _summed(images: DataFrame, d: int, columns: int, contribution: Callable) -> np.ndarray:
+    """The sum over all images of ``contribution``, which maps rows of ``d`` values in [0, 1] to a d x ``columns`` matrix.
+    Each task adds up what it reads; the matrices are then summed in blocks of ``MERGED`` values across the cluster."""
+    schema = "i int, part int, block array<double>"
+    tasks = images.sparkSession.sparkContext.defaultParallelism
+    parts = math.isqrt(tasks - 1) + 1
+
+    def partials(batches):
+        total = np.zeros((d, columns))
+        for batch in batches:
+            rows = [np.frombuffer(p, np.uint8) for p in batch.column(0).to_pylist() if p is not None and len(p) == d]
+            if rows:
+                total += contribution(np.stack(rows) / 255.0)
+        part, values = TaskContext.get().partitionId() % parts, total.ravel()
+        for i, first in enumerate(range(0, len(values), MERGED)):
+            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([part], pa.int32()), pa.array([values[first:first + MERGED]])], ["i", "part", "block"])
+
+    def merge(rows):
+        return rows.iloc[:1].assign(block=[np.sum(rows["block"].to_list(), axis=0)])
+
+    merged = images.select("pixels").coalesce(tasks).mapInArrow(partials, schema) \
+        .groupBy("i", "part").applyInPandas(merge, schema).groupBy("i").applyInPandas(merge, schema)
+    return np.concatenate([r["block"] for r in sorted(merged.select("i", "block").collect())]).reshape(d, columns)
+
+
+@dataclass(frozen=True)
+class Whitening:
+    """Scales each of the ``base`` directions by ``rest + extra`` and all others by ``rest``."""
+    mean: np.ndarray
+    base: np.ndarray
+    extra: np.ndarray
+    rest: float
+
+    def __call__(self, rows: np.ndarray) -> np.ndarray:
+        centred = rows - self.mean
+        return centred * self.rest + ((centred @ self.base) * self.extra) @ self.base.T
+
+
+def zca_fit_leading(images: DataFrame, d: int, directions: int = 256, rounds: int = 4, eps: float = 1e-6, seed: int = 0) -> Whitening:
+    """ZCA whitening for images of so many pixels (``d``) that a d x d matrix fits no machine.
+
+    Only the ``directions`` in which the images differ most are scaled one by one, all others by their common
+    variance; up to so many images this is exact.  The directions come from repeated passes over the images,
+    each of which multiplies a d x ``directions`` matrix by the covariance.  No task holds more than a few of these.
+    """
+    n, total, squares = (column for column in _summed(images, d, 3, lambda x: np.stack([np.full(d, len(x)), x.sum(axis=0), (x * x).sum(axis=0)], axis=1)).T)
+    n, mean = n[0], total / n[0]
+    spread = np.maximum(squares / n - mean ** 2, 0).sum()
+    k = min(directions, d)
+    base = np.linalg.qr(np.random.default_rng(seed).standard_normal((d, k)))[0]
+    for last in [False] * (rounds - 1) + [True]:
+        shared = images.sparkSession.sparkContext.broadcast((mean, base))
+
+        def turned(x, shared=shared):
+            centre, vectors = shared.value
+            return (x - centre).T @ ((x - centre) @ vectors)
+
+        product = _summed(images, d, k, turned) / n
+        if last:
+            variances, inner = np.linalg.eigh(base.T @ product)
+            base = base @ inner
+        else:
+            base = np.linalg.qr(product)[0]
+    variances = np.clip(variances, 0, None)
+    rest = 1 / np.sqrt(max(spread - variances.sum(), 0) / max(d - k, 1) + eps)
+    extra = 1 / np.sqrt(variances + eps) - rest
+    return Whitening(mean, base, extra, rest)
+
+
+def whitened(images: DataFrame, whiten: Whitening) -> DataFrame:
+    """``whiten`` applied to every image, as float arrays; what it holds travels once per executor."""
+    shared = images.sparkSession.sparkContext.broadcast(whiten)
+    out = map_image_values(images, lambda stack, _: {"whitened": list(shared.value(stack.reshape(len(stack), -1) / 255.0).astype(np.float32))},
+                           [T.StructField("whitened", T.ArrayType(T.FloatType()), True)])
+    return out.withColumnRenamed("whitened", "pixels")
+
+
 def zca_apply(images: DataFrame, mean: np.ndarray, matrix: np.ndarray) -> DataFrame:
     """Whitened images ``W (p / 255 - mean)`` as float arrays; the matrix travels once per executor
     with the task closure."""

@@ -12,6 +12,7 @@ after the images were reduced to small values wherever the job allows it.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from glyphkit.operators import image as I
 from glyphkit.operators.labels import resolved_labels
 from glyphkit.plans import tables as TB
-from glyphkit.session import fresh_dir
+from glyphkit.session import ensure_checkpoint_dir, fresh_dir
 from glyphkit.sources.export import export_images as write_pngs
 
 
@@ -193,10 +194,23 @@ def augment_brightness(spark: SparkSession, root: str, copies: int = 2, seed: in
 
 def standardize(spark: SparkSession, root: str, mode: str = "dataset", std: bool = False) -> DataFrame:
     """Distinct training images without null pixels as p / 255 minus the dataset (or per-image)
-    mean, optionally over the standard deviation."""
-    images = distinct_images(TB.packed(spark, root, TB.TRAIN_SHARDS).where(F.col("pixels").isNotNull()))
-    out = I.standardize(images.select("image_id", "height", "width", "pixels"), mode, std)
-    return out.select("image_id", "pixels")
+    mean, optionally over the standard deviation.
+
+    A first pass reduces each image to its sums, a second one subtracts where the image is read.  What is
+    shuffled are the sums and the places of repeated rows, not raw images."""
+    if mode not in ("dataset", "sample"):
+        raise ValueError("mode is 'dataset' or 'sample'")
+    ensure_checkpoint_dir(spark)
+    sums = I.pixel_moments(TB.packed(spark, root, TB.TRAIN_SHARDS).where(F.col("pixels").isNotNull())) \
+        .select("file", "row_index", "image_id", "fingerprint", "n", "s1", "s2").checkpoint()
+    repeats = I.repeated_images(sums)
+    step = I.standard_scores(by_std=std)
+    if mode == "dataset":
+        n, s1, s2 = sums.join(repeats, ["file", "row_index"], "left_anti").agg(F.sum("n"), F.sum("s1"), F.sum("s2")).first()
+        if n:
+            step = I.standard_scores(s1 / n / 255, math.sqrt(max(s2 * n - s1 * s1, 0)) / n / 255 if std else None)
+    images = TB.packed(spark, root, TB.TRAIN_SHARDS, [step], fingerprint=False).where(F.col("pixels").isNotNull())
+    return images.join(repeats, ["file", "row_index"], "left_anti").select("image_id", "pixels")
 
 
 def augment_affine(spark: SparkSession, root: str, copies: int = 2, seed: int = 0) -> DataFrame:
@@ -210,7 +224,8 @@ def augment_affine(spark: SparkSession, root: str, copies: int = 2, seed: int =
 
 def zca_whiten(spark: SparkSession, root: str, eps: float = 1e-6, out_dir: str | None = None) -> DataFrame:
     """Distinct training images without null pixels, prepared by the standard steps (19 x 32), scaled
-    to [0, 1] and ZCA-whitened with the mean and matrix fitted on all of them.
+    to [0, 1] and ZCA-whitened with the mean and matrix fitted on all of them.  Full-size scans, whose matrix
+    would fit no machine, are whitened by their leading directions.
 
     The prepared images are written once below the shared folder, so the fitting pass and the
     applying pass read the same rows."""
@@ -219,8 +234,11 @@ def zca_whiten(spark: SparkSession, root: str, eps: float = 1e-6, out_dir: str |
     prepared = distinct_images(images).select("image_id", "height", "width", "pixels")
     prepared.write.mode("errorifexists").parquet(f"{out_dir}/prepared")
     stored = spark.read.parquet(f"{out_dir}/prepared")
-    if stored.where(F.col("pixels").isNotNull()).limit(1).count() == 0:
+    size = stored.where(F.col("pixels").isNotNull()).select((F.col("height") * F.col("width")).alias("d")).first()
+    if size is None:
         return stored.select("image_id", F.lit(None).cast("array<float>").alias("pixels")).limit(0)
+    if size.d > I.WHOLE_MATRIX:
+        return I.whitened(stored, I.zca_fit_leading(stored, size.d, eps=eps)).select("image_id", "pixels")
     mean, matrix = I.zca_fit(stored, eps)
     return I.zca_apply(stored, mean, matrix).select("image_id", "pixels")
 

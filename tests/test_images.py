@@ -4,13 +4,14 @@ image by image in NumPy."""
 from __future__ import annotations
 
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from glyphkit.functions import kernels as K
+from glyphkit.operators import image as I
 from glyphkit.plans import images
 
 TABLES = ("train_image_data_0", "train_image_data_1", "train_image_data_2", "train_image_data_3", "test_image_data")
@@ -189,6 +190,43 @@ def test_standardize_subtracts_the_dataset_mean(spark, tables, rows):
         assert any(np.allclose(np.array(r["pixels"]), im.ravel() / 255.0 - mean, atol=1e-5) for im in candidates)
 
 
+@pytest.mark.parametrize(("mode", "std"), [("dataset", True), ("sample", False), ("sample", True)])
+def test_standardize_modes(spark, tiny, mode, std):
+    distinct = {(i, im.tobytes()): im / 255.0 for t, i, im in raw_rows(tiny, TABLES[:4]) if im is not None}
+    everything = np.stack(list(distinct.values()))
+    want = defaultdict(list)
+    for (image_id, _), im in distinct.items():
+        over = everything if mode == "dataset" else im
+        want[image_id].append((im - over.mean()).ravel() / ((over.std() or 1) if std else 1))
+    got = images.standardize(spark, tiny, mode, std).collect()
+    assert len(got) == len(distinct)
+    assert all(any(np.allclose(r["pixels"], w, atol=1e-4) for w in want[r["image_id"]]) for r in got)
+
+
+def test_standardize_shuffles_no_image(spark, small):
+    plan = images.standardize(spark, small)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert plan.count("MapInArrow") <= 3 and not any("pixels" in line for line in exchanges)
+
+
+@pytest.mark.parametrize("images_", [40, 300])
+def test_whitening_of_full_size_scans(spark, images_):
+    height, width, draw = 69, 118, np.random.default_rng(2)
+    base = draw.integers(0, 256, (12, height * width))
+    stack = np.stack([(draw.dirichlet([1] * 12) @ base) for _ in range(images_)]).astype(np.uint8)
+    table = spark.createDataFrame([(str(k), height, width, bytes(im)) for k, im in enumerate(stack)], "image_id string, height int, width int, pixels binary")
+    found = {r.image_id: r.pixels for r in I.whitened(table, I.zca_fit_leading(table, height * width, directions=64)).collect()}
+    x = stack / 255.0 - (stack / 255.0).mean(axis=0)
+    u, s, v = np.linalg.svd(x, full_matrices=False)
+    lead = slice(0, 11)
+    want = u[:, lead] * (s[lead] / np.sqrt(s[lead] ** 2 / images_ + 1e-6))
+    got = np.array([found[str(k)] for k in range(images_)]) @ v[lead].T
+    assert np.allclose(got, want, atol=0.02)
+    if images_ <= 64:
+        whole = (u * (s / np.sqrt(s ** 2 / images_ + 1e-6))) @ v
+        assert np.allclose([found[str(k)] for k in range(images_)], whole, atol=0.02)
+
+
 def test_augment_affine_copies_are_seeded_and_in_range(spark, small):
     first = images.augment_affine(spark, small).collect()
     again = {(r["image_id"], r["copy"], r["pixels"]) for r in images.augment_affine(spark, small).collect()}
