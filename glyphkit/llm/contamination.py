@@ -99,8 +99,10 @@ def contamination(docs: DataFrame, items: DataFrame, short_share: float = 0) ->
         lambda a, s: F.struct((a["n"] + F.greatest(s["end"] - F.greatest(s["start"], a["end"]), F.lit(0))).alias("n"),
                               F.greatest(a["end"], s["end"]).alias("end")), lambda a: a["n"])
     n_hit = hits.groupBy("key").agg(covered.alias("n_hit"), F.max("n").alias("longest"))
-    listed = hits.select("key", "n", "words").distinct().join(windows, ["n", "words"]) \
-        .groupBy("key").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
+    # Items that share a window, such as a common prompt, meet a text as one set.
+    owners = windows.groupBy("n", "words").agg(F.array_sort(F.collect_set("item_id")).alias("owners"))
+    listed = hits.select("key", "n", "words").distinct().join(owners, ["n", "words"]) \
+        .groupBy("key").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("owners")))).alias("items"))
     return _result(rows.drop("found").join(n_hit, "key", "left").join(listed, "key", "left"), short_share)
 
 
