@@ -20,7 +20,7 @@ from glyphkit.session import ensure_checkpoint_dir
 #: Labelled documents that the classifier is fitted on, at most.
 MOST_LABELLED = 20_000
 #: Words are told apart by a hash of so many values; any word counts, whether or not the labelled texts had it.
-WORD_SLOTS = 1 << 18
+WORD_SLOTS = 1 << 17
 
 
 def features(text: Column) -> Column:
