@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,8 @@ from glyphkit.session import ensure_checkpoint_dir
 
 #: Labelled documents that the classifier is fitted on, at most.
 MOST_LABELLED = 20_000
-#: Words are told apart by a hash of so many values; any word counts, whether or not the labelled texts had it.
-WORD_SLOTS = 1 << 17
+#: Labelled texts that a word has to occur in to count.  There is no limit on the number of words.
+LEAST_TEXTS = 5
 
 
 def features(text: Column) -> Column:
@@ -50,7 +50,7 @@ def fit_classifier(labelled: DataFrame, most: int = MOST_LABELLED, seed: int = 5
     if share < 1:
         known = known.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = known.select(F.col("good").cast("double").alias("good"), features(F.col("text")).alias("words")).persist()
-    words = HashingTF(inputCol="words", outputCol="features", binary=True, numFeatures=WORD_SLOTS)
+    words = CountVectorizer(inputCol="words", outputCol="features", binary=True, minDF=float(LEAST_TEXTS), vocabSize=(1 << 31) - 1)
     logistic = LogisticRegression(labelCol="good", regParam=0.0001, elasticNetParam=1.0, maxIter=60, standardization=False)
     model = Pipeline(stages=[words, logistic]).fit(rows)
     rows.unpersist()
