@@ -20,7 +20,7 @@ from glyphkit.session import ensure_checkpoint_dir
 #: Labelled documents that the classifier is fitted on, at most.
 MOST_LABELLED = 20_000
 #: Labelled texts that a word has to occur in to count.  There is no limit on the number of words.
-LEAST_TEXTS = 5
+LEAST_TEXTS = 10
 
 
 def features(text: Column) -> Column:
