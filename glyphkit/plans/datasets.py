@@ -221,3 +221,25 @@ def batch_feed(spark: SparkSession, root: str, batch_size: int = 128, reads_per_
     grouped = rows.groupBy("split", "shard", "batch_id").agg(F.array_sort(F.collect_list("row")).alias("rows"))
     return grouped.select("split", "shard", "batch_id", F.size("rows").alias("images"), F.col("rows.image_id").alias("image_ids"),
                           F.col("rows.pixels").alias("pixels"), *[F.col(f"rows.{h}").alias(h) for h in HEADS])
+
+
+def epoch_feed(spark: SparkSession, root: str, epochs: int = 2, resamples: int = 2, batch_size: int = 128,
+               reads_per_file: int = 2, seed: int = 0) -> DataFrame:
+    """The batches of several epochs over the training shards, without the held-out shard 0: one row per batch, whose
+    arrays have an element per image.
+
+    Every chunk of a shard is given out ``resamples`` times per epoch, each time in another order.  Only ids
+    are ranked for this; the prepared images join them once, before they are gathered into batches.
+    """
+    tables, place = TB.TRAIN_SHARDS[1:], ["file", "row_index"]
+    rows = D.epoch_batches(TB.image_ids(spark, root, tables), epochs, resamples, batch_size, reads_per_file, seed, by="file")
+    known = resolved_labels(TB.labels(spark, root), HEADS, all_or_nothing=True).select("image_id", *HEADS)
+    prepared = TB.packed(spark, root, tables, steps=I.standard_steps(normalize_out=False), fingerprint=False) \
+        .select(table_name(F.col("file")).alias("file"), "row_index", "pixels")
+    key = ["epoch", "shard", "chunk", "resample", "batch_id"]
+    images = rows.join(known, "image_id", "left").join(prepared, place) \
+        .select(*key, F.struct("place", "image_id", "pixels", *HEADS).alias("row"))
+    grouped = images.groupBy(*key).agg(F.array_sort(F.collect_list("row")).alias("rows"))
+    return grouped.select(*[F.col(k).cast("int").alias(k) for k in key], F.size("rows").alias("images"),
+                          F.col("rows.image_id").alias("image_ids"), F.col("rows.pixels").alias("pixels"),
+                          *[F.col(f"rows.{h}").alias(h) for h in HEADS])

@@ -105,3 +105,28 @@ def test_batches_join_to_whole_tables(spark, tiny):
     for r in stored:
         want["test" if r.split == "test" else "valid" if r.shard == 0 else "train", r.shard].append((r.image_id, r.pixels is None))
     assert {k: [(i, p is None) for i, p in v] for k, v in rows.items()} == want
+
+
+def test_epochs_deliver_every_chunk_in_new_orders(spark, tiny):
+    pixels = images.TB.packed(spark, tiny, images.TB.TRAIN_SHARDS[1:], steps=images.I.standard_steps(normalize_out=False)).collect()
+    stored, known = defaultdict(list), {(r.shard, r.image_id): r.pixels for r in pixels}
+    for r in sorted(pixels, key=lambda r: r.row_index):
+        stored[r.shard].append(r.image_id)
+    labels = {r.image_id: tuple(r[h] for h in HEADS) for r in datasets.resolved_labels(datasets.TB.labels(spark, tiny), HEADS, all_or_nothing=True).collect()}
+    key = ["epoch", "shard", "chunk", "resample", "batch_id"]
+    feed = datasets.epoch_feed(spark, tiny, batch_size=4).orderBy(*key).collect()
+    passes = defaultdict(list)
+    for r in feed:
+        assert r.images == len(r.image_ids) and r.batch_id * 4 == len(passes[r.shard, r.chunk, r.epoch, r.resample])
+        for image_id, own, *heads in zip(r.image_ids, r.pixels, *(r[h] for h in HEADS), strict=True):
+            assert own == known[r.shard, image_id] and tuple(heads) == labels.get(image_id, (None,) * len(HEADS))
+        passes[r.shard, r.chunk, r.epoch, r.resample] += r.image_ids
+    for shard, ids in stored.items():
+        size = -(-len(ids) // 2)
+        for chunk in range(2):
+            orders = [passes.pop((shard, chunk, epoch, resample)) for epoch in range(2) for resample in range(2)]
+            assert all(sorted(o) == sorted(ids[chunk * size:(chunk + 1) * size]) for o in orders)
+            assert size < 10 or len(set(map(tuple, orders))) == 4
+    assert not passes
+    again = datasets.epoch_feed(spark, tiny, batch_size=4).repartition(3).orderBy(*key)
+    assert [r.image_ids for r in again.collect()] == [r.image_ids for r in feed]
