@@ -39,7 +39,7 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def page_archive(spark: SparkSession, root: str) -> DataFrame:
     """Writes every page to new web archives and returns what reading them back gives."""
     packages = write_archives(_table(spark, root, "pages"), fresh_dir(spark, "archives"))
-    return read_archives(spark, packages).drop("url")
+    return read_archives(spark, packages).drop("url", "record_id", "refers_to_id")
 
 
 def page_visible_text(spark: SparkSession, root: str) -> DataFrame:

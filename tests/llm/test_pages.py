@@ -7,8 +7,10 @@ import hashlib
 import io
 import zipfile
 
+import pyarrow as pa
 import pytest
 
+from glyphkit.llm import archives
 from glyphkit.llm.archives import INDEX, read_archives, stored_members, unpacked, write_archives
 from glyphkit.llm.html_text import page_texts, visible_text
 from glyphkit.llm.urls import TokenRule, judge_urls, matcher
@@ -82,9 +84,50 @@ def test_members_of_any_size():
     records = [b"", b"a" * 100, bytes(range(256)) * 500, b"last"]
     data = b"".join(map(gzip.compress, records))
     for step in (1, 7, 1 << 14):
-        assert list(unpacked(data, step)) == records
+        assert list(unpacked(data[k:k + step] for k in range(0, len(data), step))) == records
     with pytest.raises(ValueError, match="cut off"):
-        list(unpacked(data[:-1]))
+        list(unpacked([data[:-1]]))
+
+
+def record(kind: str, number: int, block: bytes, **fields: str) -> bytes:
+    """A gzipped record as another writer might make it."""
+    fields = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:uuid:{number}>", "Content-Length": str(len(block))} | \
+        {name.replace("_", "-"): value for name, value in fields.items()}
+    head = "WARC/1.0\r\n" + "".join(f"{name}: {value}\r\n" for name, value in fields.items())
+    return gzip.compress(head.encode() + b"\r\n" + block + b"\r\n\r\n")
+
+
+@pytest.mark.parametrize("most", [1, 8_000_000])
+def test_packages_of_other_writers(spark, tmp_path, monkeypatch, most):
+    # Made up for the test: two members with records that no index lists, a third without any index.
+    http = {"Content_Type": "application/http; msgtype=response", "WARC_Target_URI": "http://a.com/"}
+    page = b"HTTP/1.1 200 OK\r\nX-Name: \xe9\r\n\r\n<p>one"
+    digest = hashlib.sha1(b"<p>one").hexdigest()
+    members = {
+        "one.warc.gz": [record("warcinfo", 1, b"software: x"), record("response", 2, page, WARC_Payload_Digest=f"sha1:{digest}", **http),
+                        record("request", 3, b"GET / HTTP/1.1\r\n\r\n", Content_Type="application/http; msgtype=request")],
+        "two.warc.gz": [record("resource", 4, b"\0\1", Content_Type="image/png", WARC_Payload_Digest="sha256:00"),
+                        record("revisit", 5, b"", WARC_Refers_To="<urn:uuid:2>", WARC_Payload_Digest=f"sha1:{digest}")],
+        "three.warc.gz": [record("response", 6, b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n1\r\na\r\n0\r\n\r\n",
+                                 WARC_Payload_Digest=f"sha1:{hashlib.sha1(b'a').hexdigest()}", **http)]}
+    path = tmp_path / "other.zip"
+    with zipfile.ZipFile(path, "w") as package:
+        package.writestr("datapackage.json", "{}", zipfile.ZIP_DEFLATED)
+        for name, records in members.items():
+            package.writestr(f"archive/{name}", b"".join(records))
+        line = 'com,a)/ 20200101000000 {"url": "http://a.com/", "offset": "%d", "length": "%d", "filename": "%s"}\n'
+        one, two = members["one.warc.gz"], members["two.warc.gz"]
+        package.writestr("indexes/a.cdxj", '!meta {"format": "x"}\n' + line % (len(one[0]), len(one[1]), "one.warc.gz"))
+        package.writestr("indexes/b.cdx.gz", gzip.compress((line % (len(two[0]), len(two[1]), "two.warc.gz")).encode()))
+    monkeypatch.setattr(archives, "RANGE_BYTES", most)
+    ranges = list(archives._ranges(iter([pa.RecordBatch.from_pydict({"path": [str(path)]})])))
+    assert ranges[0].num_rows == (5 if most == 1 else 3)
+    found = read_archives(spark, spark.createDataFrame([(str(path),)], "path string"), with_payload=True).orderBy("record_id").collect()
+    assert [(r.record_id, r.record_type, r.payload_bytes) for r in found] == [
+        (f"<urn:uuid:{k}>", kind, size) for k, kind, size in
+        [(1, "warcinfo", 11), (2, "response", 6), (3, "request", 0), (4, "resource", 2), (5, "revisit", None), (6, "response", 11)]]
+    assert found[1].payload_digest == found[4].payload_digest == digest and bytes(found[1].payload) == b"<p>one"
+    assert found[4].refers_to_id == "<urn:uuid:2>" and found[4].payload is None and found[1].page_id is None
 
 
 class File(io.BytesIO):
