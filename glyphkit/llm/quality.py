@@ -34,7 +34,8 @@ def features(text: Column) -> Column:
 
     capitals = F.length(F.regexp_replace(text, "[^A-Z]+", ""))
     symbols = F.length(F.regexp_replace(text, r"[^!#$%&*+<=>@\\^_`{|}~]+", ""))
-    repeats = length - F.length(F.regexp_replace(text, r"(?<![^\s])(\S++)(?:\s+\1(?!\S))+", "$1"))
+    # One match per repeated word: Java matches a group that repeats by recursion, which overflows on long runs.
+    repeats = length - F.length(F.regexp_replace(text, r"(?<!\S)(\S++)\s++(?=\1(?!\S))", ""))
     shape = F.array(level("capitals", capitals), level("symbols", symbols), level("repeats", repeats))
     return F.concat(shape, plain_words(text))
 

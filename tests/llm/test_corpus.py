@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 import corpus_pipeline
 from pyspark.sql import functions as F
 
-from glyphkit.llm.quality import good_labels, quality
+from glyphkit.llm.quality import features, good_labels, quality
 from tests.llm.rows import documents
 
 
@@ -53,3 +55,10 @@ def test_pipeline(spark, odd):
     assert docs.where("copies between 1 and 3").count() == docs.count()
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, before.limit(0), odd).count() == 0
+
+
+def test_features_of_repeated_words(spark):
+    repeats = [("a  b\ta", 0), ("a a\nab b b b", 6), ("spam " * 100_000, 499_995)]
+    rows = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(repeats)], "k int, text string")
+    found = [r.words[2] for r in rows.orderBy("k").select(features(F.col("text")).alias("words")).collect()]
+    assert found == [f"#repeats={min(8, math.ceil(math.log2(1 + 256 * n / len(text))))}" for text, n in repeats]
