@@ -50,7 +50,9 @@ def fit_classifier(labelled: DataFrame, most: int = MOST_LABELLED, seed: int = 5
     share = min(1.0, most / sum(counts.values()))
     if share < 1:
         known = known.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = known.select(F.col("good").cast("double").alias("good"), features(F.col("text")).alias("words")).persist()
+    # Each step of the fit has a task per partition, so their number follows the cores, not the size of the input.
+    tasks = labelled.sparkSession.sparkContext.defaultParallelism
+    rows = known.repartition(tasks).select(F.col("good").cast("double").alias("good"), features(F.col("text")).alias("words")).persist()
     words = CountVectorizer(inputCol="words", outputCol="features", binary=True, minDF=float(LEAST_TEXTS), vocabSize=(1 << 31) - 1)
     logistic = LogisticRegression(labelCol="good", regParam=0.0001, elasticNetParam=1.0, maxIter=60, standardization=False)
     model = Pipeline(stages=[words, logistic]).fit(rows)

@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 
 import corpus_pipeline
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
-from glyphkit.llm.quality import features, good_labels, quality
+from glyphkit.llm.quality import features, fit_classifier, good_labels, quality
 from tests.llm.rows import documents
 
 
@@ -62,3 +63,11 @@ def test_features_of_repeated_words(spark):
     rows = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(repeats)], "k int, text string")
     found = [r.words[2] for r in rows.orderBy("k").select(features(F.col("text")).alias("words")).collect()]
     assert found == [f"#repeats={min(8, math.ceil(math.log2(1 + 256 * n / len(text))))}" for text, n in repeats]
+
+
+def test_classifier_has_as_many_tasks_as_cores(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(Pipeline, "fit", lambda self, rows: fitted.append(rows.rdd.getNumPartitions()))
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"), (F.col("id") % 2).alias("good"))
+    fit_classifier(rows.repartition(40))
+    assert fitted == [spark.sparkContext.defaultParallelism]
