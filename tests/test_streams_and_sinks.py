@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from glyphkit.functions.png import decode_grey
+from glyphkit.operators.models import labelled_features
 from glyphkit.plans import images, scores
 from glyphkit.schema import LABEL_SCHEMA
 from glyphkit.sources.shards import read_packed_images, shard_number
@@ -120,3 +121,10 @@ def test_heads_without_usable_training_images_report_no_accuracy(spark, odd, tmp
     assert len(got) == 3 and all(r["train_rows"] == 0 and r["valid_accuracy"] is None for r in got)
     scored = scores.score_batches(spark, odd, out_dir=str(tmp_path / "scores")).collect()
     assert scored and all(r["grapheme_root"] is None for r in scored)
+
+
+def test_labels_do_not_pass_through_the_driver(spark, tiny, capsys):
+    packed = read_packed_images(spark, [os.path.join(tiny, SHARDS[0])]).withColumn("shard", shard_number(F.col("file")))
+    labels = spark.read.schema(LABEL_SCHEMA).parquet(os.path.join(tiny, "train_labels.parquet"))
+    labelled_features(packed, labels).explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
