@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from glyphkit.functions.png import decode_grey
 from glyphkit.operators.models import labelled_features
-from glyphkit.plans import images, scores
+from glyphkit.plans import images, scores, streams
 from glyphkit.schema import LABEL_SCHEMA
 from glyphkit.sources.shards import read_packed_images, shard_number
 from glyphkit.streaming.shards import prepared_labelled, resolve, run_shard_stream
@@ -128,3 +128,10 @@ def test_labels_do_not_pass_through_the_driver(spark, tiny, capsys):
     labels = spark.read.schema(LABEL_SCHEMA).parquet(os.path.join(tiny, "train_labels.parquet"))
     labelled_features(packed, labels).explain()
     assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
+
+
+
+def test_submission_stream_reads_folders_of_part_files(spark, tiny, tmp_path):
+    scored = spark.read.parquet(os.path.join(tiny, "head_scores.parquet"))
+    scored.repartition(3).write.parquet(f"{tmp_path}/in/head_scores.parquet")
+    assert rows_of(streams.stream_submission(spark, f"{tmp_path}/in")) == rows_of(streams.stream_submission(spark, tiny))
