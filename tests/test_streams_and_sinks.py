@@ -16,7 +16,7 @@ from glyphkit.operators.models import labelled_features
 from glyphkit.plans import images, scores, streams
 from glyphkit.schema import LABEL_SCHEMA
 from glyphkit.sources.shards import read_packed_images, shard_number
-from glyphkit.streaming.shards import prepared_labelled, resolve, run_shard_stream
+from glyphkit.streaming.shards import packed_shard_stream, prepared_labelled, resolve, run_shard_stream
 from glyphkit.streaming.submissions import run_submission_stream
 
 SHARDS = [f"train_image_data_{k}.parquet" for k in range(4)]
@@ -130,6 +130,12 @@ def test_labels_do_not_pass_through_the_driver(spark, tiny, capsys):
     assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
 
 
+def test_streamed_labels_do_not_pass_through_the_driver(spark, tiny, tmp_path, capsys):
+    resolve(spark.read.schema(LABEL_SCHEMA).parquet(os.path.join(tiny, "train_labels.parquet"))).write.parquet(f"{tmp_path}/labels")
+    packed = packed_shard_stream(spark, tiny)
+    prepared_labelled(packed, spark.read.parquet(f"{tmp_path}/labels")).explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
+
 
 def test_submission_stream_reads_folders_of_part_files(spark, tiny, tmp_path):
     scored = spark.read.parquet(os.path.join(tiny, "head_scores.parquet"))
