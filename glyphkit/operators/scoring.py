@@ -22,6 +22,8 @@ SUBMISSION_HEADS = ("consonant_diacritic", "grapheme_root", "vowel_diacritic")
 PROBABILITY_FLOOR = 1e-7
 # How much each head's recall counts in the score of a submission.
 RECALL_WEIGHTS = {"grapheme_root": 2.0, "vowel_diacritic": 1.0, "consonant_diacritic": 1.0}
+# Pairs of a score row and a character that a task compares at once: 8 MB an array.
+CHARACTER_CELLS = 1 << 20
 
 
 def clean_scores(scores: DataFrame, heads=HEADS) -> DataFrame:
@@ -209,17 +211,19 @@ def read_characters(scores: DataFrame, labels: DataFrame) -> DataFrame:
     """The most probable of the ``known_characters`` for every row of ``scores``: the product of its classes'
     probabilities, ties going to the lowest classes.  Rows with a null array have no character.
 
-    There are at most as many characters as combinations of classes, so they travel with the tasks.
+    There are at most as many characters as combinations of classes, so they travel with the tasks.  A task
+    compares ``CHARACTER_CELLS`` pairs of a row and a character at a time, however many characters there are.
     """
     known = sorted(map(tuple, known_characters(labels).collect()), key=lambda row: row[:3])
     classes = np.array([row[:3] for row in known], dtype=np.int64).reshape(-1, 3)
+    block = max(1, min(1024, CHARACTER_CELLS // max(1, len(known))))
 
     def choose(batches):
         for batch in batches:
             n, arrays = len(batch), [batch.column(h) for h in HEADS]
             best, odds = np.full(n, -1), np.zeros(n)
             whole = np.flatnonzero(np.all([a.is_valid() for a in arrays], axis=0))
-            for rows in np.array_split(whole, len(whole) // 1024 + 1):
+            for rows in np.array_split(whole, len(whole) // block + 1):
                 if len(rows) and len(known):
                     each = [np.array(a.take(pa.array(rows)).to_pylist(), dtype=np.float64)[:, c] for a, c in zip(arrays, classes.T, strict=True)]
                     product = each[0] * each[1] * each[2]

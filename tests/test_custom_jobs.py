@@ -122,3 +122,11 @@ def test_characters_without_labels(spark, tiny):
     labels = spark.createDataFrame([], "grapheme_root int, vowel_diacritic int, consonant_diacritic int, grapheme string")
     some = spark.read.parquet(f"{tiny}/head_scores.parquet").limit(3)
     assert [r.grapheme for r in S.read_characters(some, labels).collect()] == [None] * 3
+
+
+def test_characters_in_small_blocks(spark, tiny, monkeypatch):
+    some = spark.read.parquet(f"{tiny}/head_scores.parquet").limit(50).checkpoint()
+    labels = spark.read.parquet(f"{tiny}/train_labels.parquet")
+    whole = S.read_characters(some, labels).collect()
+    monkeypatch.setattr(S, "CHARACTER_CELLS", 3 * S.known_characters(labels).count())
+    assert S.read_characters(some, labels).collect() == whole
