@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from glyphkit.functions import kernels as K
+from glyphkit.functions.arrowimg import KERNEL_BYTES, image_kernel_batches, stack_to_binary
 from glyphkit.functions.png import decode_grey, encode_grey
 
 
@@ -170,3 +172,20 @@ def center_by_image(stack, tol=42):
               elements=st.sampled_from([0, 0, 0, 10, 42, 43, 200, 255])), st.sampled_from([0, 42]))
 def test_vectorised_center_equals_image_by_image(img, tol):
     assert np.array_equal(K.center(img, tol), center_by_image(img, tol))
+
+
+def test_kernels_get_a_bounded_part_of_large_batches():
+    images = np.random.default_rng(0).integers(0, 256, (5000, 37, 64), np.uint8)
+    missing = np.arange(len(images)) % 7 == 0
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(images))), pa.array([37] * len(images), pa.int32()), pa.array([64] * len(images), pa.int32()),
+                                        stack_to_binary(images, ~missing)], ["id", "height", "width", "pixels"])
+    sizes = []
+
+    def inverted(stack):
+        sizes.append(stack.nbytes)
+        return 255 - stack
+
+    found = pa.Table.from_batches(image_kernel_batches(iter([batch.slice(0, 0), batch]), inverted, "binary", None, "pixels", "height", "width", "pixels"))
+    assert max(sizes) <= KERNEL_BYTES < sum(sizes)
+    assert found["id"].to_pylist() == list(range(len(images)))
+    assert found["pixels"].to_pylist() == [None if gone else (255 - image).tobytes() for image, gone in zip(images, missing)]
